@@ -23,20 +23,21 @@ from hourglass.functions.time import hour_start
 ROLLUP_KEYS = ["customer", "url", "ts"]
 
 
-def hourly_base(page_views: DataFrame) -> DataFrame:
+def hourly_base(page_views: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Rows with a timestamp, bucketed to the UTC hour start (column ``ts``)."""
     return (page_views.where(F.col("ts").isNotNull())
-            .select("customer", "url", hour_start("ts").alias("ts"), "referrer", "session_id"))
+            .select("customer", "url", hour_start("ts").alias("ts"), "referrer", "session_id", *extra))
 
 
-def partial_counts(base: DataFrame) -> DataFrame:
+def partial_counts(base: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Level 1: row counts per (keys, referrer) and per (keys, session_id).
 
     ``per_referrer`` tells the two sets apart; it comes from ``grouping()``, never from a null
-    test, because a null referrer or session is a value of its own.
+    test, because a null referrer or session is a value of its own. ``extra_keys`` (e.g. a
+    batch id) are carried in both sets.
     """
-    return (base.groupingSets([ROLLUP_KEYS + ["referrer"], ROLLUP_KEYS + ["session_id"]],
-                              *ROLLUP_KEYS, "referrer", "session_id")
+    keys = ROLLUP_KEYS + list(extra_keys)
+    return (base.groupingSets([keys + ["referrer"], keys + ["session_id"]], *keys, "referrer", "session_id")
             .agg(F.count(F.lit(1)).alias("n"), (F.grouping("session_id") == 1).alias("per_referrer")))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
 
@@ -17,17 +17,17 @@ def write_json_lines(df: DataFrame, path: str, timestamp_format: str = ISO_SECON
 
 
 def write_partitioned_parquet(df: DataFrame, path: str, partition_by: Sequence[str], *,
-                              compression: str = "gzip", files_per_partition: int = 4,
-                              max_records_per_file: int = 2_000_000, mode: str = "ignore") -> None:
+                              compression: str = "gzip", max_records_per_file: int = 2_000_000,
+                              mode: str = "ignore") -> None:
     """Parquet folders partitioned by ``partition_by``.
 
-    Rows are shuffled by the partition values plus a deterministic salt (a hash of the row),
-    so each folder is written by at most ``files_per_partition`` tasks: one hot partition
-    value is spread over several files instead of one task, and a retried task sends every
-    row to the same place again. ``mode='ignore'`` skips the write when the target exists.
+    Rows are rebalanced by the partition values before the write: each folder is normally
+    written by one task (one file, not one per input task), while AQE splits a hot partition
+    value over several tasks and merges small ones up to the advisory partition size. The
+    shuffle is hash-based, so a retried task receives the same rows. ``max_records_per_file``
+    bounds file size; ``mode='ignore'`` skips the write when the target exists.
     """
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition))
-    (df.repartition(*partition_by, salt).write.mode(mode).partitionBy(*partition_by)
+    (df.hint("rebalance", *partition_by).write.mode(mode).partitionBy(*partition_by)
      .option("compression", compression).option("maxRecordsPerFile", max_records_per_file)
      .parquet(path))
 

@@ -76,11 +76,12 @@ def hourly_group_apply(page_views: DataFrame) -> DataFrame:
                  F.array_sort(F.collect_list("referrer")).alias("referrer_list")))
 
 
-def hourly_approx_visitors(page_views: DataFrame, rsd: float = 0.01) -> DataFrame:
+def hourly_approx_visitors(page_views: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Exact page views with a HyperLogLog++ distinct-session estimate (relative sd ``rsd``).
 
-    Fixed-size sketches per group, merged map-side: cheaper than the exact rollup when an
-    estimate is enough.
+    Fixed-size sketches per group, merged map-side: no per-session shuffle as in the exact
+    rollup. rsd 0.02 keeps a group within 5% of the true count at 2.5 standard deviations
+    while its sketch stays at 4096 registers; 0.01 would quadruple every group's buffer.
     """
     return (hourly_base(page_views).groupBy(*ROLLUP_KEYS)
             .agg(F.count(F.lit(1)).alias("page_views"),

@@ -217,18 +217,19 @@ def _by_country(spark, root):
                                out="airport_count")
 
 
-_COUNTRY_ORDER = [F.desc("airport_count"), F.asc_nulls_last("iso_country")]
+def _country_order():
+    return [F.desc("airport_count"), F.asc_nulls_last("iso_country")]
 
 
 def top_countries_by_airports(spark: SparkSession, root: str) -> DataFrame:
     """The ten countries with most airports, numbered 1..10."""
-    return (R.numbered_top(_by_country(spark, root), _COUNTRY_ORDER, TOP_N)
+    return (R.numbered_top(_by_country(spark, root), _country_order(), TOP_N)
             .select("rn", "iso_country", "airport_count").orderBy("rn"))
 
 
 def countries_by_airports_page_two(spark: SparkSession, root: str) -> DataFrame:
     """Countries ranked 11th to 20th by airports."""
-    return (R.numbered_top(_by_country(spark, root), _COUNTRY_ORDER, TOP_N, offset=TOP_N)
+    return (R.numbered_top(_by_country(spark, root), _country_order(), TOP_N, offset=TOP_N)
             .select("rn", "iso_country", "airport_count").orderBy("rn"))
 
 

@@ -120,7 +120,7 @@ def _coarse_age_group(c):
 
 def _standard_weights(spark: SparkSession) -> DataFrame:
     """Standard-population weight per monthly age group: the sum of its five-year bands."""
-    bands = [(i * 5, w) for i, w in enumerate(ESP2013_WEIGHTS)]
+    bands = [(i * 5, float(w)) for i, w in enumerate(ESP2013_WEIGHTS)]
     df = spark.createDataFrame(bands, "lower int, weight double")
     group = (F.when(F.col("lower") >= 90, F.lit("90+")).when(F.col("lower") < 40, F.lit("10-39"))
              .otherwise(F.concat((F.floor(F.col("lower") / 10) * 10).cast("int").cast("string"), F.lit("-"),

@@ -73,3 +73,34 @@ def numbered_top(df: DataFrame, order: Sequence, n: int, offset: int = 0, out: s
         ordered = ordered.offset(offset)
     top = ordered.limit(n)
     return top.withColumn(out, (F.row_number().over(Window.orderBy(*order)) + offset).cast("int"))
+
+
+def insert_rows(df: DataFrame, rows: Sequence[tuple]) -> DataFrame:
+    """INSERT: the table with ``rows`` (tuples in column order) appended."""
+    return df.unionByName(df.sparkSession.createDataFrame(list(rows), df.schema))
+
+
+def last_n(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
+    """The last ``n`` rows of the ascending order on ``order``, returned in that order."""
+    reverse = [F.col(c).desc() for c in order]
+    return df.orderBy(*reverse).limit(n).orderBy(*order)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on several nullable keys where null matches null (IS NOT DISTINCT FROM).
+
+    Planned as a hash or sort-merge join on the keys like any equi-join. The right side's key
+    columns are dropped from the result.
+    """
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def join_with_suffixes(left: DataFrame, right: DataFrame, keys: Sequence[str], suffixes=("_x", "_y"),
+                       how: str = "inner") -> DataFrame:
+    """Join on same-named keys; other columns present on both sides get the suffixes."""
+    clash = (set(left.columns) & set(right.columns)) - set(keys)
+    l = left.select(*[F.col(c).alias(c + suffixes[0]) if c in clash else F.col(c) for c in left.columns])
+    r = right.select(*[F.col(c).alias(c + suffixes[1]) if c in clash else F.col(c) for c in right.columns])
+    return l.join(r, list(keys), how)

@@ -32,6 +32,13 @@ def write_partitioned_parquet(df: DataFrame, path: str, partition_by: Sequence[s
      .parquet(path))
 
 
+def write_partitioned_parquet_as_is(df: DataFrame, path: str, partition_by: Sequence[str], *,
+                                    compression: str = "gzip", mode: str = "ignore") -> None:
+    """Partitioned Parquet without a shuffle: each task writes one file per partition value it
+    holds, so the file count is (tasks x partition values) by design."""
+    df.write.mode(mode).partitionBy(*partition_by).option("compression", compression).parquet(path)
+
+
 def write_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> int:
     """Write rejected rows aside (Parquet) and return how many there were.
 

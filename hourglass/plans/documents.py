@@ -54,9 +54,11 @@ def document_readback_counts(spark: SparkSession, root: str, documents_path: str
             .agg(F.count(F.lit(1)).alias("documents"), F.sum("page_views").alias("page_views")))
 
 
-def document_files_per_customer(spark: SparkSession, documents_path: str) -> DataFrame:
-    """Documents and distinct files per customer (how the output is spread over files)."""
-    return (read_document_lines(spark, documents_path).groupBy("customer")
+def document_files_per_customer(spark: SparkSession, root: str, documents_path: str | None = None) -> DataFrame:
+    """Documents and distinct output files per customer, read back from the written JSON text
+    (how each customer's documents are spread over the output files)."""
+    path = documents_path or write_documents(spark, root)
+    return (read_document_lines(spark, path).groupBy("customer")
             .agg(F.count(F.lit(1)).alias("documents"), F.count_distinct("file").alias("files")))
 
 

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from hourglass.functions.numbers import count_cell, decimal_or_null
 from hourglass.functions.text import odds_text

@@ -31,3 +31,12 @@ def test_query_matches_sql(spark, module, name, dataset):
     root = os.path.join(data_root(), dataset)
     mod = importlib.import_module(f"hourglass.plans.{module}")
     assert_same(getattr(mod, name)(spark, root), root, getattr(mod, name + "_sql"))
+
+
+@pytest.mark.parametrize("module,name", _cases())
+def test_plan_stays_in_the_jvm(spark, module, name):
+    """No query evaluates Python per row or per batch: every expression is a Spark built-in."""
+    root = os.path.join(data_root(), "sf0.001")
+    mod = importlib.import_module(f"hourglass.plans.{module}")
+    plan = getattr(mod, name)(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "PythonUDF" not in plan and "FlatMapGroupsInPandas" not in plan

@@ -82,10 +82,14 @@ def hourly_approx_visitors(page_views: DataFrame, rsd: float = 0.02) -> DataFram
     Fixed-size sketches per group, merged map-side: no per-session shuffle as in the exact
     rollup. rsd 0.02 keeps a group within 5% of the true count at 2.5 standard deviations
     while its sketch stays at 4096 registers; 0.01 would quadruple every group's buffer.
+    A group never has more distinct sessions than rows, so the estimate is capped at the
+    exact row count.
     """
+    estimate = F.approx_count_distinct("session_id", rsd)
     return (hourly_base(page_views).groupBy(*ROLLUP_KEYS)
-            .agg(F.count(F.lit(1)).alias("page_views"),
-                 F.approx_count_distinct("session_id", rsd).alias("visitors_approx")))
+            .agg(F.count(F.lit(1)).alias("page_views"), estimate.alias("_estimate"))
+            .select(*ROLLUP_KEYS, "page_views",
+                    F.least(F.col("_estimate"), F.col("page_views")).alias("visitors_approx")))
 
 
 def to_documents(rollup: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
@@ -66,7 +67,16 @@ class HourlyRollupStore:
         """Merge page-view ``rows``; ``batch`` is the batch id (a literal id or a column).
         Returns the event hours that were recomputed."""
         batch_col = F.lit(batch) if isinstance(batch, str) else batch
+        # Read twice below (partials, touched hours): kept for the merge, spilling to disk if
+        # needed; a lost block is recomputed from the batch's files.
         base = hourly_base(rows.withColumn(BATCH, batch_col.cast("string")), extra=(BATCH,))
+        base = base.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return self._merge(base)
+        finally:
+            base.unpersist()
+
+    def _merge(self, base: DataFrame) -> list[str]:
         partials = partial_counts(base, extra_keys=(BATCH,)).withColumn(EVENT_HOUR, _event_hour())
         (partials.select(*PARTIALS_SCHEMA.fieldNames()).hint("rebalance", EVENT_HOUR, BATCH)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

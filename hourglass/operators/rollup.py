@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from hourglass.functions.maps import entries_to_map
 from hourglass.functions.text import document_id
-from hourglass.functions.time import hour_start
+from hourglass.functions.time import hour_start, utc_day
 
 ROLLUP_KEYS = ["customer", "url", "ts"]
 
@@ -76,6 +76,18 @@ def hourly_group_apply(page_views: DataFrame) -> DataFrame:
                  F.array_sort(F.collect_list("referrer")).alias("referrer_list")))
 
 
+def daily_lists_from_hourly(hourly: DataFrame) -> DataFrame:
+    """The list form of ``hourly_group_apply`` combined per customer, url and UTC day.
+
+    Counts add up; the day's referrer list is the hourly lists joined end to end and sorted.
+    A day has at most 24 hourly rows per (customer, url), so each group gathers at most 24
+    lists whose total length is the day's number of non-null referrers -- the answer itself.
+    """
+    return (hourly.groupBy("customer", "url", utc_day("ts").alias("day"))
+            .agg(F.sum("page_views").alias("page_views"), F.sum("sessions").alias("sessions"),
+                 F.array_sort(F.flatten(F.collect_list("referrer_list"))).alias("referrer_list")))
+
+
 def hourly_approx_visitors(page_views: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Exact page views with a HyperLogLog++ distinct-session estimate (relative sd ``rsd``).
 

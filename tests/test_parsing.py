@@ -3,6 +3,7 @@
 import datetime as dt
 
 
+from hourglass.functions.columns import lower_case_names, one_decimal_text
 from hourglass.functions.numbers import count_cell, decimal_or_null
 from hourglass.functions.text import odds_text
 from hourglass.functions.time import first_of_month, local_wall_clock, ntz_hour_start, ntz_week_start
@@ -55,3 +56,12 @@ def test_odds_text_rounds_half_to_even(spark):
     assert got == expected
     risk = spark.createDataFrame([("0.00052",), ("N/A",), (" 0.1 ",)], "s string")
     assert [r.v for r in risk.select(decimal_or_null("s").alias("v")).collect()] == [0.00052, None, 0.1]
+
+
+def test_lower_case_names_and_one_decimal_text(spark):
+    df = spark.createDataFrame([("Jan", 12.345), ("Feb", None), ("Mar", 1234.56), ("Apr", -0.04)],
+                               "Month string, `Deaths Vacc` double")
+    df = lower_case_names(df)
+    assert df.columns == ["month", "deaths vacc"]
+    got = [r.label for r in df.select(one_decimal_text("deaths vacc").alias("label")).collect()]
+    assert got == ["12.3", None, "1234.6", "-0.0"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from hourglass.functions.maps import merge_count_maps
 from hourglass.operators.counting import count_values
-from hourglass.operators.rollup import hourly_group_apply, hourly_rollup, to_documents
+from hourglass.operators.rollup import daily_lists_from_hourly, hourly_group_apply, hourly_rollup, to_documents
 from hourglass.sources.schemas import PAGE_VIEWS
 
 UTC = dt.timezone.utc
@@ -92,3 +92,23 @@ def test_approx_visitors_within_tolerance(spark, sf0001, odd):
                                  .otherwise(0)).alias("over")).first()
         assert stats.n == approx.count() == exact.count()
         assert stats.close >= 0.95 * stats.n and stats.over == 0
+
+
+def test_daily_lists_equal_lists_gathered_per_day(spark):
+    rows = [("a.com", "u/1", "google", "s1", _ts(0, 5)),
+            ("a.com", "u/1", None, "s1", _ts(0, 6)),
+            ("a.com", "u/1", "bing", None, _ts(5, 0)),
+            ("a.com", "u/1", "bing", "s2", _ts(23, 59)),
+            ("a.com", "u/1", "ask", "s2", dt.datetime(2017, 9, 18, 0, 0, tzinfo=UTC)),
+            ("b.com", None, "x", "s3", _ts(3, 0)),
+            ("b.com", None, "x", "s3", _ts(3, 0))]
+    views = _views(spark, rows)
+    got = {(r.customer, r.url, r.day.day): (r.page_views, r.sessions, r.referrer_list)
+           for r in daily_lists_from_hourly(hourly_group_apply(views)).collect()}
+    # The same figures gathered straight from the rows of each day.
+    direct = (views.groupBy("customer", "url", F.to_date("ts").alias("day"))
+              .agg(F.count(F.lit(1)).alias("n"), F.count("session_id").alias("s"),
+                   F.array_sort(F.collect_list("referrer")).alias("refs")))
+    assert got == {(r.customer, r.url, r.day.day): (r.n, r.s, r.refs) for r in direct.collect()}
+    assert got[("a.com", "u/1", 17)] == (4, 3, ["bing", "bing", "google"])
+    assert got[("b.com", None, 17)] == (2, 2, ["x", "x"])

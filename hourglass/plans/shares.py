@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hourglass.operators import windows as W
+from hourglass.operators.series import series_measures
 from hourglass.session import ensure_utc
 from hourglass.sources import read_table
 
@@ -16,63 +17,61 @@ SERIES = ["url", "service"]
 KEY_COLS = ["url", "service", "ts", "total"]
 
 
+FIVE_MINUTES = 5 * 60 * 1_000_000  # microseconds
+
+
 def snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """De-duplicated snapshots with an epoch-microsecond order column ``_us``."""
+    """Snapshots with an epoch-microsecond order column ``_us`` (repeated rows still in)."""
     ensure_utc(spark)
-    df = read_table(spark, root, "social_totals").select(*KEY_COLS)
-    return W.one_row_per_copy_set(df, SERIES).withColumn("_us", F.unix_micros("ts"))
+    return read_table(spark, root, "social_totals").select(*KEY_COLS).withColumn("_us", F.unix_micros("ts"))
+
+
+def measures(spark: SparkSession, root: str, time_means: dict[str, int] | None = None) -> DataFrame:
+    """Per-row series measures with repeated snapshots counted once; large series are split
+    into time chunks so no series is sorted in a single task (``operators.series``)."""
+    return series_measures(snapshots(spark, root), SERIES, "_us", "total", time_means=time_means)
 
 
 def share_deltas(spark: SparkSession, root: str) -> DataFrame:
     """Previous total (0 before the first, null after a null) and the change since it."""
-    df = W.previous_and_delta(snapshots(spark, root), SERIES, "_us", "total", null_previous_as_zero=False)
-    return df.select(*KEY_COLS, "prev_total", "delta")
+    return measures(spark, root).select(*KEY_COLS, "prev_total", "delta")
 
 
 def share_deltas_null_prev_zero(spark: SparkSession, root: str) -> DataFrame:
     """As share_deltas with a missing previous total taken as zero."""
-    df = W.previous_and_delta(snapshots(spark, root), SERIES, "_us", "total", null_previous_as_zero=True)
-    return df.select(*KEY_COLS, "prev_total", "delta")
+    return measures(spark, root).select(*KEY_COLS, F.col("prev_or_zero").alias("prev_total"),
+                                        F.col("delta_or_zero").alias("delta"))
 
 
 def next_share_total(spark: SparkSession, root: str) -> DataFrame:
     """The next snapshot's total of the series (null for the last)."""
-    return W.next_value(snapshots(spark, root), SERIES, "_us", "total", "next_total").select(*KEY_COLS, "next_total")
-
-
-def _with_running(df: DataFrame) -> DataFrame:
-    df = W.previous_and_delta(df, SERIES, "_us", "total", null_previous_as_zero=False)
-    return W.running_sum(df, SERIES, "_us", "delta", "running_total")
+    return measures(spark, root).select(*KEY_COLS, "next_total")
 
 
 def running_delta_sum(spark: SparkSession, root: str) -> DataFrame:
     """Totals rebuilt as running sums of the deltas."""
-    return _with_running(snapshots(spark, root)).select(*KEY_COLS, "delta", "running_total")
+    return measures(spark, root).select(*KEY_COLS, "delta", "running_total")
 
 
 def moving_avg_5min_closed(spark: SparkSession, root: str) -> DataFrame:
     """Mean total over [ts - 5 min, ts]."""
-    df = W.moving_mean_time(snapshots(spark, root), SERIES, "_us", "total", "mavg", 5, include_lower_end=True)
-    return df.select(*KEY_COLS, "mavg")
+    return measures(spark, root, {"mavg": FIVE_MINUTES}).select(*KEY_COLS, "mavg")
 
 
 def moving_avg_5min_half_open(spark: SparkSession, root: str) -> DataFrame:
-    """Mean total over (ts - 5 min, ts]."""
-    df = W.moving_mean_time(snapshots(spark, root), SERIES, "_us", "total", "mavg", 5, include_lower_end=False)
-    return df.select(*KEY_COLS, "mavg")
+    """Mean total over (ts - 5 min, ts]: the frame stops one microsecond (the timestamp
+    resolution) short of the lower end."""
+    return measures(spark, root, {"mavg": FIVE_MINUTES - 1}).select(*KEY_COLS, "mavg")
 
 
 def moving_avg_3rows(spark: SparkSession, root: str) -> DataFrame:
     """Mean total over the row and the two before it."""
-    return W.moving_mean_rows(snapshots(spark, root), SERIES, "_us", "total", "mavg", 3).select(*KEY_COLS, "mavg")
+    return measures(spark, root).select(*KEY_COLS, F.col("mavg_3rows").alias("mavg"))
 
 
 def social_share_series_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every per-row series measure in one table; all windows share one shuffle and sort order."""
-    df = _with_running(snapshots(spark, root))
-    df = W.moving_mean_time(df, SERIES, "_us", "total", "mavg_closed", 5, include_lower_end=True)
-    df = W.moving_mean_time(df, SERIES, "_us", "total", "mavg_half_open", 5, include_lower_end=False)
-    df = W.moving_mean_rows(df, SERIES, "_us", "total", "mavg_3rows", 3)
+    """Every per-row series measure in one table, from one shuffle of the snapshots."""
+    df = measures(spark, root, {"mavg_closed": FIVE_MINUTES, "mavg_half_open": FIVE_MINUTES - 1})
     return df.select(*KEY_COLS, "prev_total", "delta", "running_total", "mavg_closed", "mavg_half_open",
                      "mavg_3rows")
 

@@ -40,11 +40,20 @@ def delete_where(df: DataFrame, condition) -> DataFrame:
 def delete_positions(df: DataFrame, group: Sequence[str], order: str, positions: Sequence[int]) -> DataFrame:
     """Drop the rows at the given 1-based positions of each group ordered by ``order``.
 
-    Numbering is per group, so each group is ordered in its own task (meant for the rows of
-    one key, e.g. one airport's frequencies).
+    Only the first max(positions) rows of a group can be hit, so only those are numbered: the
+    ``row_number() <= k`` filter is planned as a per-task group limit before the shuffle, and a
+    large group sends at most k rows per task. The rows found are removed by an anti join on
+    (group, order), keyed by the order value as well, so a large group is spread over many
+    tasks. ``order`` must be unique within a group; null keys match null keys.
     """
+    k = max(positions)
     rn = F.row_number().over(Window.partitionBy(*group).orderBy(order))
-    return df.withColumn("_pos", rn).where(~F.col("_pos").isin(*positions)).drop("_pos")
+    cols = list(group) + [order]
+    picked = (df.select(*cols).withColumn("_pos", rn).where(F.col("_pos") <= k)
+              .where(F.col("_pos").isin(*positions))
+              .select(*[F.col(c).alias(f"_d_{c}") for c in cols]))
+    cond = [df[c].eqNullSafe(picked[f"_d_{c}"]) for c in cols]
+    return df.join(picked, cond, "left_anti")
 
 
 def full_join_with_source(left: DataFrame, right: DataFrame, condition, left_marker: str = "_in_left",

@@ -40,6 +40,20 @@ def test_delete_positions_and_paging(spark):
     assert [r.id for r in R.last_n(df, ["id"], 3).collect()] == [9, 10, 100]
 
 
+def test_delete_positions_equal_numbering_every_row(spark):
+    rows = ([(i, "A", f"a{i}") for i in range(40, 0, -3)] + [(i, None, "n") for i in range(9)]
+            + [(5, "short", "s"), (6, "short", "s")])
+    df = spark.createDataFrame(rows, "id long, ident string, note string")
+    got = sorted((r.ident or "", r.id) for r in R.delete_positions(df, ["ident"], "id", [7, 8]).collect())
+    expected = []
+    for ident in {r[1] for r in rows}:
+        ids = sorted(r[0] for r in rows if r[1] == ident)
+        expected += [(ident or "", x) for pos, x in enumerate(ids, 1) if pos not in (7, 8)]
+    assert got == sorted(expected)
+    plan = R.delete_positions(df, ["ident"], "id", [7, 8])._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
+
+
 def test_full_join_with_source_and_null_safe_join(spark):
     a = spark.createDataFrame([(1, "x"), (2, "y")], "airport_id long, ident string")
     f = spark.createDataFrame([(10, 1), (11, 1), (12, 9)], "freq_id long, airport_ref long")

@@ -20,3 +20,13 @@ def merge_count_maps(a, b) -> Column:
     left = F.coalesce(as_column(a), F.create_map().cast("map<string,bigint>"))
     right = F.coalesce(as_column(b), F.create_map().cast("map<string,bigint>"))
     return F.map_zip_with(left, right, lambda _, x, y: F.coalesce(x, F.lit(0)) + F.coalesce(y, F.lit(0)))
+
+
+def repeated_sorted(entries) -> Column:
+    """An array of (value, n) structs as the sorted list of values, each repeated n times.
+
+    Built from per-value counts, so a group's list is assembled from one entry per distinct
+    value rather than from every row's value.
+    """
+    return F.flatten(F.transform(F.array_sort(as_column(entries)),
+                                 lambda e: F.array_repeat(e["value"], e["n"].cast("int"))))

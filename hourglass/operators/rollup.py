@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from hourglass.functions.maps import entries_to_map
+from hourglass.functions.maps import entries_to_map, repeated_sorted
 from hourglass.functions.text import document_id
 from hourglass.functions.time import hour_start, utc_day
 
@@ -68,12 +68,17 @@ def hourly_group_apply(page_views: DataFrame) -> DataFrame:
     """The list form: row count, non-null session count (not distinct) and every non-null
     referrer of the group, repeats kept, sorted by text.
 
-    The referrer list of a group is part of the answer, so its size is that of the group.
+    Rows are first counted per (group, referrer) -- partial aggregation, and a shuffle keyed by
+    the referrer too -- so a large group reaches its final task as one count per distinct
+    referrer; the list (whose size is the group's, as the answer requires) is expanded from
+    those counts.
     """
-    return (hourly_base(page_views).groupBy(*ROLLUP_KEYS)
-            .agg(F.count(F.lit(1)).alias("page_views"),
-                 F.count("session_id").alias("sessions"),
-                 F.array_sort(F.collect_list("referrer")).alias("referrer_list")))
+    counted = (hourly_base(page_views).groupBy(*ROLLUP_KEYS, "referrer")
+               .agg(F.count(F.lit(1)).alias("n"), F.count("session_id").alias("with_session")))
+    entry = F.when(F.col("referrer").isNotNull(), F.struct(F.col("referrer").alias("value"), "n"))
+    return (counted.groupBy(*ROLLUP_KEYS)
+            .agg(F.sum("n").alias("page_views"), F.sum("with_session").alias("sessions"),
+                 repeated_sorted(F.collect_list(entry)).alias("referrer_list")))
 
 
 def daily_lists_from_hourly(hourly: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from hourglass.functions.maps import repeated_sorted
 from hourglass.operators import counting, relational as R
 from hourglass.operators.reshape import transpose_row
 from hourglass.session import new_work_dir
@@ -260,11 +261,20 @@ def runway_length_stats_long(spark: SparkSession, root: str) -> DataFrame:
 
 
 def runway_lengths_per_airport(spark: SparkSession, root: str) -> DataFrame:
-    """Per airport ident: runways, mean length, sorted lengths, lighted runways."""
-    return (_t(spark, root, "runways").groupBy("airport_ident")
-            .agg(F.count(F.lit(1)).alias("runways"), F.avg("length_ft").alias("mean_length"),
-                 F.array_sort(F.collect_list("length_ft")).alias("lengths"),
-                 F.sum("lighted").cast("bigint").alias("lighted")))
+    """Per airport ident: runways, mean length, sorted lengths, lighted runways.
+
+    Rows are counted per (airport, length) first, so an airport with very many runway rows is
+    spread over tasks by length; its sorted list is expanded from one count per length.
+    """
+    counted = (_t(spark, root, "runways").groupBy("airport_ident", "length_ft")
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("lighted").alias("lit")))
+    length = F.col("length_ft")
+    entry = F.when(length.isNotNull(), F.struct(length.alias("value"), "n"))
+    return (counted.groupBy("airport_ident")
+            .agg(F.sum("n").alias("runways"),
+                 (F.sum(length * F.col("n")) / F.sum(F.when(length.isNotNull(), F.col("n")))).alias("mean_length"),
+                 repeated_sorted(F.collect_list(entry)).alias("lengths"),
+                 F.sum("lit").cast("bigint").alias("lighted")))
 
 
 # Reference SQL (DuckDB). Default parameters are written as the same rules in SQL.

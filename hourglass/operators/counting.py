@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from hourglass.functions.maps import entries_to_map
 
@@ -40,7 +40,10 @@ def rows_of_groups_over(df: DataFrame, keys: Sequence[str], threshold: int) -> D
     """The rows of every group with more than ``threshold`` rows, columns unchanged.
 
     The group sizes are aggregated (partial aggregation, one row per group) and joined back
-    with a null-safe key match, so no group is ever gathered into one task.
+    with a null-safe key match. The qualifying groups number at most rows / threshold; AQE
+    broadcasts them when their measured size allows, and otherwise splits a skewed key's
+    partition of the rows (a semi join keeps each row independent), so no group is gathered
+    into one task.
     """
     keys = list(keys)
     big = groups_over(df, keys, threshold, out="_rows").select(*[F.col(k).alias(f"_g_{k}") for k in keys])
@@ -57,8 +60,3 @@ def share_of_total(df: DataFrame, key: str) -> DataFrame:
     total = df.agg(F.count(F.lit(1)).alias("total_views"))
     return (per_key.crossJoin(F.broadcast(total))
             .withColumn("share_pct", F.try_divide(100.0 * F.col("page_views"), F.col("total_views"))))
-
-
-def rows_per_window(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach the size of each row's group as ``group_rows`` (window form, for bounded groups)."""
-    return df.withColumn("group_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))

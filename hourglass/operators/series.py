@@ -42,8 +42,8 @@ def _chunked(df: DataFrame, keys: Sequence[str], order: str, reach: int, hot_row
     hot = stats.select(*keys, "_origin", F.greatest(per_chunk, F.lit(max(reach, 1))).alias("_width"))
     rows = df.join(F.broadcast(hot), list(keys), "left")
     split = F.col("_width").isNotNull()
-    chunk = F.when(F.col(order).isNull(), F.lit(-1)).otherwise(
-        F.floor((F.col(order) - F.col("_origin")) / F.col("_width")))
+    # Integer division: order - _origin is never negative, so a row on a chunk edge starts the later chunk.
+    chunk = F.when(F.col(order).isNull(), F.lit(-1)).otherwise(F.expr(f"(`{order}` - _origin) div _width"))
     rows = rows.withColumn("_split", split).withColumn("_chunk", F.when(split, chunk).otherwise(F.lit(0)).cast("long"))
     if reach > 0:
         next_start = F.col("_origin") + (F.col("_chunk") + 1) * F.col("_width")

@@ -116,7 +116,8 @@ def _repeats(window: int):
                 place = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
                 begin = runs(minimiser[rows])
                 bucket = np.repeat(np.repeat(np.arange(len(begin)), np.diff(np.append(begin, len(rows)))), size)
-                by = np.lexsort((place, doc[row], (bucket.astype(np.uint64) << np.uint64(48)) | prints))
+                # Rows come in order of document and word, so a stable sort keeps the earliest first.
+                by = np.argsort((bucket.astype(np.uint64) << np.uint64(48)) | prints, kind="stable")
                 again = np.zeros(len(row), bool)
                 one, next_ = by[:-1], by[1:]
                 equal = (prints[one] == prints[next_]) & (bucket[one] == bucket[next_])

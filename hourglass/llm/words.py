@@ -14,8 +14,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text handled at once.
+#: Bytes and texts handled at once.
 SLICE_BYTES = 2_000_000
+SLICE_ROWS = 1 << 15
 
 #: The byte classes of the two kinds of word. Bytes from 0x80 on belong to letters in UTF-8.
 NOT_BLANK = np.array([not (b == 0x20 or 0x09 <= b <= 0x0D) for b in range(256)])
@@ -60,7 +61,7 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
     first, n = 0, len(offsets) - 1
     while first < n:
         last = int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1
-        last = min(max(last, first + 1), n)
+        last = min(max(last, first + 1), n, first + SLICE_ROWS)
         yield first, last
         first = last
 

@@ -11,11 +11,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-#: Ids in a context window. Windows overlap by half, and the second half is scored.
-WINDOW = 32
-WIDTH, HIDDEN = 24, 48
+#: Ids in a context window, and those that a window scores: its last ones, which have most context.
+WINDOW, STEP = 16, 12
+WIDTH, HIDDEN = 16, 32
 #: Groups of one frequent id, and groups that the other ids share.
-SINGLE, SHARED = 112, 16
+SINGLE, SHARED = 752, 16
 
 
 class Attention(NamedTuple):
@@ -41,7 +41,7 @@ def _forward(w: dict[str, np.ndarray], groups: np.ndarray) -> tuple[np.ndarray,
     return x, q, k, v, a, z, np.maximum(z @ w["up"] + w["up_bias"], 0)
 
 
-def fit(ids: np.ndarray, offsets: np.ndarray, size: int, start: int, steps: int = 500, batch: int = 32, seed: int = 7) -> Attention:
+def fit(ids: np.ndarray, offsets: np.ndarray, size: int, start: int, steps: int = 2500, batch: int = 64, seed: int = 7) -> Attention:
     """Train on texts given as flat ``ids``; ``size`` is the vocabulary, ``start`` the id before a text."""
     count = np.bincount(ids, minlength=size) + 0.1
     order = np.argsort(-count, kind="stable")
@@ -104,26 +104,26 @@ def context_windows(ids: np.ndarray, offsets: np.ndarray, start: int) -> tuple[n
     inputs[1:] = ids[:-1]
     size = np.diff(offsets)
     inputs[offsets[:-1][size > 0]] = start
-    half = WINDOW // 2
-    number = np.where(size > 0, np.maximum(1, -(-(size - half) // half)), 0)
+    number = np.where(size > 0, np.maximum(1, -(-(size - WINDOW + STEP) // STEP)), 0)
     text = np.repeat(np.arange(len(size)), number)
     place = np.arange(len(text)) - np.repeat(np.cumsum(number) - number, number)
-    return inputs, ids, offsets[text] + place * half, place == 0, offsets[text + 1]
+    return inputs, ids, offsets[text] + place * STEP, place == 0, offsets[text + 1]
 
 
-def score(model: Attention, ids: np.ndarray, offsets: np.ndarray, start: int, batch: int = 512) -> np.ndarray:
+def score(model: Attention, ids: np.ndarray, offsets: np.ndarray, start: int, batch: int = 64) -> np.ndarray:
     """Natural log probability of each text; every id is scored once, in the window with most context."""
     inputs, targets, begins, opens, ends = context_windows(ids, offsets, start)
     known = np.zeros(len(ids) + 1)
+    ones = np.ones(SINGLE + SHARED, np.float32)
     for k in range(0, len(begins), batch):
         at = begins[k:k + batch, None] + np.arange(WINDOW)
-        wanted = (at < ends[k:k + batch, None]) & (opens[k:k + batch, None] | (np.arange(WINDOW) >= WINDOW // 2))
+        wanted = (at < ends[k:k + batch, None]) & (opens[k:k + batch, None] | (np.arange(WINDOW) >= WINDOW - STEP))
         at = np.minimum(at, len(ids) - 1)
         hidden = _forward(model.weights, model.group[inputs[at]])[-1][wanted]
         next_ = targets[at[wanted]]
         logit = hidden @ model.weights["out"] + model.weights["out_bias"]
         chosen = logit[np.arange(len(next_)), model.group[next_]]
-        top = logit.max(1)
-        np.exp(logit - top[:, None], out=logit)
-        known[at[wanted] + 1] = chosen - top - np.log(logit.sum(1)) + model.inside[next_]
+        # Logits of this small model stay far from overflow, so no maximum is taken off first.
+        np.exp(logit, out=logit)
+        known[at[wanted] + 1] = chosen - np.log(logit @ ones) + model.inside[next_]
     return np.diff(np.cumsum(known)[offsets])

@@ -37,6 +37,8 @@ GROUPS = 16
 LEAF = 32
 #: A cluster of more points is cut into cells by size and by hash, compared cell by cell.
 CELL_POINTS = 6000
+#: Points with a cluster are broadcast to the scan of their texts up to this number; more are joined.
+BROADCAST_POINTS = 500_000
 
 
 class Sets:
@@ -238,15 +240,17 @@ def _candidates(similar: int):
 def _whole_sets(size: int):
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cluster, point = batch.column("cluster"), batch.column("point")
+            known = [batch.column(x) for x in ("cluster", "point", "cells")]
             for words in split_words(batch.column("text"), lower=True):
                 sets = Sets(words, size)
                 row = pa.array(words.first_row + sets.row)
+                # Another text with the chosen one's id is not this point.
+                same = pa.array(known[1].take(row).to_numpy() == sets.point)
                 packed = sets.shingles.view(np.uint8).reshape(-1, 8)[:, :6]
                 yield pa.RecordBatch.from_arrays(
-                    [cluster.take(row), point.take(row), pa.array(sets.size),
+                    [*(x.take(row) for x in known), pa.array(sets.size),
                      binaries(packed.reshape(-1), np.append(sets.begin, len(packed)) * 6)],
-                    ["cluster", "point", "n", "shingles"])
+                    ["cluster", "point", "cells", "n", "shingles"]).filter(same)
     return whole
 
 
@@ -286,25 +290,24 @@ def _links(similar: int):
     return links
 
 
-def _cells(members: DataFrame, similar: int) -> DataFrame:
-    """Deal each cluster's sets to cells so that every similar pair meets in one.
+def _cells(points: DataFrame, similar: int) -> DataFrame:
+    """Deal each cluster's points (cluster, point, n) to ``cells`` so that every similar pair meets in one.
 
     A cluster within CELL_POINTS is one cell. In a larger one, sets of similar size meet in size
     bands (each set is in its own band and the next); a band that is still too large is cut by hash,
     and each pair of its parts is a cell.
     """
     band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / similar) * 1.0000001)).cast("long")
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("points"))
-    members = members.join(sizes, "cluster").withColumn(
+    sizes = points.groupBy("cluster").agg(F.count("*").alias("points"))
+    points = points.join(sizes, "cluster").withColumn(
         "band", F.explode(F.when(F.col("points") <= CELL_POINTS, F.array(F.lit(0).cast("long"))).otherwise(F.array(band, band + 1))))
-    bands = (members.where(F.col("points") > CELL_POINTS).groupBy("cluster", "band")
+    bands = (points.where(F.col("points") > CELL_POINTS).groupBy("cluster", "band")
              .agg(F.ceil(F.count("*") / CELL_POINTS).alias("parts")))
-    members = members.join(bands, ["cluster", "band"], "left").fillna(1, ["parts"])
+    points = points.join(bands, ["cluster", "band"], "left").fillna(1, ["parts"])
     part = F.pmod(F.xxhash64("point"), F.col("parts"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    return members.withColumn("part", part).withColumn("other", other).select(
-        "cluster", F.xxhash64("band", F.least("part", "other"), F.greatest("part", "other")).alias("cell"),
-        "point", "n", "shingles")
+    cells = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
+                        lambda other: F.xxhash64("band", F.least(part, other), F.greatest(part, other)))
+    return points.groupBy("cluster", "point", "chosen").agg(F.flatten(F.collect_list(cells)).alias("cells"))
 
 
 def similar_documents(documents: DataFrame, similar: int = SIMILAR, shingle: int = SHINGLE) -> DataFrame:
@@ -326,13 +329,17 @@ def similar_documents(documents: DataFrame, similar: int = SIMILAR, shingle: int
                   .mapInArrow(_candidates(similar), "a long, b long"))
     clusters = connected_components(candidates).select(F.col("node").alias("point"), F.col("component").alias("cluster"))
     # Of equal sets one document stands for all.
-    chosen = (counted.where("point is not null").groupBy("point").agg(F.min(F.coalesce("doc_id", F.lit(-(1 << 63)))).alias("chosen"))
+    known_id = F.coalesce("doc_id", F.lit(-(1 << 63)))
+    chosen = (counted.where("point is not null").groupBy("point").agg(F.min(known_id).alias("chosen"), F.max("n_shingles").alias("n"))
               .join(clusters, "point"))
-    members = (documents.join(chosen, F.coalesce("doc_id", F.lit(-(1 << 63))) == F.col("chosen"))
-               .select("cluster", "point", "text")
-               .mapInArrow(_whole_sets(shingle), "cluster long, point long, n long, shingles binary"))
-    links = (_cells(members, similar).repartition("cluster", "cell").sortWithinPartitions("cluster", "cell")
-             .mapInArrow(_links(similar), "a long, b long"))
+    _cells(chosen, similar).write.parquet(f"{folder}/cells")
+    chosen = spark.read.parquet(f"{folder}/cells")
+    if chosen.count() <= BROADCAST_POINTS:
+        chosen = F.broadcast(chosen)
+    members = (documents.join(chosen, known_id == F.col("chosen")).select("cluster", "point", "cells", "text")
+               .mapInArrow(_whole_sets(shingle), "cluster long, point long, cells array<long>, n long, shingles binary"))
+    links = (members.withColumn("cell", F.explode("cells")).drop("cells")
+             .repartition("cluster", "cell").sortWithinPartitions("cluster", "cell").mapInArrow(_links(similar), "a long, b long"))
     groups = connected_components(links)
     points = counted.where("point is not null").groupBy("point").agg(F.min("doc_id").alias("least"))
     named = points.join(groups, points["point"] == groups["node"], "left").select(

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,19 +18,19 @@ from pyspark.sql import functions as F
 
 from hourglass.llm.attention import Attention, fit, score
 from hourglass.llm.labels import checksum_fold
-from hourglass.llm.sentence_pieces import MODEL_FILE, Pieces, encode_texts, read_model
+from hourglass.llm.sentence_pieces import MODEL_FILE
 from hourglass.llm.words import split_words
 from hourglass.session import new_work_dir
 from hourglass.sources.tables import table_path
 
 #: Documents that the attention model is trained on, at most.
-TRAIN_DOCUMENTS = 600
+TRAIN_DOCUMENTS = 2000
 #: Words whose counts travel with the scoring job, at most.
 FREQUENT_WORDS = 200_000
 #: Documents of this fold (of FOLDS) are never learned from.
 FOLDS, HELD_OUT = 7, 2
 
-_START, _STOP = 1, 2
+_START = 1
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,19 +58,26 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(count)], ["word", "n"])
 
 
-def encode_with_stop(texts: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of each text, closed by the stop id."""
-    ids, offsets = encode_texts(texts, pieces)
-    return np.insert(ids, offsets[1:], _STOP), offsets + np.arange(len(offsets))
+@lru_cache(maxsize=1)
+def _subwords(model: bytes):
+    from sentencepiece import SentencePieceProcessor
 
+    return SentencePieceProcessor(model_proto=model)
 
-def train_model(documents: DataFrame, pieces: Pieces, rows: int = TRAIN_DOCUMENTS) -> Attention:
+
+def encode_with_stop(texts: list[str], subwords: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of each text, closed by the stop id; ``subwords`` is the content of a model file."""
+    ids = [np.array(x, np.int32) for x in _subwords(subwords).encode(texts, num_threads=1, add_eos=True)]
+    return np.concatenate([np.empty(0, np.int32), *ids]), np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int64)
+
+
+def train_model(documents: DataFrame, subwords: bytes, rows: int = TRAIN_DOCUMENTS) -> Attention:
     """Train on at most ``rows`` documents, chosen by a hash of their id."""
     texts = documents.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).toArrow()["text"].to_pylist()
-    return fit(*encode_with_stop([x or "" for x in texts], pieces), len(pieces.offsets) - 1, _START)
+    return fit(*encode_with_stop([x or "" for x in texts], subwords), _subwords(subwords).vocab_size(), _START)
 
 
-def score_texts(documents: DataFrame, held_out: Column, pieces: Pieces) -> DataFrame:
+def score_texts(documents: DataFrame, held_out: Column, subwords: bytes) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) of every text of ``documents``.
 
     Both models learn only where ``held_out`` is false. Tokens are words, A-Z lower-cased, and one end per
@@ -90,7 +98,7 @@ def score_texts(documents: DataFrame, held_out: Column, pieces: Pieces) -> DataF
     frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
     by = np.argsort(frequent["word"].to_numpy().view(np.uint64))
     common, common_counts = frequent["word"].to_numpy().view(np.uint64)[by], frequent["n"].to_numpy()[by]
-    model = train_model(training, pieces)
+    model = train_model(training, subwords)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
@@ -102,7 +110,7 @@ def score_texts(documents: DataFrame, held_out: Column, pieces: Pieces) -> DataF
                 rare = ~found
                 offsets = np.searchsorted(part.row[rare], np.arange(part.n_rows + 1))
                 texts = batch.column("text").slice(part.first_row, part.n_rows).to_pylist()
-                ids, cuts = encode_with_stop([x or "" for x in texts], pieces)
+                ids, cuts = encode_with_stop([x or "" for x in texts], subwords)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(row + np.arange(part.n_rows)), *(batch.column(k).slice(part.first_row, part.n_rows) for k in ("doc_id", "held_out")),
                     pa.array(np.bincount(part.row, minlength=part.n_rows) + 1),
@@ -130,5 +138,6 @@ def scored_texts(spark: SparkSession, root: str, tokenizers: str | None = None)
 
     ``tokenizers`` is the folder with the subword model; by default the one named by TOKENIZER_DIR.
     """
-    pieces = read_model(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    return score_texts(spark.read.parquet(table_path(root, "documents")), checksum_fold(F.col("doc_id"), FOLDS) == HELD_OUT, pieces)
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as file:
+        subwords = file.read()
+    return score_texts(spark.read.parquet(table_path(root, "documents")), checksum_fold(F.col("doc_id"), FOLDS) == HELD_OUT, subwords)

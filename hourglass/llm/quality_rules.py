@@ -20,7 +20,7 @@ from hourglass.llm.words import Words, mix, runs, split_words, window_starts, wi
 from hourglass.sources.tables import table_path
 
 #: Labelled documents that the model is trained on, at most.
-TRAIN_ROWS = 2000
+TRAIN_ROWS = 1500
 #: A document is kept from this probability of good quality on.
 KEEP_AT = 0.5
 #: Texts of fewer words, or with a larger share of words in repeated passages, fail at once.
@@ -74,12 +74,15 @@ def train(texts: pa.Array, good: np.ndarray, steps: int = 120) -> Model:
         for slot, row in _ngrams(words):
             key, count = np.unique(row * SLOTS + slot, return_counts=True)
             size = np.maximum(np.bincount(row, minlength=words.n_rows), 1)
-            parts.append((key % SLOTS, words.first_row + key // SLOTS, count / size[key // SLOTS]))
-    slot, row, value = (np.concatenate(x) for x in zip(*parts)) if parts else (np.empty(0, np.int64),) * 3
+            parts.append(((key % SLOTS).astype(np.int32), (words.first_row + key // SLOTS).astype(np.int32),
+                          (count / size[key // SLOTS]).astype(np.float32)))
+    slot, row, value = (np.concatenate(x) for x in zip(*parts)) if parts else (np.empty(0, np.int32),) * 3
+    del parts
     held = np.arange(len(good)) % 4 == 3
     fit = ~held[row]
     slot_, row_, value_ = slot[fit], row[fit], value[fit]
-    used, slot_ = np.unique(slot_, return_inverse=True)
+    used = np.unique(slot_)
+    slot_ = np.searchsorted(used, slot_).astype(np.int32)
     # Both classes weigh the same; steps follow Adam.
     weight = np.where(good == 1, 0.5 / max(1, (good[~held] == 1).sum()), 0.5 / max(1, (good[~held] == 0).sum())) * ~held
     w, m, v, bias = np.zeros(len(used)), np.zeros(len(used)), np.zeros(len(used)), 0.0

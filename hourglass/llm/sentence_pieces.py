@@ -26,7 +26,7 @@ SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 
 _NONE = np.iinfo(np.int32).max
-_SLICE_BYTES = 4_000_000
+_SLICE_BYTES = 1_500_000
 
 
 class Pieces(NamedTuple):

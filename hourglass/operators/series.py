@@ -1,22 +1,18 @@
-"""Series measures that stay parallel when one series holds a large share of all rows.
+"""Series measures that stay parallel however long a series is.
 
-A plain window partitioned by the series keys sorts a whole series inside one task. Here a
-series with more than ``hot_rows`` rows is cut into consecutive time chunks of about
-``chunk_rows`` rows each, and every window runs per (series, chunk):
+A plain window partitioned by the series keys sorts a whole series inside one task. Here every
+series is cut into consecutive time chunks of one fixed width, and every window runs per
+(series, chunk):
 
-1. a per-series row count (map-side partial aggregation) finds the large series; there are at
-   most (all rows / ``hot_rows``) of them, so that table is broadcast to the rows;
-2. one shuffle keyed by (series, chunk) removes repeated rows and serves every window;
-3. time frames reaching back ``span`` see copies of the previous chunk's last ``span`` of rows
+1. one shuffle keyed by (series, chunk) removes repeated rows and serves every window;
+2. time frames reaching back ``span`` see copies of the previous chunk's last ``span`` of rows
    (chunks are never narrower than the longest span, so a frame never reaches further back);
-4. what a chunk needs from earlier chunks -- the last two values before it, the sum of all
+3. what a chunk needs from earlier chunks -- the last two values before it, the sum of all
    earlier deltas, the next chunk's first value -- comes from a one-row-per-chunk summary,
-   ordered per series (at most rows / ``chunk_rows`` rows for a split series) and joined back
-   on (series, chunk), which keeps the rows' partitioning.
+   ordered per series and joined back on (series, chunk), which keeps the rows' partitioning.
 
-Series under ``hot_rows`` form one chunk each and take no summary. Every result equals the
-plain window over the whole series (see ``hourglass.operators.windows``). The order column
-must be unique within a series.
+Every result equals the plain window over the whole series (see ``hourglass.operators.windows``).
+The order column must be unique within a series.
 """
 
 from __future__ import annotations
@@ -25,40 +21,27 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-HOT_ROWS = 10_000_000
-CHUNK_ROWS = 1_000_000
+#: Width of a chunk in units of the order column: a week of microseconds.
+CHUNK_SPAN = 7 * 24 * 3600 * 1_000_000
 
 
-def _chunked(df: DataFrame, keys: Sequence[str], order: str, reach: int, hot_rows: int,
-             chunk_rows: int) -> DataFrame:
-    """Rows with ``_chunk``, ``_split`` and ``_ctx`` (a copy placed in the next chunk for time frames)."""
-    keyed = F.lit(True)
-    for k in keys:
-        keyed = keyed & F.col(k).isNotNull()
-    stats = (df.where(keyed & F.col(order).isNotNull()).groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_rows"), F.min(order).alias("_origin"), F.max(order).alias("_end"))
-             .where(F.col("_rows") > hot_rows))
-    per_chunk = F.ceil((F.col("_end") - F.col("_origin") + 1) * chunk_rows / F.col("_rows")).cast("long")
-    hot = stats.select(*keys, "_origin", F.greatest(per_chunk, F.lit(max(reach, 1))).alias("_width"))
-    rows = df.join(F.broadcast(hot), list(keys), "left")
-    split = F.col("_width").isNotNull()
-    # Integer division: order - _origin is never negative, so a row on a chunk edge starts the later chunk.
-    chunk = F.when(F.col(order).isNull(), F.lit(-1)).otherwise(F.expr(f"(`{order}` - _origin) div _width"))
-    rows = rows.withColumn("_split", split).withColumn("_chunk", F.when(split, chunk).otherwise(F.lit(0)).cast("long"))
-    if reach > 0:
-        next_start = F.col("_origin") + (F.col("_chunk") + 1) * F.col("_width")
-        copy = split & (F.col(order) >= next_start - reach)
-        rows = rows.withColumn("_ctx", F.explode(F.when(copy, F.array(F.lit(False), F.lit(True)))
-                                                 .otherwise(F.array(F.lit(False)))))
-        rows = rows.withColumn("_chunk", F.col("_chunk") + F.col("_ctx").cast("long"))
-    else:
-        rows = rows.withColumn("_ctx", F.lit(False))
-    return rows.drop("_origin", "_width")
+def _chunked(df: DataFrame, order: str, reach: int, chunk_span: int) -> DataFrame:
+    """Rows with ``_chunk`` and ``_ctx`` (a copy placed in the next chunk for time frames)."""
+    width = max(chunk_span, reach, 1)
+    # Whole-number division that rounds down; rows without an order value come before all chunks.
+    chunk = F.expr(f"(`{order}` - pmod(`{order}`, {width}L)) div {width}L")
+    rows = df.withColumn("_chunk", F.coalesce(chunk, F.lit(-(1 << 60))))
+    if reach <= 0:
+        return rows.withColumn("_ctx", F.lit(False))
+    copy = F.pmod(F.col(order), F.lit(width)) >= width - reach
+    rows = rows.withColumn("_ctx", F.explode(F.when(copy, F.array(F.lit(False), F.lit(True)))
+                                             .otherwise(F.array(F.lit(False)))))
+    return rows.withColumn("_chunk", F.col("_chunk") + F.col("_ctx").cast("long"))
 
 
 def series_measures(df: DataFrame, keys: Sequence[str], order: str, value: str, *,
                     time_means: Mapping[str, int] | None = None,
-                    hot_rows: int = HOT_ROWS, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                    chunk_span: int = CHUNK_SPAN) -> DataFrame:
     """Exact repeated rows removed, then per row of each series ordered by ``order``:
 
     * ``prev_total``: previous value, 0 for the first row (a null previous value stays null);
@@ -72,12 +55,10 @@ def series_measures(df: DataFrame, keys: Sequence[str], order: str, value: str,
     """
     time_means = dict(time_means or {})
     reach = max(time_means.values(), default=0)
-    rows = _chunked(df, keys, order, reach, hot_rows, chunk_rows)
+    rows = _chunked(df, order, reach, chunk_span)
     rows = rows.repartition(*keys, "_chunk").dropDuplicates()
 
-    # _split is constant within a series; as a partition column it lets the summary's filter
-    # on it run before the shuffle, so only rows of split series are read a second time.
-    piece = list(keys) + ["_chunk", "_ctx", "_split"]
+    piece = list(keys) + ["_chunk", "_ctx"]
     w = Window.partitionBy(*piece).orderBy(order)
     v = F.col(value)
     rows = (rows.withColumn("_rn", F.row_number().over(w))
@@ -94,9 +75,9 @@ def series_measures(df: DataFrame, keys: Sequence[str], order: str, value: str,
         rows = rows.withColumn(name, F.avg(value).over(framed.rangeBetween(-span, Window.currentRow)))
     rows = rows.where(~F.col("_ctx"))
 
-    # One row per chunk of a split series: what the following chunks need from it.
+    # One row per chunk: what the following chunks need from it.
     ordered = F.coalesce(F.col(order), F.lit(-(2 ** 63)))
-    summary = (rows.where(F.col("_split")).groupBy(*keys, "_chunk")
+    summary = (rows.groupBy(*keys, "_chunk")
                .agg(F.count(F.lit(1)).alias("_n"), F.min_by(value, ordered).alias("_c_first"),
                     F.max_by(value, ordered).alias("_c_last"), F.max_by("_lag1", ordered).alias("_c_second"),
                     F.sum("_inner_delta").alias("_c_inner")))
@@ -113,7 +94,10 @@ def series_measures(df: DataFrame, keys: Sequence[str], order: str, value: str,
     summary = summary.withColumn("_before", F.coalesce(
         F.sum("_chunk_sum").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     summary = summary.select(*keys, "_chunk", "_has1", "_carry1", "_has2", "_carry2", "_next_first", "_before")
-    rows = rows.join(summary, list(keys) + ["_chunk"], "left")
+    same = F.col("_chunk") == F.col("_of_chunk")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    rows = rows.join(summary.withColumnsRenamed({k: f"_of_{k}" for k in keys} | {"_chunk": "_of_chunk"}), same, "left")
 
     has1 = F.coalesce(F.col("_has1"), F.lit(False))
     has2 = F.coalesce(F.col("_has2"), F.lit(False))

@@ -15,6 +15,7 @@ from hourglass.functions.maps import repeated_sorted
 from hourglass.operators import counting, relational as R
 from hourglass.operators.reshape import transpose_row
 from hourglass.session import new_work_dir
+from hourglass.sinks.files import replace_parquet
 from hourglass.sources import read_table
 
 DEFAULT_EXCLUDED_TYPES = ["heliport", "balloonport"]
@@ -114,6 +115,12 @@ def airport_types_over_threshold(spark: SparkSession, root: str, n: int = DEFAUL
     return counting.groups_over(_t(spark, root, "airports"), ["type"], n, out="airports")
 
 
+def country_airport_types_over_threshold(spark: SparkSession, root: str, country: str = "NA", n: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Types with more than ``n`` airports in one country, most common first."""
+    own = _t(spark, root, "airports").where(F.col("iso_country") == country)
+    return counting.groups_over(own, ["type"], n, out="airports").orderBy(F.desc("airports"), F.asc_nulls_last("type"))
+
+
 def airports_of_big_types(spark: SparkSession, root: str, n: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Airport rows of the types with more than ``n`` airports."""
     return counting.rows_of_groups_over(_t(spark, root, "airports"), ["type"], n)
@@ -183,19 +190,16 @@ def airport_names_union(spark: SparkSession, root: str, ident_a: str | None = No
 
 def airports_update_home_link(spark: SparkSession, root: str, ident: str | None = None,
                               link: str = DEFAULT_HOME_LINK, target: str | None = None) -> DataFrame:
-    """The airports table with one airport's home link set.
+    """The airports table with one airport's home link set, as stored at ``target``.
 
-    The input is never overwritten while it is being read: the updated table is written to
-    ``target`` (default: a new folder in the shared folder), read back, and registered as the
-    ``airports`` view, which from then on stands for the table.
+    ``target`` may be the table's own path: the update then takes its place, and the old files are kept
+    beside it. Without a target the updated table goes to a new folder of the session's shared folder.
     """
     airports = _t(spark, root, "airports")
     updated = R.update_where(airports, F.col("ident") == _ident(spark, root, ident), "home_link", link)
     path = target or new_work_dir(spark, "airports-updated")
-    updated.write.mode("overwrite").parquet(path)
-    result = spark.read.schema(airports.schema).parquet(path)
-    result.createOrReplaceTempView("airports")
-    return result
+    replace_parquet(updated, path)
+    return spark.read.schema(airports.schema).parquet(path)
 
 
 def airport_freq_drop_type(spark: SparkSession, root: str, ident: str | None = None,
@@ -308,6 +312,8 @@ airports_per_country_type_sql = ("SELECT iso_country, type, count(*)::BIGINT AS
                                  "ORDER BY iso_country, airports DESC, type ASC NULLS LAST")
 airport_types_over_threshold_sql = ("SELECT type, count(*)::BIGINT AS airports FROM airports GROUP BY type "
                                     "HAVING count(*) > 1000")
+country_airport_types_over_threshold_sql = ("SELECT type, count(*)::BIGINT AS airports FROM airports WHERE iso_country = 'NA' "
+                                            "GROUP BY type HAVING count(*) > 1000 ORDER BY airports DESC, type")
 airports_of_big_types_sql = ("SELECT * FROM airports WHERE type IN (SELECT type FROM airports GROUP BY type "
                              "HAVING count(*) > 1000) OR (type IS NULL AND (SELECT count(*) FROM airports "
                              "WHERE type IS NULL) > 1000)")

@@ -33,6 +33,35 @@ ESP2013_WEIGHTS = [5000, 5500, 5500, 5500, 6000, 6000, 6500, 7000, 7000, 7000, 7
                    4000, 2500, 1500, 1000]
 
 
+# The vaccination statuses of death_totals; each is a column of deaths_by_age_and_status.
+DETAILED_STATUSES = [
+    "First dose, at least 21 days ago",
+    "First dose, less than 21 days ago",
+    "Second dose, at least 6 months ago",
+    "Second dose, between 21 days and 6 months ago",
+    "Second dose, less than 21 days ago",
+    "Third dose or booster, at least 21 days ago",
+    "Third dose or booster, less than 21 days ago",
+    "Unvaccinated",
+]
+
+
+def _status_column(status: str) -> str:
+    return status.lower().replace(",", "").replace(" ", "_")
+
+
+def deaths_by_age_and_status(spark: SparkSession, root: str) -> DataFrame:
+    """COVID-19 deaths of the whole period: a row per age group, a column per vaccination status."""
+    deaths = read_table(spark, root, "death_totals")
+    return deaths.groupBy("age_group").agg(*(
+        F.sum(F.when(F.col("vaccination_status") == status, F.col("covid_deaths"))).alias(_status_column(status)) for status in DETAILED_STATUSES))
+
+
+deaths_by_age_and_status_sql = "SELECT age_group, " + ", ".join(
+    f"(sum(covid_deaths) FILTER (WHERE vaccination_status = '{status}'))::BIGINT AS {_status_column(status)}"
+    for status in DETAILED_STATUSES) + " FROM death_totals GROUP BY age_group"
+
+
 def _deaths_parsed(spark: SparkSession, root: str) -> DataFrame:
     df = read_table(spark, root, "death_counts")
     return df.select("cause_of_death", first_of_month("year", "month").alias("month_start"), "age_group",

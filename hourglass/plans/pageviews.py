@@ -195,3 +195,23 @@ SELECT * FROM page_views
 WHERE customer IS NOT NULL AND url IS NOT NULL AND referrer IS NOT NULL AND session_id IS NOT NULL
   AND ts IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL AND hour IS NOT NULL
 """
+
+
+def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each session on a customer's site: begin, end, views, pages, and where it entered and left."""
+    views = page_views(spark, root).where("ts is not null and session_id is not null")
+    # Ordered by time, url and referrer, nulls last.
+    place = F.struct("ts", F.col("url").isNull().alias("a"), "url", F.col("referrer").isNull().alias("b"), "referrer")
+    found = views.groupBy("customer", "session_id").agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("page_views"), F.count_distinct("url").alias("pages"))
+    return found.select("customer", "session_id", F.col("first.ts").alias("started_at"), F.col("last.ts").alias("ended_at"), "page_views", "pages",
+                        F.col("first.url").alias("entry_url"), F.col("first.referrer").alias("entry_referrer"), F.col("last.url").alias("exit_url"))
+
+
+visitor_sessions_sql = """
+SELECT customer, session_id, min(ts) AS started_at, max(ts) AS ended_at, count(*)::BIGINT AS page_views, count(DISTINCT url)::BIGINT AS pages,
+       first(url ORDER BY ts, url NULLS LAST, referrer NULLS LAST) AS entry_url,
+       first(referrer ORDER BY ts, url NULLS LAST, referrer NULLS LAST) AS entry_referrer,
+       last(url ORDER BY ts, url NULLS LAST, referrer NULLS LAST) AS exit_url
+FROM page_views WHERE ts IS NOT NULL AND session_id IS NOT NULL GROUP BY customer, session_id
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +33,26 @@ def write_partitioned_parquet(df: DataFrame, path: str, partition_by: Sequence[s
      .parquet(path))
 
 
-def write_partitioned_parquet_as_is(df: DataFrame, path: str, partition_by: Sequence[str], *,
-                                    compression: str = "gzip", mode: str = "ignore") -> None:
-    """Partitioned Parquet without a shuffle: each task writes one file per partition value it
-    holds, so the file count is (tasks x partition values) by design."""
-    df.write.mode(mode).partitionBy(*partition_by).option("compression", compression).parquet(path)
+def replace_parquet(df: DataFrame, path: str) -> str | None:
+    """Write ``df`` in place of the table at ``path``, which ``df`` may read itself.
+
+    The new files are written beside the table and swapped in by renaming, so a failed write leaves the
+    table as it was. The old files are kept under the returned name (None if there were none).
+    """
+    spark, mark = df.sparkSession, uuid.uuid4().hex
+    path = path.rstrip("/")
+    staged, kept = f"{path}-new-{mark}", f"{path}-replaced-{mark}"
+    df.write.parquet(staged)
+    of = spark._jvm.org.apache.hadoop.fs.Path
+    files = of(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    had = files.exists(of(path))
+    if had and not files.rename(of(path), of(kept)):
+        raise OSError(f"can't move {path} aside; the new table is in {staged}")
+    if not files.rename(of(staged), of(path)):
+        if had:
+            files.rename(of(kept), of(path))
+        raise OSError(f"can't move {staged} to {path}")
+    return kept if had else None
 
 
 def write_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> int:

@@ -1,69 +1,41 @@
-"""Synthetic page views for throughput runs of the hourly rollup.
+"""Invented page views for load tests of the hourly rollup.
 
-One customer ('a.com'), one day (2017-09-17, UTC, minute grain), ``ceil(records^(1/3))``
-article urls, 210 session ids (the 3-letter arrangements of 'abcdefg') and three referrers.
-Rows are drawn with seeded ``rand`` expressions over ``spark.range``: a recomputed partition
-draws the same rows again, so a lost executor does not change the data.
-
-Files: ``parts_per_hour = max(1, records // records_per_file // 24)`` tasks each write one
-file into every hour folder, so the set has ``24 * parts_per_hour`` files and is stored under
-``{root}/{records}-{files}``.
+The traffic looks like that of a shared collector: one site has most of the views, pages have a
+long tail, a third of the visits come without a referrer, and some views arrive hours late. Every
+value is a hash of the row number, so a recomputed task writes the same rows again.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
-
-from pyspark.sql import DataFrame, SparkSession, functions as F
-
-from hourglass.sinks.files import write_partitioned_parquet_as_is
-from hourglass.sources.schemas import PAGE_VIEW_PARTITIONS, PAGE_VIEWS
-
-# Referring pages of the synthetic views.
-REFERRERS = ["http://google.com/", "http://bing.com/", "http://facebook.com/"]
-SESSION_LETTERS = "abcdefg"
-DAY = (2017, 9, 17)
-
+import datetime as dt
 
-def file_layout(records: int, records_per_file: int) -> tuple[int, int]:
-    """(files per hour, total files) of a generated set."""
-    parts_per_hour = max(1, int(records / records_per_file / 24))
-    return parts_per_hour, parts_per_hour * 24
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from hourglass.sources.schemas import PAGE_VIEWS
 
-def generate_page_views(spark: SparkSession, records: int, records_per_file: int = 100_000,
-                        seed: int | None = None) -> DataFrame:
-    """``records`` synthetic page views with the page_views schema."""
-    parts_per_hour, _ = file_layout(records, records_per_file)
-    seed = records if seed is None else seed
-    articles = math.ceil(records ** (1.0 / 3))
-    sessions = ["".join(p) for p in itertools.permutations(SESSION_LETTERS, 3)]
+MAIN_SITE = "harbourpost.example"
+MAIN_SHARE = 0.6
+OTHER_SITES = 25
+PAGES = 20_000
+FIRST_DAY = dt.datetime(2024, 5, 6, tzinfo=dt.timezone.utc)
 
-    def pick(options, salt):
-        arr = F.array(*[F.lit(o) for o in options])
-        return F.element_at(arr, (F.floor(F.rand(seed + salt) * len(options)) + 1).cast("int"))
 
-    hour = F.floor(F.rand(seed + 1) * 24).cast("int")
-    minute = F.floor(F.rand(seed + 2) * 60).cast("int")
-    article = (F.floor(F.rand(seed + 3) * articles) + 1).cast("long")
-    df = spark.range(records, numPartitions=parts_per_hour).select(
-        F.lit("a.com").alias("customer"),
-        F.concat(F.lit("http://a.com/articles/"), article.cast("string")).alias("url"),
-        pick(REFERRERS, 4).alias("referrer"),
-        pick(sessions, 5).alias("session_id"),
-        hour.alias("_h"), minute.alias("_m"))
-    y, m, d = DAY
-    ts = F.make_timestamp(F.lit(y), F.lit(m), F.lit(d), F.col("_h"), F.col("_m"), F.lit(0), F.lit("UTC"))
-    return df.select("customer", "url", "referrer", "session_id", ts.alias("ts"), F.lit(f"{y:04d}").alias("year"),
-                     F.lit(f"{m:02d}").alias("month"), F.lit(f"{d:02d}").alias("day"),
-                     F.lpad(F.col("_h").cast("string"), 2, "0").alias("hour")).select(*PAGE_VIEWS.fieldNames())
+def _draw(name: str, of: str = "id") -> Column:
+    """A number in [0, 1) that depends on the row and on what it is drawn for."""
+    return F.pmod(F.xxhash64(F.col(of), F.lit(name)), F.lit(1 << 40)) / float(1 << 40)
 
 
-def write_generated(spark: SparkSession, root: str, records: int, records_per_file: int = 100_000) -> str:
-    """Generate and store a set at ``{root}/{records}-{files}`` (skipped when it exists)."""
-    _, files = file_layout(records, records_per_file)
-    path = f"{root.rstrip('/')}/{records}-{files}"
-    write_partitioned_parquet_as_is(generate_page_views(spark, records, records_per_file), path,
-                                    PAGE_VIEW_PARTITIONS, compression="gzip", mode="ignore")
-    return path
+def invented_page_views(spark: SparkSession, views: int, days: int = 1, tasks: int | None = None) -> DataFrame:
+    """``views`` rows of the page_views table over ``days`` days; the cluster's default sets ``tasks``."""
+    site = F.when(_draw("main") < MAIN_SHARE, F.lit(MAIN_SITE)).otherwise(
+        F.concat(F.lit("site"), F.floor(_draw("site") * OTHER_SITES).cast("string"), F.lit(".example")))
+    page = F.floor(F.pow(F.lit(float(PAGES)), _draw("page"))).cast("string")
+    referrer = F.when(_draw("direct") > 0.33, F.concat(F.lit("https://search.example/?q="), F.floor(_draw("query") * 50).cast("string")))
+    second = F.floor(_draw("time") * days * 86_400) + int(FIRST_DAY.timestamp())
+    delay = F.when(_draw("late") < 0.02, F.floor(_draw("delay") * 20 * 3600)).otherwise(0)
+    rows = spark.range(0, views, 1, tasks).withColumn("_visit", F.expr("id div 3")).select(
+        site.alias("customer"), F.concat(F.lit("https://"), site, F.lit("/story/"), page).alias("url"), referrer.alias("referrer"),
+        F.lower(F.hex(F.xxhash64("_visit"))).alias("session_id"), F.timestamp_seconds(second).alias("ts"),
+        F.timestamp_seconds(second + delay).alias("_arrival"))
+    parts = {"year": "yyyy", "month": "MM", "day": "dd", "hour": "HH"}
+    return rows.withColumns({k: F.date_format("_arrival", v) for k, v in parts.items()}).select(*PAGE_VIEWS.fieldNames())

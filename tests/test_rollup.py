@@ -22,13 +22,12 @@ def _views(spark, rows):
 
 
 def test_count_values_cases(spark):
+    # Made up: one shop with repeats and spellings, one without any value.
     df = spark.createDataFrame(
-        [("url1", "ref2"), ("url1", "ref1"), ("url2", "ref1"), ("url2", "ref1"), ("url3", None), ("url3", "ref1"),
-         ("url4", None), ("url4", None), ("url5", "Ref1"), ("url5", "ref1 "), ("url5", "")],
-        "url string, referrer string")
-    got = {r.url: r.counts for r in count_values(df, ["url"], "referrer").collect()}
-    assert got == {"url1": {"ref1": 1, "ref2": 1}, "url2": {"ref1": 2}, "url3": {"ref1": 1}, "url4": {},
-                   "url5": {"Ref1": 1, "ref1 ": 1, "": 1}}
+        [("shop", "mail"), ("shop", "MAIL"), ("shop", "mail"), ("shop", None), ("shop", "mail "), ("kiosk", None), ("bar", "")],
+        "place string, source string")
+    got = {r.place: r.counts for r in count_values(df, ["place"], "source").collect()}
+    assert got == {"shop": {"mail": 2, "MAIL": 1, "mail ": 1}, "kiosk": {}, "bar": {"": 1}}
 
 
 def test_merge_count_maps(spark):
@@ -38,28 +37,17 @@ def test_merge_count_maps(spark):
     assert got == [{"a": 1, "b": 5, "c": 4}, {}]
 
 
-def test_hourly_rollup_small_trial(spark):
-    rows = [("a.com", "u/1", "google", "s1", _ts(0, 5)),
-            ("a.com", "u/2", "bing", "s2", _ts(0, 10)),
-            ("a.com", "u/2", "facebook", "s2", _ts(0, 40)),
-            ("a.com", "u/1", "google", "s3", _ts(1, 0)),
-            ("a.com", "u/2", "bing", "s4", _ts(1, 59)),
-            # no timestamp: left out
-            ("a.com", "u/2", "bing", "s4", None),
-            # no session and no referrer
-            ("a.com", "u/3", None, None, _ts(2, 0)),
-            # null url is a group of its own; repeated row counts twice
-            ("a.com", None, "x", "s9", _ts(2, 1)),
-            ("a.com", None, "x", "s9", _ts(2, 1))]
-    got = {(r.url, r.ts.hour): (r.page_views, r.visitors, r.referrers)
-           for r in hourly_rollup(_views(spark, rows)).collect()}
-    assert got == {("u/1", 0): (1, 1, {"google": 1}), ("u/2", 0): (2, 1, {"bing": 1, "facebook": 1}),
-                   ("u/1", 1): (1, 1, {"google": 1}), ("u/2", 1): (1, 1, {"bing": 1}),
-                   ("u/3", 2): (1, 0, {}), (None, 2): (2, 1, {"x": 2})}
-    apply = {(r.url, r.ts.hour): (r.page_views, r.sessions, r.referrer_list)
+def test_hourly_rollup_of_a_made_up_morning(spark):
+    rows = [("news.example", "/flood", "mail", "ann", _ts(6, 59)), ("news.example", "/flood", "mail", "ann", _ts(7, 0)),
+            ("news.example", "/flood", "chat", "ben", _ts(7, 30)), ("news.example", "/flood", None, "ben", _ts(7, 31)),
+            ("news.example", "/flood", None, "cat", None), ("news.example", None, None, None, _ts(8, 2)),
+            ("news.example", None, None, None, _ts(8, 2)), ("blog.example", "/flood", "mail", "ann", _ts(7, 5))]
+    got = {(r.customer[:4], r.url, r.ts.hour): (r.page_views, r.visitors, r.referrers) for r in hourly_rollup(_views(spark, rows)).collect()}
+    assert got == {("news", "/flood", 6): (1, 1, {"mail": 1}), ("news", "/flood", 7): (3, 2, {"mail": 1, "chat": 1}),
+                   ("news", None, 8): (2, 0, {}), ("blog", "/flood", 7): (1, 1, {"mail": 1})}
+    lists = {(r.customer[:4], r.url, r.ts.hour): (r.page_views, r.sessions, sorted(r.referrer_list))
              for r in hourly_group_apply(_views(spark, rows)).collect()}
-    assert apply[("u/2", 0)] == (2, 2, ["bing", "facebook"])
-    assert apply[("u/3", 2)] == (1, 0, [])
+    assert lists["news", "/flood", 7] == (3, 3, ["chat", "mail"]) and lists["news", None, 8] == (2, 0, [])
 
 
 def test_documents_id_and_metrics(spark):

@@ -1,6 +1,6 @@
 """Series measures over split series equal plain windows over whole series.
 
-Small split thresholds force every series here to be cut into many time chunks, so chunk
+Narrow chunks force every series here to be cut into many pieces, so chunk
 edges, empty stretches between chunks, copies and null totals all meet the carried values.
 """
 
@@ -61,18 +61,28 @@ def _rows_by_key(df):
     return out
 
 
-def _check(df, hot_rows, chunk_rows):
-    split = series_measures(df, SERIES, "_us", "total", time_means=MEANS, hot_rows=hot_rows, chunk_rows=chunk_rows)
-    whole = series_measures(df, SERIES, "_us", "total", time_means=MEANS)
+def _check(df, chunk_span):
+    split = series_measures(df, SERIES, "_us", "total", time_means=MEANS, chunk_span=chunk_span)
+    default = series_measures(df, SERIES, "_us", "total", time_means=MEANS)
     expected = _rows_by_key(_plain(df))
     assert _rows_by_key(split) == expected
-    assert _rows_by_key(whole) == expected
+    assert _rows_by_key(default) == expected
     return expected
 
 
+def test_series_over_several_years(spark):
+    rows = [("long", "tw", _t(7001 * i), i * i % 50) for i in range(400)] + [("long", None, _t(-10 ** 8), 1), ("long", None, _t(4), 3)]
+    df = spark.createDataFrame(rows, "url string, service string, ts timestamp, total int").withColumn("_us", F.unix_micros("ts"))
+    got = series_measures(df, SERIES, "_us", "total", time_means=MEANS)
+    assert len(_rows_by_key(got)) == 402
+    named = df.where("service is not null")
+    assert _rows_by_key(got.where("service is not null")) == _rows_by_key(_plain(named))
+    assert [r.prev_total for r in got.where("service is null").orderBy("ts").collect()] == [0, 1]
+
+
 def test_split_series_equal_plain_windows(spark):
     df = spark.createDataFrame(_odd_rows(), "url string, service string, ts timestamp, total int")
-    expected = _check(df.withColumn("_us", F.unix_micros("ts")), hot_rows=4, chunk_rows=3)
+    expected = _check(df.withColumn("_us", F.unix_micros("ts")), chunk_span=1)
     assert len(expected) == 30 + 1 + 4 + 3 + 2 + 1 + 12
     edge = [expected[k] for k in sorted(k for k in expected if k[0] == "edge")]
     assert [row[COLS.index("closed")] for row in edge][:3] == [0.0, 0.5, 1.5]
@@ -81,4 +91,4 @@ def test_split_series_equal_plain_windows(spark):
 
 def test_split_series_equal_plain_windows_on_table(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    _check(snapshots(spark, root), hot_rows=20, chunk_rows=7)
+    _check(snapshots(spark, root), chunk_span=3600 * 1_000_000)

@@ -14,9 +14,8 @@ def _t(m):
     return dt.datetime(2018, 1, 1, 0, m, tzinfo=UTC)
 
 
-ROWS = [("url1", "tw", _t(0), 1), ("url1", "tw", _t(5), 4), ("url1", "tw", _t(11), 5), ("url1", "tw", _t(18), 8),
-        ("url1", "tw", _t(21), 12), ("url1", "tw", _t(30), 25), ("url1", "tw", _t(35), 41), ("url1", "tw", _t(38), 45),
-        ("url1", "tw", _t(41), 59)]
+# Made up: a page that is shared in two waves, with one correction downwards.
+ROWS = [("https://p.example/7", "li", _t(m), n) for m, n in [(2, 10), (4, 16), (7, 13), (20, 40), (26, 40), (31, 100)]]
 
 
 def _series(spark, rows=ROWS):
@@ -30,17 +29,16 @@ def _by_minute(df, col):
 
 def test_deltas_running_sum_and_moving_averages(spark):
     df = W.previous_and_delta(_series(spark), SERIES, "_us", "total", null_previous_as_zero=False)
-    assert _by_minute(df, "prev_total") == [0, 1, 4, 5, 8, 12, 25, 41, 45]
-    assert _by_minute(df, "delta") == [1, 3, 1, 3, 4, 13, 16, 4, 14]
+    assert _by_minute(df, "prev_total") == [0, 10, 16, 13, 40, 40]
+    assert _by_minute(df, "delta") == [10, 6, -3, 27, 0, 60]
     df = W.running_sum(df, SERIES, "_us", "delta", "running_total")
-    assert _by_minute(df, "running_total") == [1, 4, 5, 8, 12, 25, 41, 45, 59]
+    assert _by_minute(df, "running_total") == [10, 16, 13, 40, 40, 100]
     df = W.moving_mean_time(df, SERIES, "_us", "total", "closed", 5, include_lower_end=True)
     df = W.moving_mean_time(df, SERIES, "_us", "total", "open", 5, include_lower_end=False)
     df = W.moving_mean_rows(df, SERIES, "_us", "total", "rows3", 3)
-    assert _by_minute(df, "closed") == [1.0, 2.5, 5.0, 8.0, 10.0, 25.0, 33.0, 43.0, 52.0]
-    assert _by_minute(df, "open") == [1.0, 4.0, 5.0, 8.0, 10.0, 25.0, 41.0, 43.0, 52.0]
-    assert [round(x, 4) for x in _by_minute(df, "rows3")] == [1.0, 2.5, 3.3333, 5.6667, 8.3333, 15.0, 26.0, 37.0,
-                                                              48.3333]
+    assert _by_minute(df, "closed") == [10.0, 13.0, 13.0, 40.0, 40.0, 70.0]
+    assert _by_minute(df, "open") == [10.0, 13.0, 14.5, 40.0, 40.0, 100.0]
+    assert _by_minute(df, "rows3") == [10.0, 13.0, 13.0, 23.0, 31.0, 60.0]
 
 
 def test_null_totals_and_repeated_rows(spark):
@@ -58,7 +56,7 @@ def test_null_totals_and_repeated_rows(spark):
 
 def test_rankings_with_ties(spark):
     finals = spark.createDataFrame(
-        [("fb", "a", 500), ("fb", "b", 370), ("fb", "c", 370), ("fb", "d", 300), ("fb", "e", 10), ("tw", "z", 5)],
+        [("fb", "a", 91), ("fb", "b", 64), ("fb", "c", 64), ("fb", "d", 22), ("fb", "e", 0), ("tw", "z", 7)],
         "service string, url string, final_total int")
     ranked = {(r.service, r.url): r["rank"] for r in W.top_n_ranked(finals, "service", "final_total", 3).collect()}
     assert ranked == {("fb", "a"): 1, ("fb", "b"): 2, ("fb", "c"): 2, ("tw", "z"): 1}

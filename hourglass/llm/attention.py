@@ -1,8 +1,9 @@
 """A small causal self-attention model of subword ids, in numpy.
 
-One attention head over a context window feeds a hidden layer that predicts the next id's group.
-Frequent ids are groups of their own; the others share groups, within which an id's probability
-follows its count in the training texts.
+One attention head over a context window feeds a hidden layer that predicts the next id's group, in two
+steps: first its class, then the group among those of the class. So an id costs CLASSES + MEMBERS
+exponentials instead of one per group. Frequent ids are groups of their own; the others share groups,
+within which an id's probability follows its count in the training texts.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ import numpy as np
 #: Ids in a context window, and those that a window scores: its last ones, which have most context.
 WINDOW, STEP = 16, 12
 WIDTH, HIDDEN = 16, 32
-#: Groups of one frequent id, and groups that the other ids share.
-SINGLE, SHARED = 752, 16
+#: Classes of groups, and groups in each.
+CLASSES, MEMBERS = 64, 64
+#: Groups that the less frequent ids share; every other group is one frequent id.
+SHARED = 64
 
 
 class Attention(NamedTuple):
@@ -33,30 +36,55 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 _FUTURE = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 
+def _times(x: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """``x @ w`` as one product of two matrices instead of one per window."""
+    return (x.reshape(-1, x.shape[-1]) @ w).reshape(*x.shape[:-1], w.shape[-1])
+
+
 def _forward(w: dict[str, np.ndarray], groups: np.ndarray) -> tuple[np.ndarray, ...]:
     x = w["embed"][groups] + w["place"]
-    q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
+    q, k, v = (_times(x, w[name]) for name in ("query", "key", "value"))
     a = _softmax(q @ k.transpose(0, 2, 1) / np.float32(WIDTH ** 0.5) + _FUTURE)
     z = np.concatenate([x, a @ v], -1)
-    return x, q, k, v, a, z, np.maximum(z @ w["up"] + w["up_bias"], 0)
+    return x, q, k, v, a, z, np.maximum(_times(z, w["up"]) + w["up_bias"], 0)
+
+
+def _groups_by_rank(size: int) -> np.ndarray:
+    """Group of each id of a vocabulary, ids ordered from the most frequent; each class gets a share of all ranks."""
+    rank = np.arange(size)
+    single = CLASSES * MEMBERS - SHARED
+    rank = np.where(rank < single, rank, single + rank % SHARED)
+    return rank % CLASSES * MEMBERS + rank // CLASSES
+
+
+def _logits(w: dict[str, np.ndarray], hidden: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(hidden, class logits, member logits, bounds of the classes); ``groups`` must be sorted.
+
+    The returned hidden rows end with a one, which carries the bias.
+    """
+    hidden = np.concatenate([hidden, np.ones((len(hidden), 1), np.float32)], 1)
+    bounds = np.searchsorted(groups, np.arange(CLASSES + 1) * MEMBERS)
+    members = np.empty((len(hidden), MEMBERS), np.float32)
+    for c in np.flatnonzero(np.diff(bounds)):
+        np.matmul(hidden[bounds[c]:bounds[c + 1]], w["member"][c], out=members[bounds[c]:bounds[c + 1]])
+    return hidden, hidden @ w["class"], members, bounds
 
 
 def fit(ids: np.ndarray, offsets: np.ndarray, size: int, start: int, steps: int = 2500, batch: int = 64, seed: int = 7) -> Attention:
     """Train on texts given as flat ``ids``; ``size`` is the vocabulary, ``start`` the id before a text."""
     count = np.bincount(ids, minlength=size) + 0.1
-    order = np.argsort(-count, kind="stable")
     group = np.empty(size, np.int64)
-    group[order[:SINGLE]] = np.arange(min(SINGLE, size))
-    rest = order[SINGLE:]
-    group[rest] = SINGLE + np.arange(len(rest)) % SHARED
-    inside = np.log(count / np.bincount(group, count)[group]).astype(np.float32)
+    group[np.argsort(-count, kind="stable")] = _groups_by_rank(size)
+    n = CLASSES * MEMBERS
+    share = np.bincount(group, count, n)
+    inside = np.log(count / share[group]).astype(np.float32)
 
     draw = np.random.default_rng(seed)
-    n = SINGLE + SHARED
     shapes = {"embed": (n, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH),
-              "up": (2 * WIDTH, HIDDEN), "up_bias": (HIDDEN,), "out": (HIDDEN, n), "out_bias": (n,)}
+              "up": (2 * WIDTH, HIDDEN), "up_bias": (HIDDEN,), "class": (HIDDEN + 1, CLASSES), "member": (CLASSES, HIDDEN + 1, MEMBERS)}
     w = {k: (draw.normal(0, 0.15, s) if len(s) > 1 else np.zeros(s)).astype(np.float32) for k, s in shapes.items()}
-    w["out_bias"] = np.log(np.bincount(group, count, n) / count.sum() + 1e-9).astype(np.float32)
+    share = share.reshape(CLASSES, MEMBERS) / count.sum() + 1e-9
+    w["class"][-1], w["member"][:, -1] = np.log(share.sum(1)), np.log(share / share.sum(1, keepdims=True))
     model = Attention(group, inside, w)
     if not len(ids):
         return model
@@ -68,21 +96,35 @@ def fit(ids: np.ndarray, offsets: np.ndarray, size: int, start: int, steps: int
         at = np.minimum(at, len(inputs) - 1)
         seen, next_ = group[inputs[at]], group[targets[at]]
         x, q, k, v, a, z, r = _forward(w, seen)
-        d = _softmax(r @ w["out"] + w["out_bias"])
-        np.put_along_axis(d, next_[..., None], np.take_along_axis(d, next_[..., None], -1) - 1, -1)
-        d *= (used / max(1, used.sum()))[..., None].astype(np.float32)
         flat = lambda y: y.reshape(-1, y.shape[-1])
-        g = {"out": flat(r).T @ flat(d), "out_bias": flat(d).sum(0)}
-        d = (d @ w["out"].T) * (r > 0)
+        order = np.argsort(next_, axis=None, kind="stable")
+        next_ = next_.ravel()[order]
+        hidden, classes, members, bounds = _logits(w, flat(r)[order], next_)
+        share = (used.ravel()[order] / max(1, used.sum()))[:, None].astype(np.float32)
+        rows = np.arange(len(next_))
+        classes, members = _softmax(classes), _softmax(members)
+        classes[rows, next_ // MEMBERS] -= 1
+        members[rows, next_ % MEMBERS] -= 1
+        classes *= share
+        members *= share
+        g = {"class": hidden.T @ classes, "member": np.zeros_like(w["member"])}
+        back = classes @ w["class"].T
+        for c in np.flatnonzero(np.diff(bounds)):
+            part = slice(bounds[c], bounds[c + 1])
+            g["member"][c] = hidden[part].T @ members[part]
+            back[part] += members[part] @ w["member"][c].T
+        d = np.empty_like(r)
+        flat(d)[order] = back[:, :-1]
+        d *= r > 0
         g |= {"up": flat(z).T @ flat(d), "up_bias": flat(d).sum(0)}
-        d = d @ w["up"].T
+        d = _times(d, w["up"].T)
         dx, dh = d[..., :WIDTH].copy(), d[..., WIDTH:]
         da, dv = dh @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ dh
         ds = a * (da - (da * a).sum(-1, keepdims=True)) / np.float32(WIDTH ** 0.5)
         dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
         for name, part in (("query", dq), ("key", dk), ("value", dv)):
             g[name] = flat(x).T @ flat(part)
-            dx += part @ w[name].T
+            dx += _times(part, w[name].T)
         g["place"] = dx.sum(0)
         g["embed"] = np.zeros_like(w["embed"])
         np.add.at(g["embed"], seen, dx)
@@ -110,20 +152,23 @@ def context_windows(ids: np.ndarray, offsets: np.ndarray, start: int) -> tuple[n
     return inputs, ids, offsets[text] + place * STEP, place == 0, offsets[text + 1]
 
 
-def score(model: Attention, ids: np.ndarray, offsets: np.ndarray, start: int, batch: int = 64) -> np.ndarray:
+def score(model: Attention, ids: np.ndarray, offsets: np.ndarray, start: int, batch: int = 1024) -> np.ndarray:
     """Natural log probability of each text; every id is scored once, in the window with most context."""
     inputs, targets, begins, opens, ends = context_windows(ids, offsets, start)
     known = np.zeros(len(ids) + 1)
-    ones = np.ones(SINGLE + SHARED, np.float32)
     for k in range(0, len(begins), batch):
         at = begins[k:k + batch, None] + np.arange(WINDOW)
         wanted = (at < ends[k:k + batch, None]) & (opens[k:k + batch, None] | (np.arange(WINDOW) >= WINDOW - STEP))
         at = np.minimum(at, len(ids) - 1)
         hidden = _forward(model.weights, model.group[inputs[at]])[-1][wanted]
-        next_ = targets[at[wanted]]
-        logit = hidden @ model.weights["out"] + model.weights["out_bias"]
-        chosen = logit[np.arange(len(next_)), model.group[next_]]
-        # Logits of this small model stay far from overflow, so no maximum is taken off first.
-        np.exp(logit, out=logit)
-        known[at[wanted] + 1] = chosen - np.log(logit @ ones) + model.inside[next_]
+        at = at[wanted]
+        order = np.argsort(model.group[targets[at]], kind="stable")
+        at = at[order]
+        next_ = model.group[targets[at]]
+        _, classes, members, _ = _logits(model.weights, hidden[order], next_)
+        known[at + 1] = model.inside[targets[at]]
+        for logit, chosen in ((classes, next_ // MEMBERS), (members, next_ % MEMBERS)):
+            known[at + 1] += logit[np.arange(len(at)), chosen]
+            # Logits of this small model stay far from overflow, so no maximum is taken off first.
+            known[at + 1] -= np.log(np.exp(logit, out=logit).sum(1))
     return np.diff(np.cumsum(known)[offsets])

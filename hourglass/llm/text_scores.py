@@ -7,6 +7,7 @@ the few that a text has beyond these are looked up by a join on the word.
 from __future__ import annotations
 
 import os
+import pickle
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -72,9 +73,17 @@ def encode_with_stop(texts: list[str], subwords: bytes) -> tuple[np.ndarray, np.
 
 
 def train_model(documents: DataFrame, subwords: bytes, rows: int = TRAIN_DOCUMENTS) -> Attention:
-    """Train on at most ``rows`` documents, chosen by a hash of their id."""
-    texts = documents.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).toArrow()["text"].to_pylist()
-    return fit(*encode_with_stop([x or "" for x in texts], subwords), _subwords(subwords).vocab_size(), _START)
+    """Train on at most ``rows`` documents, chosen by a hash of their id, in one task."""
+    def fitted(texts: list[str]) -> Attention:
+        return fit(*encode_with_stop(texts, subwords), _subwords(subwords).vocab_size(), _START)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = [x or "" for batch in batches for x in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fitted(texts))])], ["model"])
+
+    sample = documents.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("text")
+    found = sample.coalesce(1).mapInArrow(train, "model binary").first()
+    return pickle.loads(found["model"]) if found else fitted([])  # Without documents Spark may start no task.
 
 
 def score_texts(documents: DataFrame, held_out: Column, subwords: bytes) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hourglass.functions.maps import merge_count_maps
+from hourglass.functions.maps import entries_to_map, merge_count_maps
 from hourglass.functions.time import utc_day
 from hourglass.operators import counting, rollup
 from hourglass.session import ensure_utc
@@ -48,13 +48,14 @@ def referrer_counts_per_url(spark: SparkSession, root: str) -> DataFrame:
 def daily_referrer_maps_from_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Hourly referrer maps merged per customer, url and UTC day by key-wise sums.
 
-    A (customer, url, day) group holds at most 24 hourly rows, so folding its maps in one
-    aggregate buffer is bounded by construction.
+    Only referrers are counted per hour, not visitors. A (customer, url, day) group holds at most 24 hourly
+    maps, so folding them in one aggregate buffer is bounded by construction.
     """
-    hourly = hourly_page_view_rollup(spark, root).withColumn("day", utc_day("ts"))
-    empty = F.create_map().cast("map<string,bigint>")
-    merged = F.aggregate(F.collect_list("referrers"), empty, merge_count_maps)
-    return (hourly.groupBy("customer", "url", "day")
+    counted = rollup.hourly_base(page_views(spark, root)).groupBy(*rollup.ROLLUP_KEYS, "referrer").agg(F.count("*").alias("n"))
+    entry = F.when(F.col("referrer").isNotNull(), F.struct(F.col("referrer").alias("key"), F.col("n").alias("value")))
+    hourly = counted.groupBy(*rollup.ROLLUP_KEYS).agg(F.sum("n").alias("page_views"), entries_to_map(F.collect_list(entry)).alias("referrers"))
+    merged = F.aggregate(F.collect_list("referrers"), F.create_map().cast("map<string,bigint>"), merge_count_maps)
+    return (hourly.groupBy("customer", "url", utc_day("ts").alias("day"))
             .agg(F.sum("page_views").alias("page_views"), merged.alias("referrers"))
             .withColumn("referrers", F.map_from_entries(F.array_sort(F.map_entries("referrers")))))
 
@@ -81,11 +82,13 @@ def views_per_referrer_drop_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_views_from_hourly(spark: SparkSession, root: str) -> DataFrame:
-    """The hourly rollup re-aggregated per customer and UTC day."""
-    hourly = hourly_page_view_rollup(spark, root).withColumn("day", utc_day("ts"))
-    return (hourly.groupBy("customer", "day")
-            .agg(F.sum("page_views").alias("page_views"), F.sum("visitors").alias("hourly_visitors"),
-                 F.count_distinct("url").alias("urls")))
+    """Page views, hourly visitors summed, and distinct urls per customer and UTC day.
+
+    A session counts once for each url and hour, so rows are counted per (customer, url, hour, session) first.
+    """
+    sessions = rollup.hourly_base(page_views(spark, root)).groupBy(*rollup.ROLLUP_KEYS, "session_id").agg(F.count("*").alias("n"))
+    urls = sessions.groupBy("customer", "url", utc_day("ts").alias("day")).agg(F.sum("n").alias("n"), F.count("session_id").alias("visitors"))
+    return urls.groupBy("customer", "day").agg(F.sum("n").alias("page_views"), F.sum("visitors").alias("hourly_visitors"), F.count("url").alias("urls"))
 
 
 def customer_view_share(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
@@ -67,31 +66,26 @@ class HourlyRollupStore:
         """Merge page-view ``rows``; ``batch`` is the batch id (a literal id or a column).
         Returns the event hours that were recomputed."""
         batch_col = F.lit(batch) if isinstance(batch, str) else batch
-        # Read twice below (partials, touched hours): kept for the merge, spilling to disk if
-        # needed; a lost block is recomputed from the batch's files.
         base = hourly_base(rows.withColumn(BATCH, batch_col.cast("string")), extra=(BATCH,))
-        base = base.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return self._merge(base)
-        finally:
-            base.unpersist()
-
-    def _merge(self, base: DataFrame) -> list[str]:
+        # Needs the ts column only. The hours a batch touches are bounded by its time span (arrival hour
+        # and late rows), not by its row count.
+        hours = sorted(r[0] for r in base.select(_event_hour().alias("h")).distinct().collect())
+        if not hours:
+            return []
         partials = partial_counts(base, extra_keys=(BATCH,)).withColumn(EVENT_HOUR, _event_hour())
         (partials.select(*PARTIALS_SCHEMA.fieldNames()).hint("rebalance", EVENT_HOUR, BATCH)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(EVENT_HOUR, BATCH).parquet(self.partials_path))
-        # The hours a batch touches are bounded by its time span (arrival hour and late rows),
-        # not by its row count.
-        hours = sorted(r[0] for r in base.select(_event_hour().alias("h")).distinct().collect())
-        if not hours:
-            return []
-        stored = (self.spark.read.schema(PARTIALS_SCHEMA).parquet(self.partials_path)
-                  .where(F.col(EVENT_HOUR).isin(hours)))
+        self.refresh(hours)
+        return hours
+
+    def refresh(self, hours: list[str]) -> None:
+        """Recompute the rollup of these event hours from their stored partials; other hours' folders stay unread."""
+        stored = (self.spark.read.schema(PARTIALS_SCHEMA).option("basePath", self.partials_path)
+                  .parquet(*(f"{self.partials_path}/{EVENT_HOUR}={hour}" for hour in hours)))
         refreshed = finish_rollup(combine_partials(stored)).withColumn(EVENT_HOUR, _event_hour())
         (refreshed.hint("rebalance", EVENT_HOUR).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(EVENT_HOUR).parquet(self.rollup_path))
-        return hours
 
     def read(self) -> DataFrame:
         """The rollup table: customer, url, ts, page_views, visitors, referrers."""

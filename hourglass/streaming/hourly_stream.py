@@ -5,6 +5,9 @@ to 36 hours after their event time, so each micro-batch is merged into the store
 (``plans.upsert.HourlyRollupStore``) from ``foreachBatch``. The merge is idempotent per
 micro-batch id: after a stop or a crash, Spark replays the uncommitted micro-batch with the
 same id and the same files, which replaces that batch's partials instead of adding them again.
+Micro-batch ids restart at 0 with every new checkpoint, so a batch is stored under the stream's own id too
+(the one Spark keeps in the checkpoint): several streams may feed one store. Whoever loses a checkpoint
+and reads the same files again needs a new store, since a new stream's rows are added to those stored.
 Progress lives in the checkpoint folder; results in the store folder.
 """
 
@@ -21,19 +24,21 @@ from hourglass.sources import table_path
 from hourglass.sources.schemas import PAGE_VIEWS
 
 
+#: Files in a micro-batch, at most; the rest waits for the next one.
+FILES_PER_BATCH = 1000
+
+
 def start_hourly_rollup_stream(spark: SparkSession, source: str, store_path: str, checkpoint: str, *,
-                               max_files_per_trigger: int | None = None, available_now: bool = True,
+                               max_files_per_trigger: int = FILES_PER_BATCH, available_now: bool = True,
                                processing_time: str | None = None) -> StreamingQuery:
     """Start streaming the Parquet page views at ``source`` into the store at ``store_path``."""
     ensure_utc(spark)
     store = HourlyRollupStore(spark, store_path)
-    reader = spark.readStream.schema(PAGE_VIEWS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    stream = spark.readStream.schema(PAGE_VIEWS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
     def merge_micro_batch(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch, f"stream-{batch_id:012d}")
+        stream_id = spark.read.json(os.path.join(checkpoint, "metadata")).first()["id"]
+        store.merge(batch, f"stream-{stream_id}-{batch_id:012d}")
 
     writer = stream.writeStream.foreachBatch(merge_micro_batch).option("checkpointLocation", checkpoint)
     if processing_time:

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from hourglass.operators.rollup import hourly_rollup
@@ -85,3 +86,30 @@ def test_stream_restart_neither_loses_nor_double_counts(spark, sf0001, scratch):
     both = pv.unionByName(extra)
     got = sorted(spark_rows(HourlyRollupStore(spark, store).read()), key=str)
     assert got == sorted(spark_rows(hourly_rollup(both)), key=str)
+
+
+def test_two_streams_feed_one_store(spark, sf0001, scratch):
+    pv = read_table(spark, sf0001, "page_views")
+    store = os.path.join(scratch, "store")
+    for name, rows in (("early", pv.where("day <= '08'")), ("late", pv.where("day > '08'"))):
+        source = os.path.join(scratch, name)
+        rows.write.parquet(source)
+        start_hourly_rollup_stream(spark, source, store, os.path.join(scratch, f"{name}-checkpoint")).awaitTermination()
+    ids = {r.batch for r in spark.read.parquet(os.path.join(store, "partials")).select("batch").distinct().collect()}
+    assert len(ids) == 2
+    assert sorted(spark_rows(HourlyRollupStore(spark, store).read()), key=str) == sorted(spark_rows(hourly_rollup(pv)), key=str)
+
+
+def test_merge_that_failed_between_its_writes_is_repaired_by_running_again(spark, scratch, monkeypatch):
+    store = HourlyRollupStore(spark, os.path.join(scratch, "store"))
+
+    def fail(hours):
+        raise OSError("no space")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(store, "refresh", fail)
+        with pytest.raises(OSError):
+            store.merge(_rows(spark), "a")
+    assert store.read().count() == 0
+    store.merge(_rows(spark), "a")
+    assert sorted(spark_rows(store.read()), key=str) == sorted(spark_rows(hourly_rollup(_rows(spark))), key=str)

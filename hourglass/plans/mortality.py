@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from hourglass.functions.numbers import count_cell, ratio
 from hourglass.functions.time import first_of_month
@@ -157,13 +157,34 @@ def _standard_weights(spark: SparkSession) -> DataFrame:
     return df.where(F.col("lower") >= 10).groupBy(group.alias("age_group")).agg(F.sum("weight").alias("weight"))
 
 
-def mortality_rate_wide(spark: SparkSession, root: str) -> DataFrame:
+def spread_over_months(person_years: DataFrame, people: DataFrame) -> DataFrame:
+    """Whole-period ``person_years`` (age_group, vaccination_status, person_years) dealt to months.
+
+    ``people`` holds (month_start, vaccination_status, people). A status's months share its person-years in
+    proportion to the people of that status, so they add up to the whole again.
+    """
+    of_status = F.sum("people").over(Window.partitionBy("vaccination_status"))
+    shares = people.withColumn("share", ratio(F.col("people"), of_status))
+    return (person_years.join(shares, "vaccination_status")
+            .select("month_start", "age_group", "vaccination_status", (F.col("person_years") * F.col("share")).alias("person_years")))
+
+
+def _people_by_status(spark: SparkSession, root: str, iso_code: str) -> DataFrame:
+    """Mean number of vaccinated and unvaccinated people in each month."""
+    uptake = read_table(spark, root, "vaccination_uptake").where(F.col("iso_code") == iso_code)
+    monthly = uptake.groupBy(F.trunc("date", "month").alias("month_start")).agg(
+        F.avg("people_vaccinated").alias(EVER_VACCINATED), F.avg(F.col("population") - F.col("people_vaccinated")).alias(UNVACCINATED))
+    return monthly.unpivot("month_start", [EVER_VACCINATED, UNVACCINATED], "vaccination_status", "people")
+
+
+def mortality_rate_wide(spark: SparkSession, root: str, iso_code: str = DEFAULT_ISO_CODE) -> DataFrame:
     """Monthly age-standardised COVID-19 mortality rates per 100,000 person-years, ever
     vaccinated against unvaccinated, one column each.
 
     Deaths per month, age group and status come from the death counts. Person-years per age
     group and status come from the whole-period totals (detailed statuses other than
-    'Unvaccinated' count as ever vaccinated), spread evenly over the months of the counts.
+    'Unvaccinated' count as ever vaccinated), dealt to the months of the counts by the number of
+    vaccinated and unvaccinated people in each; a month without reported uptake has no rate.
     Rates are standardised directly with the European Standard Population 2013 weights over
     the age groups present for a month and status.
     """
@@ -171,15 +192,13 @@ def mortality_rate_wide(spark: SparkSession, root: str) -> DataFrame:
     status = F.when(F.col("vaccination_status") == UNVACCINATED, F.lit(UNVACCINATED)).otherwise(F.lit(EVER_VACCINATED))
     deaths = (parsed.where(F.col("vaccination_status").isin(EVER_VACCINATED, UNVACCINATED))
               .groupBy("month_start", "age_group", "vaccination_status").agg(F.sum("deaths").alias("deaths")))
-    months = parsed.agg(F.count_distinct("month_start").alias("months"))
+    people = _people_by_status(spark, root, iso_code).join(parsed.select("month_start"), "month_start", "left_semi")
     person_years = (read_table(spark, root, "death_totals")
                     .groupBy(_coarse_age_group("age_group").alias("age_group"), status.alias("vaccination_status"))
-                    .agg(F.sum("person_years").alias("person_years"))
-                    .crossJoin(F.broadcast(months))
-                    .withColumn("monthly_py", F.col("person_years") / F.col("months")))
-    rates = (deaths.join(person_years, ["age_group", "vaccination_status"])
+                    .agg(F.sum("person_years").alias("person_years")))
+    rates = (deaths.join(spread_over_months(person_years, people), ["month_start", "age_group", "vaccination_status"])
              .join(F.broadcast(_standard_weights(spark)), "age_group")
-             .withColumn("rate", ratio(F.col("deaths") * 100000, F.col("monthly_py"))))
+             .withColumn("rate", ratio(F.col("deaths") * 100000, F.col("person_years"))))
     standardised = (rates.where(F.col("rate").isNotNull())
                     .groupBy("month_start", "vaccination_status")
                     .agg((F.sum(F.col("rate") * F.col("weight")) / F.sum("weight")).alias("rate")))

@@ -5,7 +5,7 @@ import os
 import pandas as pd
 import pytest
 
-from hourglass.plans.mortality import ESP2013_WEIGHTS, mortality_rate_wide
+from hourglass.plans.mortality import ESP2013_WEIGHTS, mortality_rate_wide, spread_over_months
 from tests.conftest import data_root
 
 MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August", "September", "October",
@@ -23,13 +23,12 @@ def _expected(root):
     dc = pd.read_parquet(os.path.join(root, "death_counts.parquet"))
     dt_ = pd.read_parquet(os.path.join(root, "death_totals.parquet"))
     dc = dc[dc.cause_of_death == "Deaths involving COVID-19"].copy()
-    months_all = dc.assign(m=dc.month.map({m: i for i, m in enumerate(MONTHS, 1)}))
-    n_months = months_all.dropna(subset=["m"]).groupby(["year", "m"]).ngroups
     cell = dc.count_of_deaths.str.strip()
     dc["deaths"] = cell.where(cell != "<3", "2").where(cell.str.fullmatch(r"[0-9]+|<3"), None).astype(float)
     dc = dc[dc.vaccination_status.isin(["Ever vaccinated", "Unvaccinated"])]
     dc["month"] = pd.to_datetime(dc.year.astype(str) + "-" + dc.month.map({m: i for i, m in enumerate(MONTHS, 1)})
                                  .astype(int).astype(str) + "-01").dt.date
+    counted = set(dc.month)
     deaths = dc.groupby(["month", "age_group", "vaccination_status"]).deaths.sum(min_count=1).reset_index()
     dt_["age_group"] = dt_.age_group.map(_coarse)
     dt_["vaccination_status"] = dt_.vaccination_status.where(dt_.vaccination_status == "Unvaccinated", "Ever vaccinated")
@@ -42,7 +41,15 @@ def _expected(root):
     m = deaths.merge(py, on=["age_group", "vaccination_status"])
     m["w"] = m.age_group.map(weights)
     m = m[m.w.notna()]
-    m["rate"] = m.deaths * 100000 / (m.person_years / n_months)
+    up = pd.read_parquet(os.path.join(root, "vaccination_uptake.parquet"))
+    up = up[up.iso_code == "QXK"]
+    up["month"] = pd.to_datetime(up.date).dt.to_period("M").dt.start_time.dt.date
+    up["Unvaccinated"] = up.population - up.people_vaccinated
+    people = up.groupby("month")[["people_vaccinated", "Unvaccinated"]].mean().rename(columns={"people_vaccinated": "Ever vaccinated"})
+    people = people[people.index.isin(counted)]
+    share = (people / people.sum()).stack().rename("share").rename_axis(["month", "vaccination_status"]).reset_index()
+    m = m.merge(share, on=["month", "vaccination_status"])
+    m["rate"] = m.deaths * 100000 / (m.person_years * m.share)
     m = m[m.rate.notna()]
     s = m.groupby(["month", "vaccination_status"]).apply(lambda g: (g.rate * g.w).sum() / g.w.sum(),
                                                          include_groups=False)
@@ -60,3 +67,14 @@ def test_mortality_rate_wide_matches_direct_computation(spark, dataset):
         for status, col in [("Ever vaccinated", "mort_rate_ever_vaccinated"), ("Unvaccinated", "mort_rate_unvaccinated")]:
             w, g = row.get(status), got.loc[month, col]
             assert (pd.isna(w) and pd.isna(g)) or abs(w - g) <= 1e-9 * max(1.0, abs(w))
+
+
+def test_person_years_follow_the_people_of_each_month(spark):
+    # Made up: 100 people vaccinated in the first month and 300 in the second; 900 and 700 were not.
+    whole = spark.createDataFrame([("90+", "Ever vaccinated", 40.0), ("90+", "Unvaccinated", 160.0)],
+                                  "age_group string, vaccination_status string, person_years double")
+    people = spark.createDataFrame([("2021-01-01", "Ever vaccinated", 100.0), ("2021-02-01", "Ever vaccinated", 300.0),
+                                    ("2021-01-01", "Unvaccinated", 900.0), ("2021-02-01", "Unvaccinated", 700.0)],
+                                   "month_start string, vaccination_status string, people double")
+    got = {(r.month_start[5:7], r.vaccination_status): r.person_years for r in spread_over_months(whole, people).collect()}
+    assert got == pytest.approx({("01", "Ever vaccinated"): 10, ("02", "Ever vaccinated"): 30, ("01", "Unvaccinated"): 90, ("02", "Unvaccinated"): 70})

@@ -152,7 +152,7 @@ def context_windows(ids: np.ndarray, offsets: np.ndarray, start: int) -> tuple[n
     return inputs, ids, offsets[text] + place * STEP, place == 0, offsets[text + 1]
 
 
-def score(model: Attention, ids: np.ndarray, offsets: np.ndarray, start: int, batch: int = 1024) -> np.ndarray:
+def score(model: Attention, ids: np.ndarray, offsets: np.ndarray, start: int, batch: int = 256) -> np.ndarray:
     """Natural log probability of each text; every id is scored once, in the window with most context."""
     inputs, targets, begins, opens, ends = context_windows(ids, offsets, start)
     known = np.zeros(len(ids) + 1)
@@ -166,9 +166,10 @@ def score(model: Attention, ids: np.ndarray, offsets: np.ndarray, start: int, ba
         at = at[order]
         next_ = model.group[targets[at]]
         _, classes, members, _ = _logits(model.weights, hidden[order], next_)
-        known[at + 1] = model.inside[targets[at]]
+        found = model.inside[targets[at]]
         for logit, chosen in ((classes, next_ // MEMBERS), (members, next_ % MEMBERS)):
-            known[at + 1] += logit[np.arange(len(at)), chosen]
+            found += logit[np.arange(len(at)), chosen]
             # Logits of this small model stay far from overflow, so no maximum is taken off first.
-            known[at + 1] -= np.log(np.exp(logit, out=logit).sum(1))
+            found -= np.log(np.exp(logit, out=logit).sum(1))
+        known[at + 1] = found
     return np.diff(np.cumsum(known)[offsets])

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -113,29 +112,29 @@ def page_blocks(page: str) -> list[tuple[int, str]]:
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the texts of every node over the pages of a batch; pages with equal text count once."""
+    """What every node of every page shows; ``page`` is a hash of all that the page shows."""
     for batch in batches:
-        seen: Counter = Counter()
-        pages = set()
+        seen = set()
         for host, page in zip(batch.column("_host").to_pylist(), batch.column("html").to_pylist()):
-            blocks = page_blocks(page or "")
-            whole = (host, hash(tuple(blocks)))
-            if whole in pages:
-                continue
-            pages.add(whole)
-            for node in {x for x, _ in blocks}:
-                text = "\n".join(t for x, t in blocks if x == node)
-                seen[host, node, xxhash.xxh64_intdigest(text) >> 1] += 1
+            shown: dict[int, list[str]] = {}
+            for node, text in page_blocks(page or ""):
+                shown.setdefault(node, []).append(text)
+            texts = [(node, xxhash.xxh64_intdigest("\n".join(x)) >> 1) for node, x in shown.items()]
+            whole = xxhash.xxh64_intdigest(np.array(texts, np.int64).tobytes()) >> 1
+            seen.update((host, whole, node, text) for node, text in texts)
         if seen:
-            host, node, text = zip(*seen)
+            host, whole, node, text = zip(*seen)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(host, pa.string()), pa.array(node), pa.array(text), pa.array(list(seen.values()))], ["host", "node", "text", "n"])
+                [pa.array(host, pa.string()), pa.array(whole), pa.array(node), pa.array(text)], ["host", "page", "node", "text"])
 
 
 def unimportant_nodes(pages: DataFrame) -> DataFrame:
-    """(host, nodes): the nodes of each site whose text hardly differs between its pages."""
-    texts = (pages.select("_host", "html").mapInArrow(_contents, "host string, node long, text long, n long")
-             .groupBy("host", "node", "text").agg(F.sum("n").alias("n")))
+    """(host, nodes): the nodes of each site whose text hardly differs between its pages.
+
+    Pages that show the same count once, so a page with many copies keeps its text.
+    """
+    texts = (pages.select("_host", "html").mapInArrow(_contents, "host string, page long, node long, text long")
+             .groupBy("host", "node", "text").agg(F.count_distinct("page").alias("n")))
     nodes = texts.groupBy("host", "node").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("spread"))
     # Entropy over its largest value: (log N - sum(n log n) / N) / log N.
     importance = 1 - F.col("spread") / F.col("pages") / F.log("pages")

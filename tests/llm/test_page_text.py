@@ -26,6 +26,12 @@ def test_same_text_on_all_pages_of_a_site_goes(spark):
     assert text_of(spark, *[pages[0]] * 30) == ["Read our app in the store\nStory number 0"] * 30
 
 
+def test_copies_spread_over_many_tasks_keep_their_text(spark):
+    page = "<div class=x1>Read our app in the store</div><div class=x2>The only story</div>"
+    rows = spark.range(0, 60, 1, 30).selectExpr("id as page_id", "'https://site.example/' as url", f"'{page}' as html")
+    assert {r.text for r in extract_text(rows).collect()} == {"Read our app in the store\nThe only story"}
+
+
 def test_tables(spark, sf001, odd):
     for root in (sf001, odd):
         pages = {r.page_id: r.html for r in spark.read.parquet(f"{root}/pages.parquet").collect()}

@@ -16,7 +16,7 @@ import numpy as np
 WINDOW, STEP = 16, 12
 WIDTH, HIDDEN = 16, 32
 #: Classes of groups, and groups in each.
-CLASSES, MEMBERS = 64, 64
+CLASSES, MEMBERS = 32, 64
 #: Groups that the less frequent ids share; every other group is one frequent id.
 SHARED = 64
 
@@ -27,9 +27,19 @@ class Attention(NamedTuple):
     weights: dict[str, np.ndarray]
 
 
+def _exp_and_sum(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials of ``x``, in its place, and their sum along the last axis.
+
+    Logits are bounded instead of shifted by their maximum, and summed by a product: numpy takes maxima and
+    sums of short rows slowly. A masked logit keeps a share of e^-80.
+    """
+    np.exp(np.clip(x, -80, 80, out=x), out=x)
+    return x, _times(x, np.ones((x.shape[-1], 1), np.float32))
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(-1, keepdims=True))
-    x /= x.sum(-1, keepdims=True)
+    x, total = _exp_and_sum(x)
+    x /= total
     return x
 
 
@@ -43,7 +53,10 @@ def _times(x: np.ndarray, w: np.ndarray) -> np.ndarray:
 
 def _forward(w: dict[str, np.ndarray], groups: np.ndarray) -> tuple[np.ndarray, ...]:
     x = w["embed"][groups] + w["place"]
-    q, k, v = (_times(x, w[name]) for name in ("query", "key", "value"))
+    return _attend(w, x, *(_times(x, w[name]) for name in ("query", "key", "value")))
+
+
+def _attend(w: dict[str, np.ndarray], x: np.ndarray, q: np.ndarray, k: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, ...]:
     a = _softmax(q @ k.transpose(0, 2, 1) / np.float32(WIDTH ** 0.5) + _FUTURE)
     z = np.concatenate([x, a @ v], -1)
     return x, q, k, v, a, z, np.maximum(_times(z, w["up"]) + w["up_bias"], 0)
@@ -155,21 +168,25 @@ def context_windows(ids: np.ndarray, offsets: np.ndarray, start: int) -> tuple[n
 def score(model: Attention, ids: np.ndarray, offsets: np.ndarray, start: int, batch: int = 256) -> np.ndarray:
     """Natural log probability of each text; every id is scored once, in the window with most context."""
     inputs, targets, begins, opens, ends = context_windows(ids, offsets, start)
+    seen, following, inside = model.group[inputs], model.group[targets], model.inside[targets]
+    w = model.weights
+    # Per group once, not per id: its embedding with the query, key and value that follow from it.
+    parts = np.concatenate([np.eye(WIDTH, dtype=np.float32), w["query"], w["key"], w["value"]], 1)
+    embed, place = w["embed"] @ parts, w["place"] @ parts
     known = np.zeros(len(ids) + 1)
     for k in range(0, len(begins), batch):
         at = begins[k:k + batch, None] + np.arange(WINDOW)
         wanted = (at < ends[k:k + batch, None]) & (opens[k:k + batch, None] | (np.arange(WINDOW) >= WINDOW - STEP))
         at = np.minimum(at, len(ids) - 1)
-        hidden = _forward(model.weights, model.group[inputs[at]])[-1][wanted]
+        hidden = _attend(w, *np.split(embed[seen[at]] + place, 4, -1))[-1][wanted]
         at = at[wanted]
-        order = np.argsort(model.group[targets[at]], kind="stable")
+        order = np.argsort(following[at].astype(np.uint16), kind="stable")
         at = at[order]
-        next_ = model.group[targets[at]]
-        _, classes, members, _ = _logits(model.weights, hidden[order], next_)
-        found = model.inside[targets[at]]
+        next_ = following[at]
+        _, classes, members, _ = _logits(w, hidden[order], next_)
+        found = inside[at]
         for logit, chosen in ((classes, next_ // MEMBERS), (members, next_ % MEMBERS)):
             found += logit[np.arange(len(at)), chosen]
-            # Logits of this small model stay far from overflow, so no maximum is taken off first.
-            found -= np.log(np.exp(logit, out=logit).sum(1))
+            found -= np.log(_exp_and_sum(logit)[1][:, 0])
         known[at + 1] = found
     return np.diff(np.cumsum(known)[offsets])

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import os
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from hourglass.llm.attention import Attention, fit, score
 from hourglass.llm.labels import checksum_fold
 from hourglass.llm.sentence_pieces import MODEL_FILE
-from hourglass.llm.words import split_words
+from hourglass.llm.words import Words, split_words
 from hourglass.session import new_work_dir
 from hourglass.sources.tables import table_path
 
@@ -66,20 +67,35 @@ def _subwords(model: bytes):
     return SentencePieceProcessor(model_proto=model)
 
 
-def encode_with_stop(texts: list[str], subwords: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of each text, closed by the stop id; ``subwords`` is the content of a model file."""
-    ids = [np.array(x, np.int32) for x in _subwords(subwords).encode(texts, num_threads=1, add_eos=True)]
-    return np.concatenate([np.empty(0, np.int32), *ids]), np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int64)
+def encode_with_stop(words: Words, subwords: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """(ids, offsets of the texts): the subword ids of each text's words, A-Z lower-cased, closed by the stop id.
+
+    ``subwords`` is the content of a model file. Every distinct word of the slice is encoded once.
+    """
+    _, first, which = np.unique(words.hash, return_index=True, return_inverse=True)
+    data = words.data.tobytes()
+    known = [data[a:b].lower().decode() for a, b in zip(words.start[first].tolist(), words.end[first].tolist())]
+    pieces = [*_subwords(subwords).encode(known, num_threads=1), [_subwords(subwords).eos_id()]]
+    size = np.array([len(x) for x in pieces])
+    begin = np.cumsum(size) - size
+    last = np.searchsorted(words.row, np.arange(words.n_rows), side="right")
+    which = np.insert(which, last, len(first))
+    end = np.append(0, np.cumsum(size[which]))
+    ids = np.fromiter(chain.from_iterable(pieces), np.int32, size.sum())
+    ids = ids[np.arange(end[-1]) + np.repeat(begin[which] - end[:-1], size[which])]
+    return ids, end[np.append(0, last + np.arange(1, words.n_rows + 1))]
 
 
 def train_model(documents: DataFrame, subwords: bytes, rows: int = TRAIN_DOCUMENTS) -> Attention:
     """Train on at most ``rows`` documents, chosen by a hash of their id, in one task."""
-    def fitted(texts: list[str]) -> Attention:
-        return fit(*encode_with_stop(texts, subwords), _subwords(subwords).vocab_size(), _START)
+    def fitted(batches: Iterable[pa.RecordBatch]) -> Attention:
+        parts = [encode_with_stop(words, subwords) for batch in batches for words in split_words(batch.column("text"), lower=True)]
+        ids = np.concatenate([np.empty(0, np.int32), *(x for x, _ in parts)])
+        sizes = np.concatenate([np.empty(0, np.int64), *(np.diff(x) for _, x in parts)])
+        return fit(ids, np.append(0, np.cumsum(sizes)), _subwords(subwords).vocab_size(), _START)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = [x or "" for batch in batches for x in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fitted(texts))])], ["model"])
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fitted(batches))])], ["model"])
 
     sample = documents.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("text")
     found = sample.coalesce(1).mapInArrow(train, "model binary").first()
@@ -118,8 +134,7 @@ def score_texts(documents: DataFrame, held_out: Column, subwords: bytes) -> Data
                 base = np.log10((common_counts[at[found]] + 1) / (total + distinct + 1))
                 rare = ~found
                 offsets = np.searchsorted(part.row[rare], np.arange(part.n_rows + 1))
-                texts = batch.column("text").slice(part.first_row, part.n_rows).to_pylist()
-                ids, cuts = encode_with_stop([x or "" for x in texts], subwords)
+                ids, cuts = encode_with_stop(part, subwords)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(row + np.arange(part.n_rows)), *(batch.column(k).slice(part.first_row, part.n_rows) for k in ("doc_id", "held_out")),
                     pa.array(np.bincount(part.row, minlength=part.n_rows) + 1),

@@ -8,6 +8,7 @@ within which an id's probability follows its count in the training texts.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -83,11 +84,11 @@ def _logits(w: dict[str, np.ndarray], hidden: np.ndarray, groups: np.ndarray) ->
     return hidden, hidden @ w["class"], members, bounds
 
 
-def fit(ids: np.ndarray, offsets: np.ndarray, size: int, start: int, steps: int = 2500, batch: int = 64, seed: int = 7) -> Attention:
-    """Train on texts given as flat ``ids``; ``size`` is the vocabulary, ``start`` the id before a text."""
-    count = np.bincount(ids, minlength=size) + 0.1
-    group = np.empty(size, np.int64)
-    group[np.argsort(-count, kind="stable")] = _groups_by_rank(size)
+def untrained(count: np.ndarray, seed: int = 7) -> Attention:
+    """A model that gives each id its share of ``count``, its number in the training texts, in any context."""
+    count = count + 0.1
+    group = np.empty(len(count), np.int64)
+    group[np.argsort(-count, kind="stable")] = _groups_by_rank(len(count))
     n = CLASSES * MEMBERS
     share = np.bincount(group, count, n)
     inside = np.log(count / share[group]).astype(np.float32)
@@ -98,71 +99,117 @@ def fit(ids: np.ndarray, offsets: np.ndarray, size: int, start: int, steps: int
     w = {k: (draw.normal(0, 0.15, s) if len(s) > 1 else np.zeros(s)).astype(np.float32) for k, s in shapes.items()}
     share = share.reshape(CLASSES, MEMBERS) / count.sum() + 1e-9
     w["class"][-1], w["member"][:, -1] = np.log(share.sum(1)), np.log(share / share.sum(1, keepdims=True))
-    model = Attention(group, inside, w)
+    return Attention(group, inside, w)
+
+
+def _gradients(w: dict[str, np.ndarray], seen: np.ndarray, next_: np.ndarray, used: np.ndarray) -> dict[str, np.ndarray]:
+    """Gradients of the mean loss over the ``used`` places of windows of groups."""
+    x, q, k, v, a, z, r = _forward(w, seen)
+    flat = lambda y: y.reshape(-1, y.shape[-1])
+    order = np.argsort(next_, axis=None, kind="stable")
+    next_ = next_.ravel()[order]
+    hidden, classes, members, bounds = _logits(w, flat(r)[order], next_)
+    share = (used.ravel()[order] / max(1, used.sum()))[:, None].astype(np.float32)
+    rows = np.arange(len(next_))
+    classes, members = _softmax(classes), _softmax(members)
+    classes[rows, next_ // MEMBERS] -= 1
+    members[rows, next_ % MEMBERS] -= 1
+    classes *= share
+    members *= share
+    g = {"class": hidden.T @ classes, "member": np.zeros_like(w["member"])}
+    back = classes @ w["class"].T
+    for c in np.flatnonzero(np.diff(bounds)):
+        part = slice(bounds[c], bounds[c + 1])
+        g["member"][c] = hidden[part].T @ members[part]
+        back[part] += members[part] @ w["member"][c].T
+    d = np.empty_like(r)
+    flat(d)[order] = back[:, :-1]
+    d *= r > 0
+    g |= {"up": flat(z).T @ flat(d), "up_bias": flat(d).sum(0)}
+    d = _times(d, w["up"].T)
+    dx, dh = d[..., :WIDTH].copy(), d[..., WIDTH:]
+    da, dv = dh @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ dh
+    ds = a * (da - (da * a).sum(-1, keepdims=True)) / np.float32(WIDTH ** 0.5)
+    dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
+    for name, part in (("query", dq), ("key", dk), ("value", dv)):
+        g[name] = flat(x).T @ flat(part)
+        dx += _times(part, w[name].T)
+    g["place"] = dx.sum(0)
+    g["embed"] = np.zeros_like(w["embed"])
+    np.add.at(g["embed"], seen, dx)
+    return g
+
+
+class _Steps:
+    """Adam steps that change the weights ``w`` in place."""
+
+    def __init__(self, w: dict[str, np.ndarray]) -> None:
+        self.w, self.done = w, 0
+        self.moment = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in w.items()}
+
+    def take(self, gradients: dict[str, np.ndarray], rate: float) -> None:
+        self.done += 1
+        rate *= min(1, self.done / 30)
+        for name, grad in gradients.items():
+            m, s = self.moment[name]
+            m += 0.1 * (grad - m)
+            s += 0.01 * (grad ** 2 - s)
+            self.w[name] -= (rate * (m / (1 - 0.9 ** self.done)) / (np.sqrt(s / (1 - 0.99 ** self.done)) + 1e-8)).astype(np.float32)
+
+
+def fit(ids: np.ndarray, offsets: np.ndarray, size: int, start: int, steps: int = 2500, batch: int = 64, seed: int = 7,
+        count: np.ndarray | None = None) -> Attention:
+    """Train on windows drawn from texts given as flat ``ids``; ``size`` is the vocabulary, ``start`` the id before a text.
+
+    ``count`` is how often each id occurs in all training texts, if these are more than the given ones.
+    """
+    model = untrained(np.bincount(ids, minlength=size) if count is None else count, seed)
     if not len(ids):
         return model
+    draw = np.random.default_rng(seed)
     inputs, targets, begins, _, _ = context_windows(ids, offsets, start)
-    moment = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in w.items()}
+    adam = _Steps(model.weights)
     for step in range(1, steps + 1):
         at = begins[draw.integers(0, len(begins), batch)][:, None] + np.arange(WINDOW)
         used = at < len(inputs)
         at = np.minimum(at, len(inputs) - 1)
-        seen, next_ = group[inputs[at]], group[targets[at]]
-        x, q, k, v, a, z, r = _forward(w, seen)
-        flat = lambda y: y.reshape(-1, y.shape[-1])
-        order = np.argsort(next_, axis=None, kind="stable")
-        next_ = next_.ravel()[order]
-        hidden, classes, members, bounds = _logits(w, flat(r)[order], next_)
-        share = (used.ravel()[order] / max(1, used.sum()))[:, None].astype(np.float32)
-        rows = np.arange(len(next_))
-        classes, members = _softmax(classes), _softmax(members)
-        classes[rows, next_ // MEMBERS] -= 1
-        members[rows, next_ % MEMBERS] -= 1
-        classes *= share
-        members *= share
-        g = {"class": hidden.T @ classes, "member": np.zeros_like(w["member"])}
-        back = classes @ w["class"].T
-        for c in np.flatnonzero(np.diff(bounds)):
-            part = slice(bounds[c], bounds[c + 1])
-            g["member"][c] = hidden[part].T @ members[part]
-            back[part] += members[part] @ w["member"][c].T
-        d = np.empty_like(r)
-        flat(d)[order] = back[:, :-1]
-        d *= r > 0
-        g |= {"up": flat(z).T @ flat(d), "up_bias": flat(d).sum(0)}
-        d = _times(d, w["up"].T)
-        dx, dh = d[..., :WIDTH].copy(), d[..., WIDTH:]
-        da, dv = dh @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ dh
-        ds = a * (da - (da * a).sum(-1, keepdims=True)) / np.float32(WIDTH ** 0.5)
-        dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
-        for name, part in (("query", dq), ("key", dk), ("value", dv)):
-            g[name] = flat(x).T @ flat(part)
-            dx += _times(part, w[name].T)
-        g["place"] = dx.sum(0)
-        g["embed"] = np.zeros_like(w["embed"])
-        np.add.at(g["embed"], seen, dx)
-        rate = 0.01 * min(1, step / 30) * (1 - 0.9 * step / steps)
-        for name, grad in g.items():
-            m, s = moment[name]
-            m += 0.1 * (grad - m)
-            s += 0.01 * (grad ** 2 - s)
-            w[name] -= (rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)).astype(np.float32)
+        adam.take(_gradients(model.weights, model.group[inputs[at]], model.group[targets[at]], used), 0.01 * (1 - 0.9 * step / steps))
     return model
 
 
-def context_windows(ids: np.ndarray, offsets: np.ndarray, start: int) -> tuple[np.ndarray, ...]:
+def fit_further(model: Attention, texts: Iterable[tuple[np.ndarray, np.ndarray]], start: int, rate: float, batch: int = 64,
+                seed: int = 7) -> tuple[dict[str, np.ndarray], int]:
+    """(weights, ids learned from) after one pass over ``texts``, slices of (ids, offsets); every id is a target once."""
+    draw = np.random.default_rng(seed)
+    w = {k: v.copy() for k, v in model.weights.items()}
+    adam, learned = _Steps(w), 0
+    for ids, offsets in texts:
+        inputs, targets, begins, _, ends = context_windows(ids, offsets, start, WINDOW)
+        seen, following = model.group[inputs], model.group[targets]
+        order = draw.permutation(len(begins))
+        for k in range(0, len(order), batch):
+            part = order[k:k + batch]
+            at = begins[part, None] + np.arange(WINDOW)
+            used = at < ends[part, None]
+            at = np.minimum(at, len(ids) - 1)
+            adam.take(_gradients(w, seen[at], following[at], used), rate)
+        learned += len(ids)
+    return w, learned
+
+
+def context_windows(ids: np.ndarray, offsets: np.ndarray, start: int, step: int = STEP) -> tuple[np.ndarray, ...]:
     """(inputs, targets, first place of each window, whether it opens its text, its text's end).
 
-    An input is the id before its target; each text opens with ``start``.
+    An input is the id before its target; each text opens with ``start``. Windows begin every ``step`` ids.
     """
     inputs = np.empty(len(ids), np.int64)
     inputs[1:] = ids[:-1]
     size = np.diff(offsets)
     inputs[offsets[:-1][size > 0]] = start
-    number = np.where(size > 0, np.maximum(1, -(-(size - WINDOW + STEP) // STEP)), 0)
+    number = np.where(size > 0, np.maximum(1, -(-(size - WINDOW + step) // step)), 0)
     text = np.repeat(np.arange(len(size)), number)
     place = np.arange(len(text)) - np.repeat(np.cumsum(number) - number, number)
-    return inputs, ids, offsets[text] + place * STEP, place == 0, offsets[text + 1]
+    return inputs, ids, offsets[text] + place * step, place == 0, offsets[text + 1]
 
 
 def score(model: Attention, ids: np.ndarray, offsets: np.ndarray, start: int, batch: int = 256) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Score texts with a language model, next to the plain word frequencies of the corpus.
 
-Word counts cover all training documents. The most frequent words travel with the scoring job;
+Word counts and the model cover all training documents. The most frequent words travel with the scoring job;
 the few that a text has beyond these are looked up by a join on the word.
 """
 
@@ -18,15 +18,18 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.llm.attention import Attention, fit, score
+from hourglass.llm.attention import Attention, fit, fit_further, score
 from hourglass.llm.labels import checksum_fold
 from hourglass.llm.sentence_pieces import MODEL_FILE
 from hourglass.llm.words import Words, split_words
 from hourglass.session import new_work_dir
 from hourglass.sources.tables import table_path
 
-#: Documents that the attention model is trained on, at most.
-TRAIN_DOCUMENTS = 2000
+#: Documents that give the attention model its first weights, before it learns from all.
+FIRST_DOCUMENTS = 2000
+#: Parts of the documents after which the tasks' weights are averaged, and the rate of the first.
+ROUNDS = 4
+RATE = 0.002
 #: Words whose counts travel with the scoring job, at most.
 FREQUENT_WORDS = 200_000
 #: Documents of this fold (of FOLDS) are never learned from.
@@ -86,22 +89,71 @@ def encode_with_stop(words: Words, subwords: bytes) -> tuple[np.ndarray, np.ndar
     return ids, end[np.append(0, last + np.arange(1, words.n_rows + 1))]
 
 
-def train_model(documents: DataFrame, subwords: bytes, rows: int = TRAIN_DOCUMENTS) -> Attention:
-    """Train on at most ``rows`` documents, chosen by a hash of their id, in one task."""
+def _encoded(batches: Iterable[pa.RecordBatch], subwords: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for words in split_words(batch.column("text"), lower=True):
+            yield encode_with_stop(words, subwords)
+
+
+def subword_counts(documents: DataFrame, subwords: bytes) -> np.ndarray:
+    """How often each subword id occurs in ``documents``."""
+    size = _subwords(subwords).vocab_size()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.int64)
+        for ids, _ in _encoded(batches, subwords):
+            total += np.bincount(ids, minlength=size)
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], ["id", "n"])
+
+    found = documents.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(size, np.int64)
+    counts[found["id"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _first_model(documents: DataFrame, subwords: bytes, counts: np.ndarray) -> Attention:
+    """Train on FIRST_DOCUMENTS documents, chosen by a hash of their id, in one task."""
     def fitted(batches: Iterable[pa.RecordBatch]) -> Attention:
-        parts = [encode_with_stop(words, subwords) for batch in batches for words in split_words(batch.column("text"), lower=True)]
+        parts = [*_encoded(batches, subwords)]
         ids = np.concatenate([np.empty(0, np.int32), *(x for x, _ in parts)])
         sizes = np.concatenate([np.empty(0, np.int64), *(np.diff(x) for _, x in parts)])
-        return fit(ids, np.append(0, np.cumsum(sizes)), _subwords(subwords).vocab_size(), _START)
+        return fit(ids, np.append(0, np.cumsum(sizes)), len(counts), _START, count=counts)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fitted(batches))])], ["model"])
 
-    sample = documents.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("text")
+    sample = documents.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIRST_DOCUMENTS).select("text")
     found = sample.coalesce(1).mapInArrow(train, "model binary").first()
     return pickle.loads(found["model"]) if found else fitted([])  # Without documents Spark may start no task.
 
 
+def train_model(documents: DataFrame, subwords: bytes) -> Attention:
+    """Train on all ``documents``.
+
+    A first model comes from a few of them. Then every task goes on from the same weights with its own
+    documents, and the tasks' weights are averaged by the text behind them. Each of the ROUNDS takes another
+    part of the documents, so all of them are learned from once.
+    """
+    model = _first_model(documents, subwords, subword_counts(documents, subwords))
+    names = list(model.weights)
+    for number in range(ROUNDS):
+        rate = RATE * (1 - number / ROUNDS)
+
+        def train(batches: Iterator[pa.RecordBatch], model: Attention = model, rate: float = rate) -> Iterator[pa.RecordBatch]:
+            w, learned = fit_further(model, _encoded(batches, subwords), _START, rate)
+            if learned:
+                flat = np.concatenate([w[k].ravel() for k in names] + [[1.0]]) * learned
+                yield pa.RecordBatch.from_arrays([pa.array([flat.tobytes()])], ["sums"])
+
+        part = documents.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == number).select("text")
+        sums = part.mapInArrow(train, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums)).treeAggregate(0.0, np.add, np.add)
+        if np.ndim(sums):
+            cuts = np.cumsum([model.weights[k].size for k in names])
+            means = np.split((sums[:-1] / sums[-1]).astype(np.float32), cuts[:-1])
+            model = model._replace(weights={k: x.reshape(model.weights[k].shape) for k, x in zip(names, means)})
+    return model
+
+
 def score_texts(documents: DataFrame, held_out: Column, subwords: bytes) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) of every text of ``documents``.
 

@@ -65,3 +65,14 @@ def test_repeated_rows_and_no_rows(spark):
     assert sorted((r.held_out, r.n_tokens, r.n_known, r.train_tokens) for r in got) == [
         (False, 1, 1, 9), (False, 4, 4, 9), (False, 4, 4, 9), (True, 1, 1, 9)]
     assert score_texts(frame.limit(0), F.lit(False), subwords).count() == 0
+
+
+def test_learns_from_all_documents(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as file:
+        subwords = file.read()
+    # The last documents in the order of the hash speak of other things than the first 2,000.
+    ids = [r.id for r in spark.range(5000).orderBy(F.xxhash64("id"), "id").collect()]
+    texts = ["red green blue " * 20, "seven eight nine " * 20]
+    frame = spark.createDataFrame([(d, texts[k >= 2000]) for k, d in enumerate(ids)] + [(-1, texts[1])], "doc_id long, text string")
+    held = score_texts(frame, F.col("doc_id") == -1, subwords).where("held_out").first()
+    assert held.score / held.n_tokens > -4

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourglass.llm.frequent import frequent_ngrams, is_frequent
-from hourglass.llm.words import binaries, ids_of, join_words, mix, runs, split_words, window_starts, windows
+from hourglass.llm.words import Words, binaries, ids_of, join_words, mix, runs, split_words, strings, window_starts, windows
 from hourglass.sources.tables import table_path
 
 #: Words in a window.
@@ -160,8 +160,18 @@ def repeated_passages(documents: DataFrame, window: int = WINDOW, minimiser: int
             .mapInArrow(_repeats(window), "doc long, first int, stop int"))
 
 
-def _cut(schema: pa.Schema | None = None):
-    """Rebuild each text without the words of its ranges."""
+def _without(words: Words, keep: np.ndarray) -> pa.Array:
+    """The slice's texts without the words that ``keep`` rules out and what stands between these; all else stays as it is."""
+    begin = runs(words.row * 2 + keep)
+    end = np.append(begin[1:], len(keep)) - 1
+    begin, end = begin[~keep[begin]], end[~keep[begin]]
+    edge = np.bincount(words.start[begin], minlength=len(words.data) + 1) - np.bincount(words.end[end], minlength=len(words.data) + 1)
+    left = np.cumsum(edge)[:-1] == 0
+    return strings(words.data[left], np.append(0, np.cumsum(left))[words.offsets])
+
+
+def _cut(layout: bool):
+    """Cut the words of its ranges out of each text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,18 +191,21 @@ def _cut(schema: pa.Schema | None = None):
                 count = np.diff(base)
                 kept = np.diff(np.append(0, np.cumsum(keep))[base])
                 columns = {name: batch.column(name).slice(words.first_row, words.n_rows) for name in names}
-                columns["text"] = join_words(words, keep)
+                if not layout:
+                    columns["text"] = join_words(words, keep)
+                else:
+                    columns["text"] = columns["text"].fill_null("") if keep.all() else _without(words, keep)
                 columns |= {"n_words": pa.array(count), "n_removed": pa.array(count - kept)}
                 yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return cut
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, window: int = WINDOW, layout: bool = False) -> DataFrame:
     """Documents without repeated passages: all their columns, ``text`` rebuilt, n_words, n_removed.
 
-    The kept words are joined by one space. Nulls and empty texts have no words and give an empty
-    text. A null doc_id counts as the smallest id. Rows that share an id are taken as copies of one
+    The kept words are joined by one space; with ``layout``, their white space stays as it was, and texts
+    without a repeat are unchanged. Nulls and empty texts have no words and give an empty text. A null doc_id counts as the smallest id. Rows that share an id are taken as copies of one
     document: a passage at the same word of each is not a repeat, and they share their removals.
     Columns of the input named n_words or n_removed are replaced.
     """
@@ -202,7 +215,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW) -> Data
     joined = documents.join(ranges, F.coalesce(documents["doc_id"], F.lit(_NO_ID)) == ranges["doc"], "left").drop("doc")
     schema = T.StructType([*documents.schema.fields, T.StructField("n_words", T.LongType()),
                            T.StructField("n_removed", T.LongType())])
-    return joined.mapInArrow(_cut(), schema)
+    return joined.mapInArrow(_cut(layout), schema)
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -21,25 +21,88 @@ SIMILAR = 0.6
 #: Names of files that hold the licence of their directory.
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|notice)([-._].*)?$"
 
-#: Usual notices of common licences, as (SPDX identifier, text).
+#: (SPDX identifier, name) of common licences, as they are named after "licensed under".
+NAMES = [
+    ("Apache-2.0", "the Apache License, Version 2.0"), ("MIT", "the MIT License"), ("ISC", "the ISC License"),
+    ("BSD-3-Clause", "the BSD License"), ("BSD-3-Clause", "the BSD 3-Clause License"), ("BSD-3-Clause", "the New BSD License"),
+    ("BSD-2-Clause", "the BSD 2-Clause License"), ("BSD-2-Clause", "the Simplified BSD License"),
+    *((f"{short}-{version}", f"the GNU {name} Public License, version {version.removesuffix('.0')}")
+      for short, name, version in [("GPL", "General", "2.0"), ("GPL", "General", "3.0"), ("LGPL", "Lesser General", "2.1"),
+                                   ("LGPL", "Lesser General", "3.0"), ("LGPL", "Library General", "2.0"), ("AGPL", "Affero General", "3.0")]),
+    *((f"{short}-{version}", f"the {written}") for short, version in
+      [("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0")]
+      for written in (f"{short} version {version.removesuffix('.0')}", f"{short}v{version.removesuffix('.0')}")),
+    ("MPL-2.0", "the Mozilla Public License, version 2.0"), ("MPL-1.1", "the Mozilla Public License, version 1.1"),
+    ("EPL-2.0", "the Eclipse Public License 2.0"), ("EPL-1.0", "the Eclipse Public License 1.0"),
+    ("BSL-1.0", "the Boost Software License, Version 1.0"), ("Unlicense", "the Unlicense"), ("Zlib", "the zlib License"),
+    ("CC0-1.0", "CC0 1.0"), ("CC0-1.0", "Creative Commons CC0 1.0 Universal"),
+    *((f"CC-{short}-{version}", text) for version, scope in [("4.0", "International"), ("3.0", "Unported")]
+      for short, name in [("BY", ""), ("BY-SA", "-ShareAlike"), ("BY-ND", "-NoDerivatives"), ("BY-NC", "-NonCommercial"),
+                          ("BY-NC-SA", "-NonCommercial-ShareAlike"), ("BY-NC-ND", "-NonCommercial-NoDerivatives")]
+      for text in (f"CC {short} {version}", f"a Creative Commons Attribution{name} {version} {scope} License")),
+]
+
+_DISCLAIMER = (
+    " THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT "
+    "LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT "
+    "HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT "
+    "LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY "
+    "THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF "
+    "THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+_BSD_2 = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution.")
+_BSD_3 = _BSD_2 + (
+    " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this "
+    "software without specific prior written permission.")
+_MIT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+    "(the \"Software\"), to deal in the Software without restriction")
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+
+
+def _free_software(what: str, license_: str, version: str) -> str:
+    return (f"This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU {license_} Public License as "
+            f"published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+
+
+#: Notices, headers, titles and texts of common licences, as (SPDX identifier, text).
 TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    *((name, f"Licensed under {text}.") for name, text in NAMES),
+    *((name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in NAMES})),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with "
                    "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-                "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
-            "(the \"Software\"), to deal in the Software without restriction."),
+    ("BSD-2-Clause", _BSD_2), ("BSD-2-Clause", _BSD_2 + _DISCLAIMER), ("BSD-3-Clause", _BSD_3), ("BSD-3-Clause", _BSD_3 + _DISCLAIMER),
+    ("MIT", _MIT + "."),
+    ("MIT", _MIT + ", including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
+                   "the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
+    ("ISC", _ISC + ", provided that the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", _ISC + "."),
+    *((f"GFDL-{version}", "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation "
+                          f"License, Version {version} or any later version published by the Free Software Foundation; with no Invariant Sections, "
+                          "no Front-Cover Texts, and no Back-Cover Texts. A copy of the license is included in the section entitled \"GNU Free "
+                          "Documentation License\".")
+      for version in ("1.2", "1.3")),
+    ("GPL-1.0", _free_software("program", "General", "1")), ("GPL-2.0", _free_software("program", "General", "2")),
+    ("GPL-3.0", _free_software("program", "General", "3")),
+    ("LGPL-2.0", _free_software("library", "Library General", "2")), ("LGPL-2.1", _free_software("library", "Lesser General", "2.1")),
+    ("LGPL-3.0", _free_software("library", "Lesser General", "3")), ("AGPL-3.0", _free_software("program", "Affero General", "3")),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"), ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.0", "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 
-#: A passage is a notice if it speaks of a licence or a permission.
-NOTICE = r"(?i)licen[cs]|permission"
+#: A passage is a notice if it speaks of a licence, a permission or the public domain.
+NOTICE = r"(?i)licen[cs]|permission|permitted|public domain|\bCC0\b|\bCC[ -]BY\b"
 
 _GAP = r"[^a-z0-9]+"
 
@@ -61,18 +124,27 @@ def weigh_terms(templates: list[tuple[str, str]]) -> TermWeights:
 
 def _best_match(passage: Column, weights: TermWeights) -> Column:
     """The most similar template of a passage, as (similarity, license)."""
-    terms = F.array_distinct(F.filter(F.split(F.lower(passage), _GAP), lambda x: x != ""))
     squares = F.create_map(*(F.lit(v) for pair in weights.squares.items() for v in pair))
 
     def norm(of: Column) -> Column:
-        return F.aggregate(of, F.lit(0.0), lambda total, x: total + F.coalesce(squares[x], F.lit(weights.unseen)))
-
-    found = []
-    for name, own in zip(weights.names, weights.terms):
-        shared = norm(F.array_intersect(terms, F.array(*map(F.lit, own))))
-        size = F.sqrt(norm(terms) * sum(weights.squares[x] for x in own))
-        found.append(F.struct(F.coalesce(F.try_divide(shared, size), F.lit(0.0)).alias("similarity"), F.lit(name).alias("license")))
-    return F.array_max(F.array(*found))
+        return F.aggregate(of, F.lit(0.0), lambda total, x: total + squares[x])
+
+    templates = F.array(*(F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, own)).alias("terms"),
+                                   F.lit(sum(weights.squares[x] for x in own)).alias("norm"))
+                          for name, own in zip(weights.names, weights.terms)))
+
+    def weighed(terms: Column) -> Column:
+        known = F.array_intersect(terms, F.array(*map(F.lit, weights.squares)))
+        return F.struct(known.alias("known"), (norm(known) + weights.unseen * (F.size(terms) - F.size(known))).alias("norm"))
+
+    def similarity(own: Column, template: Column) -> Column:
+        shared = norm(F.array_intersect(own["known"], template["terms"]))
+        return F.struct(F.coalesce(F.try_divide(shared, F.sqrt(own["norm"] * template["norm"])), F.lit(0.0)).alias("similarity"),
+                        template["license"].alias("license"))
+
+    # One-element arrays hold what all templates are compared with, so it is computed once.
+    terms = F.array(F.array_distinct(F.filter(F.split(F.lower(passage), _GAP), lambda x: x != "")))
+    return F.transform(F.transform(terms, weighed), lambda own: F.array_max(F.transform(templates, lambda x: similarity(own, x))))[0]
 
 
 def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] | None = None, similar: float = SIMILAR) -> DataFrame:

@@ -20,7 +20,7 @@ from hourglass.llm.words import Words, mix, runs, split_words, window_starts, wi
 from hourglass.sources.tables import table_path
 
 #: Labelled documents that the model is trained on, at most.
-TRAIN_ROWS = 1500
+TRAIN_ROWS = 3000
 #: A document is kept from this probability of good quality on.
 KEEP_AT = 0.5
 #: Texts of fewer words, or with a larger share of words in repeated passages, fail at once.

@@ -53,3 +53,9 @@ def test_made_up_lines_and_clashing_columns(spark):
     got = sorted((*tuple(r)[2:7], r.base_failed) for r in rate_documents(frame, model).collect())
     assert got == sorted(expected(r[1]) for r in rows)
     assert rate_documents(frame.limit(0), model).count() == 0
+
+
+def test_learns_from_three_thousand_labels(spark, monkeypatch):
+    monkeypatch.setattr("hourglass.llm.quality_rules.train", lambda texts, good: len(good))
+    documents = spark.range(3500).selectExpr("id as doc_id", "'some text' as text")
+    assert train_on(documents, documents.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality")) == 3000

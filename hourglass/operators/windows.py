@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from hourglass.operators.ranges import sums_before
+
 MICROS_PER_MINUTE = 60_000_000
 
 
@@ -90,18 +92,17 @@ def top_n_first(df: DataFrame, partition: str, value: str, tiebreak: str, n: int
 def rank_family(df: DataFrame, partition: str, value: str) -> DataFrame:
     """rank, dense_rank and percent_rank of every row by ``value`` descending within ``partition``.
 
-    Computed from a histogram of distinct values per partition: rank = 1 + rows with a larger
-    value, dense_rank = position among distinct values, percent_rank = (rank - 1)/(rows - 1).
-    Only the histogram is ordered inside one task per partition value; the rows themselves
-    get their ranks through an equi-join on (partition, value), which AQE broadcasts when the
-    histogram proves small at run time.
+    Computed from the distinct values of each partition: rank = 1 + rows with a larger value,
+    dense_rank = 1 + larger distinct values, percent_rank = (rank - 1)/(rows - 1). The distinct
+    values are dealt to tasks by ranges, so no task orders a whole partition. The rows get their
+    ranks through an equi-join on (partition, value), which AQE broadcasts when the distinct
+    values prove few at run time. Rows with a null partition or value have no rank and are left out.
     """
-    hist = df.groupBy(partition, value).agg(F.count(F.lit(1)).alias("_rows"))
-    w = Window.partitionBy(partition).orderBy(F.col(value).desc())
-    before = F.coalesce(F.sum("_rows").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    hist = (hist.withColumn("rank", (before + 1).cast("int"))
-            .withColumn("dense_rank", F.row_number().over(w))
-            .withColumn("_total", F.sum("_rows").over(Window.partitionBy(partition))))
-    pct = F.when(F.col("_total") > 1, (F.col("rank") - 1) / (F.col("_total") - 1)).otherwise(F.lit(0.0))
-    hist = hist.select(partition, value, "rank", "dense_rank", pct.cast("double").alias("percent_rank"))
-    return df.join(hist, [partition, value], "inner")
+    values = df.groupBy(partition, value).agg(F.count(F.lit(1)).alias("_rows"))
+    placed = sums_before(values, [partition], [F.col(value).desc()], {"_larger": F.col("_rows"), "_distinct": F.lit(1)})
+    totals = df.groupBy(partition).agg(F.count(F.lit(1)).alias("_total"))
+    pct = F.when(F.col("_total") > 1, F.col("_larger") / (F.col("_total") - 1)).otherwise(F.lit(0.0))
+    ranks = placed.join(totals, partition).select(
+        partition, value, (F.col("_larger") + 1).cast("int").alias("rank"),
+        (F.col("_distinct") + 1).cast("int").alias("dense_rank"), pct.alias("percent_rank"))
+    return df.join(ranks, [partition, value], "inner")

@@ -1,9 +1,11 @@
 """Find phrases whose words belong together, per language.
 
 A phrase scores high when it is frequent against the parts it can be cut into. Counts travel as sorted
-streams of (language, phrase, count). Each candidate is cut after every word; the cuts are merge-joined
-with the counts once in the order of their first parts and once in the order of their last parts. The same
-merge in the order of the phrases within a phrase finds those that a longer one mostly explains.
+streams. The first stream holds each word pair with the word that follows it, in the order of the pairs: one
+pass over it gives the occurrences of both pairs and triples, because a pair's rows lie side by side. Each
+candidate is then cut after every word, and the cuts are merge-joined with the counts once in the order of
+their first parts and once in the order of their last parts. The same merge in the order of the phrases within
+a phrase finds those that a longer one mostly explains.
 
 Texts are turned into counts slice by slice, so only distinct phrases of a slice are shuffled. Phrases that
 stay below the least count are dropped as soon as their total is known.
@@ -15,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +25,6 @@ from hourglass.llm.words import mix, split_words, strings, windows
 from hourglass.session import new_work_dir
 from hourglass.sources.tables import table_path
 
-#: Most words in a phrase.
-LONGEST = 3
 #: Occurrences that a candidate needs.
 LEAST = 10
 #: A phrase goes if a longer one around it has this share of its occurrences, in percent.
@@ -34,7 +35,7 @@ BEST = 2000
 NO_LANGUAGE = "und"
 
 #: Bytes of text counted at once, and phrases sent at once.
-SLICE_BYTES = 6_000_000
+SLICE_BYTES = 3_000_000
 SEND_ROWS = 100_000
 
 #: Characters that end a piece of text; phrases don't cross them. Blanks and tabs only end words.
@@ -43,6 +44,7 @@ _LETTERS = ~_ENDS & ~np.isin(np.arange(256), list(b" \t"))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
+_FOLLOWED = "lang string, head string, next string, n long"
 _COUNTS = "lang string, words int, phrase string, n long"
 
 
@@ -52,8 +54,12 @@ def _ranges(first: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.repeat(first - before, length) + np.arange(int(length.sum()))
 
 
-def _slice_counts(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the distinct phrases of each slice of texts, and of all words as the empty phrase."""
+def _slice_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of the distinct (head, next word) of each slice of texts.
+
+    The heads are all pairs, with '' as the next word where a piece ends; all words by themselves; and '' for the
+    number of words.
+    """
     for batch in batches:
         named = batch.column("lang").dictionary_encode()
         codes = named.indices.to_numpy(zero_copy_only=False)
@@ -61,42 +67,104 @@ def _slice_counts(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[p
             lang = codes[words.first_row + words.row]
             length = words.end - words.start
             # The words of the slice, one blank after each, so that every phrase is one stretch of bytes.
-            source = np.minimum(_ranges(words.start, length + 1), len(words.data) - 1)
-            joined = _LOWER[words.data[source]] if len(source) else np.empty(0, np.uint8)
             place = np.cumsum(length + 1) - length - 1
+            joined = _LOWER[words.data[np.minimum(_ranges(words.start, length + 1), max(len(words.data) - 1, 0))]]
             joined[place + length] = 0x20
-            piece = np.cumsum(_ENDS[words.data])[words.start] + words.row
-            present, total = np.unique(lang, return_counts=True)
-            yield _rows(named, present, 0, pa.array([""] * len(present)), total)
-            for size in range(1, min(longest, len(lang)) + 1):
-                last = slice(size - 1, None)
-                whole = (piece[: len(piece) - size + 1] == piece[last]) & (words.row[: len(piece) - size + 1] == words.row[last])
-                at = np.flatnonzero(whole)
-                key = mix(windows(words.hash, size)[at] + lang[at].astype(np.uint64))
-                _, first, count = np.unique(key, return_index=True, return_counts=True)
-                at = at[first]
+
+            def text(first: np.ndarray, bytes_: np.ndarray) -> pa.Array:
+                return strings(joined[_ranges(place[first], bytes_)], np.concatenate([[0], np.cumsum(bytes_)]))
+
+            def rows(at: np.ndarray, count: np.ndarray, size: int, ends: np.ndarray) -> Iterator[pa.RecordBatch]:
                 for k in range(0, len(at), SEND_ROWS):
-                    some = at[k: k + SEND_ROWS]
-                    bytes_ = place[some + size - 1] + length[some + size - 1] - place[some]
-                    phrase = strings(joined[_ranges(place[some], bytes_)], np.concatenate([[0], np.cumsum(bytes_)]))
-                    yield _rows(named, lang[some], size, phrase, count[k: k + SEND_ROWS])
+                    some, end = at[k: k + SEND_ROWS], ends[k: k + SEND_ROWS]
+                    follower = np.where(end, some, np.minimum(some + 2, len(lang) - 1))
+                    last = some + max(size, 1) - 1
+                    yield pa.RecordBatch.from_arrays(
+                        [named.dictionary.take(pa.array(lang[some])),
+                         text(some, (place[last] + length[last] - place[some]) * (size > 0)), text(follower, length[follower] * ~end),
+                         pa.array(count[k: k + SEND_ROWS].astype(np.int64))], ["lang", "head", "next", "n"])
+
+            _, first, count = np.unique(lang, return_index=True, return_counts=True)
+            yield from rows(first, count, 0, np.ones(len(first), bool))
+            _, first, count = np.unique(mix(words.hash + lang.astype(np.uint64)), return_index=True, return_counts=True)
+            yield from rows(first, count, 1, np.ones(len(first), bool))
 
+            piece = np.cumsum(_ENDS[words.data])[words.start] + words.row
+            at = np.flatnonzero(piece[1:] == piece[:-1])
+            third = np.minimum(at + 2, len(lang) - 1)
+            ends = (at + 2 >= len(lang)) | (piece[third] != piece[at])
+            head = mix(windows(words.hash, 2)[at] + lang[at].astype(np.uint64)) if len(at) else np.empty(0, np.uint64)
+            after = np.where(ends, np.uint64(0), words.hash[third])
+            order = np.lexsort((after, head))
+            at, ends, head, after = at[order], ends[order], head[order], after[order]
+            new = np.ones(len(at), bool)
+            new[1:] = (head[1:] != head[:-1]) | (after[1:] != after[:-1])
+            first = np.flatnonzero(new)
+            yield from rows(at[first], np.diff(np.append(first, len(at))), 2, ends[first])
+
+
+def _stream_totals(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Occurrences of each head and of each head with its next word, from rows sorted by head, lang and next.
+
+    The last row of a batch may go on in the next one, so it is carried over with its count so far, next to
+    the occurrences of its head before it.
+    """
+    last, before = None, 0
+
+    def changes(table: pa.Table, *names: str) -> np.ndarray:
+        new = np.ones(table.num_rows, bool)
+        for i, name in enumerate(names):
+            column = table.column(name)
+            other = pc.not_equal(column.slice(1), column.slice(0, table.num_rows - 1)).to_numpy()
+            new[1:] = other if not i else new[1:] | other
+        return new
+
+    def found(table: pa.Table, at: np.ndarray, total: np.ndarray, whole: bool) -> pa.RecordBatch:
+        some = table.take(pa.array(at))
+        head = some.column("head").combine_chunks()
+        size = np.where(pc.equal(head, "").to_numpy(zero_copy_only=False), 0, 1 + pc.count_substring(head, " ").to_numpy())
+        phrase = pc.binary_join_element_wise(head, some.column("next").combine_chunks(), " ") if whole else head
+        return pa.RecordBatch.from_arrays(
+            [some.column("lang").combine_chunks(), pa.array((size + whole).astype(np.int32)), phrase, pa.array(total)],
+            ["lang", "words", "phrase", "n"])
+
+    def totals(table: pa.Table, before: int, close: bool) -> tuple[list[pa.RecordBatch], int, int]:
+        n = table.column("n").to_numpy()
+        heads = np.flatnonzero(changes(table, "head", "lang"))
+        runs = np.union1d(heads, np.flatnonzero(changes(table, "next")))
+        of_head, of_run = np.add.reduceat(n, heads), np.add.reduceat(n, runs)
+        of_head[0] += before
+        open_run, open_head = int(of_run[-1]), int(of_head[-1])
+        if not close:
+            heads, runs, of_head, of_run = heads[:-1], runs[:-1], of_head[:-1], of_run[:-1]
+        followed = pc.not_equal(table.column("next"), "").to_numpy()[runs]
+        keep = (of_run >= least) & followed
+        out = [found(table, runs[keep], of_run[keep], True)]
+        empty = pc.equal(table.column("head"), "").to_numpy()[heads]
+        keep = (of_head >= least) | empty
+        return out + [found(table, heads[keep], of_head[keep], False)], open_run, open_head - open_run
 
-def _rows(named: pa.DictionaryArray, lang: np.ndarray, size: int, phrase: pa.Array, count: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [named.dictionary.take(pa.array(lang)), pa.array(np.full(len(lang), size, np.int32)), phrase,
-         pa.array(count.astype(np.int64))], ["lang", "words", "phrase", "n"])
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch] if last is None else [last, batch])
+        out, n, before = totals(table, before, False)
+        yield from out
+        end = batch.slice(batch.num_rows - 1).to_pylist()[0] | {"n": n}
+        last = pa.RecordBatch.from_pylist([end], schema=batch.schema)
+    if last is not None:
+        yield from totals(pa.Table.from_batches([last]), before, True)[0]
 
 
-def phrase_counts(documents: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
-    """(lang, words, phrase, n) of all phrases up to ``longest`` words with at least ``least`` occurrences.
+def phrase_counts(documents: DataFrame, least: int = LEAST) -> DataFrame:
+    """(lang, words, phrase, n) of all phrases of one to three words with at least ``least`` occurrences.
 
     Words are lower-cased (A-Z) and joined by one blank. The empty phrase holds a language's number of words,
     however few. Null texts are empty; a null lang is ``und``.
     """
     texts = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    found = texts.mapInArrow(lambda batches: _slice_counts(batches, longest), _COUNTS)
-    return found.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where(f"n >= {least} or words = 0")
+    followed = texts.mapInArrow(_slice_counts, _FOLLOWED).repartition("head", "lang")
+    return followed.sortWithinPartitions("head", "lang", "next").mapInArrow(lambda batches: _stream_totals(batches, least), _COUNTS)
 
 
 def score_phrases(counts: DataFrame, explained: int = EXPLAINED) -> DataFrame:

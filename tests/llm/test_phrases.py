@@ -35,8 +35,8 @@ def _plain(rows, longest, best):
             for lang, rows in scored.items() for i, (score, a, text, l, r) in enumerate(sorted(rows)[:best], 1)}
 
 
-@pytest.mark.parametrize("longest,slice_bytes", [(3, 6_000_000), (3, 3000), (4, 3000)])
-def test_phrases_equal_plain_counting(spark, monkeypatch, longest, slice_bytes):
+@pytest.mark.parametrize("slice_bytes", [6_000_000, 3000])
+def test_phrases_equal_plain_counting(spark, monkeypatch, slice_bytes):
     monkeypatch.setattr(phrases, "SLICE_BYTES", slice_bytes)
     draw = random.Random(5)
     vocabulary = ["New", "york", "the", "ÉTÉ", "été", "a", "b=c", "\x1c", "字", "x" * 3000]
@@ -45,9 +45,20 @@ def test_phrases_equal_plain_counting(spark, monkeypatch, longest, slice_bytes):
                      for _ in range(draw.randrange(40)))) for _ in range(600)]
     rows += [("en", None), ("fr", ""), ("fr", " .\n"), ("en", "new york " * 2000)] + [("it", "uno due tre quattro")] * 12
     documents = spark.createDataFrame(rows, "lang string, text string").repartition(3)
-    counts = phrases.phrase_counts(documents, longest=longest)
-    got = {tuple(r) for r in phrases.best_phrases(phrases.score_phrases(counts), best=30).collect()}
-    assert got == _plain(rows, longest, 30)
+    got = {tuple(r) for r in phrases.best_phrases(phrases.score_phrases(phrases.phrase_counts(documents)), best=30).collect()}
+    assert got == _plain(rows, 3, 30)
+
+
+def test_longer_phrases_explain_all_within(spark):
+    rows = [("en", "a b c d. x b c y. b c. c d. d a")] * 12 + [("en", "a b c. c d")] * 15
+    found = Counter()
+    for _, text in rows:
+        for piece in text.split(". "):
+            words = piece.split(" ")
+            found.update((k, " ".join(words[i:i + k])) for k in range(1, 5) for i in range(len(words) - k + 1))
+    counts = [("en", k, phrase, n) for (k, phrase), n in found.items()] + [("en", 0, "", sum(n for (k, _), n in found.items() if k == 1))]
+    got = phrases.best_phrases(phrases.score_phrases(spark.createDataFrame(counts, "lang string, words int, phrase string, n long")), best=30)
+    assert {tuple(r) for r in got.collect()} == _plain(rows, 4, 30)
 
 
 def test_products_beyond_64_bits_are_exact(spark):

@@ -25,7 +25,7 @@ from hourglass.sources.tables import table_path
 #: Children of a node.
 FAN_OUT = 8
 #: Nodes that one window sorts; a multiple of FAN_OUT.
-BLOCK = FAN_OUT * 4096
+BLOCK = FAN_OUT * 512
 #: The columns of a document that its leaf covers, in this order.
 LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 

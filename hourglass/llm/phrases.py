@@ -1,19 +1,21 @@
 """Find phrases whose words belong together, per language.
 
 A phrase scores high when it is frequent against the parts it can be cut into. Counts travel as sorted
-streams. The first stream holds each word pair with the word that follows it, in the order of the pairs: one
-pass over it gives the occurrences of both pairs and triples, because a pair's rows lie side by side. Each
-candidate is then cut after every word, and the cuts are merge-joined with the counts once in the order of
-their first parts and once in the order of their last parts. The same merge in the order of the phrases within
-a phrase finds those that a longer one mostly explains.
-
-Texts are turned into counts slice by slice, so only distinct phrases of a slice are shuffled. Phrases that
-stay below the least count are dropped as soon as their total is known.
+streams. The first stream holds each word pair with the word that follows it: sorted by pairs, one pass over
+it gives the occurrences of both pairs and triples, because a pair's rows lie side by side. Each candidate is
+then cut after every word, and the cuts are merge-joined with the counts once in the order of their first
+parts and once in the order of their last parts. The same merge in the order of the phrases within a phrase
+finds those that a longer one mostly explains.
+
+The first stream is about four times the text, most of it phrases that occur once. So it is counted per slice
+of text, dealt into parts by pairs, and each slice sends a part as one compressed list of lines. A part is
+sorted in memory by 64-bit hashes of its words; phrases below the least count go no further.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourglass.llm.words import mix, split_words, strings, windows
+from hourglass.llm.words import mix, split_words, strings
 from hourglass.session import new_work_dir
 from hourglass.sources.tables import table_path
 
@@ -34,9 +36,11 @@ BEST = 2000
 #: The language of texts without one.
 NO_LANGUAGE = "und"
 
-#: Bytes of text counted at once, and phrases sent at once.
+#: Bytes of text counted at once.
 SLICE_BYTES = 3_000_000
-SEND_ROWS = 100_000
+#: Bytes of text for each part of the first stream, and bytes of lines after which a part is counted in between.
+PART_BYTES = 8_000_000
+MERGE_BYTES = 48_000_000
 
 #: Characters that end a piece of text; phrases don't cross them. Blanks and tabs only end words.
 _ENDS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -44,127 +48,159 @@ _LETTERS = ~_ENDS & ~np.isin(np.arange(256), list(b" \t"))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 
-_FOLLOWED = "lang string, head string, next string, n long"
+_PACKED = "lang string, part long, lines int, bytes int, packed binary"
 _COUNTS = "lang string, words int, phrase string, n long"
 
 
 def _ranges(first: np.ndarray, length: np.ndarray) -> np.ndarray:
     """first[0], first[0] + 1, ... for ``length[0]`` numbers, then the same for the next."""
     before = np.cumsum(length) - length
-    return np.repeat(first - before, length) + np.arange(int(length.sum()))
+    return np.repeat((first - before).astype(np.int32), length) + np.arange(int(length.sum()), dtype=np.int32)
 
 
-def _slice_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the distinct (head, next word) of each slice of texts.
+class _Lines(NamedTuple):
+    """Phrases of one to three words, a line each, sorted by first pair (or only word) and third word."""
 
-    The heads are all pairs, with '' as the next word where a piece ends; all words by themselves; and '' for the
-    number of words.
+    data: np.ndarray    #: the lines' bytes
+    end: np.ndarray     #: per line: the byte after its line break
+    size: np.ndarray    #: per line: its words
+    pair: np.ndarray    #: per line: hash of its first pair or only word
+    third: np.ndarray   #: per line: hash of its third word or 0
+    n: np.ndarray       #: per line: occurrences
+
+    def text(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes of some lines one after the other, and the end of each."""
+        length = np.diff(self.end, prepend=0)
+        return self.data[_ranges(self.end[at] - length[at], length[at])], np.cumsum(length[at])
+
+
+def _pair_hash(hashes: np.ndarray, at: np.ndarray, size: np.ndarray) -> np.ndarray:
+    second = hashes[np.minimum(at + 1, len(hashes) - 1)]
+    return np.where(size > 1, mix(mix(hashes[at]) + second), hashes[at])
+
+
+def _sorted_runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the keys, the last one first, and where each set of equal keys begins in it."""
+    order = np.lexsort(keys)
+    new = np.ones(len(order), bool)
+    new[1:] = False
+    for key in keys:
+        new[1:] |= key[order[1:]] != key[order[:-1]]
+    return order, np.flatnonzero(new)
+
+
+def _slice_lines(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """The distinct phrases of each slice of texts with their counts, packed per language and part.
+
+    Every word is a line, and so is every pair with the word after it, or alone where a piece ends.
     """
     for batch in batches:
         named = batch.column("lang").dictionary_encode()
         codes = named.indices.to_numpy(zero_copy_only=False)
         for words in split_words(batch.column("text"), _LETTERS, lower=True, limit=SLICE_BYTES):
-            lang = codes[words.first_row + words.row]
-            length = words.end - words.start
+            total = len(words.row)
+            if not total:
+                continue
             # The words of the slice, one blank after each, so that every phrase is one stretch of bytes.
+            length = words.end - words.start
             place = np.cumsum(length + 1) - length - 1
-            joined = _LOWER[words.data[np.minimum(_ranges(words.start, length + 1), max(len(words.data) - 1, 0))]]
+            joined = _LOWER[words.data[np.minimum(_ranges(words.start, length + 1), len(words.data) - 1)]]
             joined[place + length] = 0x20
 
-            def text(first: np.ndarray, bytes_: np.ndarray) -> pa.Array:
-                return strings(joined[_ranges(place[first], bytes_)], np.concatenate([[0], np.cumsum(bytes_)]))
-
-            def rows(at: np.ndarray, count: np.ndarray, size: int, ends: np.ndarray) -> Iterator[pa.RecordBatch]:
-                for k in range(0, len(at), SEND_ROWS):
-                    some, end = at[k: k + SEND_ROWS], ends[k: k + SEND_ROWS]
-                    follower = np.where(end, some, np.minimum(some + 2, len(lang) - 1))
-                    last = some + max(size, 1) - 1
-                    yield pa.RecordBatch.from_arrays(
-                        [named.dictionary.take(pa.array(lang[some])),
-                         text(some, (place[last] + length[last] - place[some]) * (size > 0)), text(follower, length[follower] * ~end),
-                         pa.array(count[k: k + SEND_ROWS].astype(np.int64))], ["lang", "head", "next", "n"])
-
-            _, first, count = np.unique(lang, return_index=True, return_counts=True)
-            yield from rows(first, count, 0, np.ones(len(first), bool))
-            _, first, count = np.unique(mix(words.hash + lang.astype(np.uint64)), return_index=True, return_counts=True)
-            yield from rows(first, count, 1, np.ones(len(first), bool))
-
             piece = np.cumsum(_ENDS[words.data])[words.start] + words.row
-            at = np.flatnonzero(piece[1:] == piece[:-1])
-            third = np.minimum(at + 2, len(lang) - 1)
-            ends = (at + 2 >= len(lang)) | (piece[third] != piece[at])
-            head = mix(windows(words.hash, 2)[at] + lang[at].astype(np.uint64)) if len(at) else np.empty(0, np.uint64)
-            after = np.where(ends, np.uint64(0), words.hash[third])
-            order = np.lexsort((after, head))
-            at, ends, head, after = at[order], ends[order], head[order], after[order]
-            new = np.ones(len(at), bool)
-            new[1:] = (head[1:] != head[:-1]) | (after[1:] != after[:-1])
-            first = np.flatnonzero(new)
-            yield from rows(at[first], np.diff(np.append(first, len(at))), 2, ends[first])
-
-
-def _stream_totals(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each head and of each head with its next word, from rows sorted by head, lang and next.
-
-    The last row of a batch may go on in the next one, so it is carried over with its count so far, next to
-    the occurrences of its head before it.
-    """
-    last, before = None, 0
-
-    def changes(table: pa.Table, *names: str) -> np.ndarray:
-        new = np.ones(table.num_rows, bool)
-        for i, name in enumerate(names):
-            column = table.column(name)
-            other = pc.not_equal(column.slice(1), column.slice(0, table.num_rows - 1)).to_numpy()
-            new[1:] = other if not i else new[1:] | other
-        return new
-
-    def found(table: pa.Table, at: np.ndarray, total: np.ndarray, whole: bool) -> pa.RecordBatch:
-        some = table.take(pa.array(at))
-        head = some.column("head").combine_chunks()
-        size = np.where(pc.equal(head, "").to_numpy(zero_copy_only=False), 0, 1 + pc.count_substring(head, " ").to_numpy())
-        phrase = pc.binary_join_element_wise(head, some.column("next").combine_chunks(), " ") if whole else head
-        return pa.RecordBatch.from_arrays(
-            [some.column("lang").combine_chunks(), pa.array((size + whole).astype(np.int32)), phrase, pa.array(total)],
-            ["lang", "words", "phrase", "n"])
-
-    def totals(table: pa.Table, before: int, close: bool) -> tuple[list[pa.RecordBatch], int, int]:
-        n = table.column("n").to_numpy()
-        heads = np.flatnonzero(changes(table, "head", "lang"))
-        runs = np.union1d(heads, np.flatnonzero(changes(table, "next")))
-        of_head, of_run = np.add.reduceat(n, heads), np.add.reduceat(n, runs)
-        of_head[0] += before
-        open_run, open_head = int(of_run[-1]), int(of_head[-1])
-        if not close:
-            heads, runs, of_head, of_run = heads[:-1], runs[:-1], of_head[:-1], of_run[:-1]
-        followed = pc.not_equal(table.column("next"), "").to_numpy()[runs]
-        keep = (of_run >= least) & followed
-        out = [found(table, runs[keep], of_run[keep], True)]
-        empty = pc.equal(table.column("head"), "").to_numpy()[heads]
-        keep = (of_head >= least) | empty
-        return out + [found(table, heads[keep], of_head[keep], False)], open_run, open_head - open_run
-
+            pairs = np.flatnonzero(piece[1:] == piece[:-1])
+            third = np.minimum(pairs + 2, total - 1)
+            more = (pairs + 2 < total) & (piece[third] == piece[pairs])
+            at = np.concatenate([np.arange(total), pairs])
+            size = np.concatenate([np.ones(total, np.int8), (2 + more).astype(np.int8)])
+            after = np.concatenate([np.zeros(total, np.uint64), np.where(more, words.hash[third], np.uint64(0))])
+            lang = codes[words.first_row + words.row][at]
+            pair = _pair_hash(words.hash, at, size)
+            group = (lang.astype(np.int64) * parts + (pair % np.uint64(parts)).astype(np.int64)) * 2 + (size == 1)
+            order, first = _sorted_runs(after, pair, group)
+            count = np.diff(np.append(first, len(order))).astype(np.uint32)
+            chosen = order[first]
+            at, lang, part = at[chosen], lang[chosen], group[chosen] // 2 % parts
+            last = at + size[chosen] - 1
+            bytes_ = place[last] + length[last] + 1 - place[at]
+            data, end = joined[_ranges(place[at], bytes_)], np.cumsum(bytes_)
+            data[end - 1] = 0x0A
+
+            groups = np.flatnonzero(np.append(True, (lang[1:] != lang[:-1]) | (part[1:] != part[:-1])))
+            stop = np.append(groups[1:], len(at))
+            from_, to = end[groups] - bytes_[groups], end[stop - 1]
+            packed = [pa.compress(count[a:b].tobytes() + data[c:d].tobytes(), "zstd", asbytes=True)
+                      for a, b, c, d in zip(groups, stop, from_, to)]
+            yield pa.RecordBatch.from_arrays(
+                [named.dictionary.take(pa.array(lang[groups])), pa.array(part[groups]), pa.array((stop - groups).astype(np.int32)),
+                 pa.array((to - from_).astype(np.int32)), pa.array(packed, pa.binary())], ["lang", "part", "lines", "bytes", "packed"])
+
+
+def _merged(data: np.ndarray, n: np.ndarray) -> _Lines:
+    """Lines with their counts added up."""
+    end = np.flatnonzero(data == 0x0A) + 1
+    words = next(split_words(strings(data, np.concatenate([[0], end])), _LETTERS, limit=len(data), rows=len(end)))
+    at = np.searchsorted(words.row, np.arange(len(end)))
+    size = np.diff(np.append(at, len(words.row)))
+    pair = _pair_hash(words.hash, at, size)
+    third = np.where(size > 2, words.hash[np.minimum(at + 2, len(words.hash) - 1)], np.uint64(0))
+    order, first = _sorted_runs(third, pair, size == 1)
+    whole = _Lines(data, end, size, pair, third, n)
+    chosen = order[first]
+    return _Lines(*whole.text(chosen), size[chosen], pair[chosen], third[chosen], np.add.reduceat(n[order], first))
+
+
+def _frequent(lang: str, lines: _Lines, least: int) -> Iterator[pa.RecordBatch]:
+    """The part's words, pairs and triples with enough occurrences, and its number of words."""
+    def rows(at: np.ndarray, n: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
+        data, end = lines.text(at)
+        text = pc.utf8_rtrim(strings(data, np.concatenate([[0], end])), "\n")
+        text = pa.array([" ".join(x.split(" ")[:k]) for x, k in zip(text.to_pylist(), size)], pa.string())
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(size.astype(np.int32)), text, pa.array(n)],
+                                          ["lang", "words", "phrase", "n"])
+
+    single = lines.size == 1
+    yield pa.RecordBatch.from_pylist([{"lang": lang, "words": 0, "phrase": "", "n": int(lines.n[single].sum())}],
+                                     schema=pa.schema([("lang", pa.string()), ("words", pa.int32()), ("phrase", pa.string()), ("n", pa.int64())]))
+    triples = np.flatnonzero((lines.size == 3) & (lines.n >= least))
+    yield rows(triples, lines.n[triples], np.full(len(triples), 3))
+    first = np.flatnonzero(np.append(True, (lines.pair[1:] != lines.pair[:-1]) | (single[1:] != single[:-1])))
+    n = np.add.reduceat(lines.n, first)
+    enough = n >= least
+    yield rows(first[enough], n[enough], np.minimum(lines.size[first[enough]], 2))
+
+
+def _part_counts(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The frequent phrases of each part, from lists sorted by language and part."""
+    key, data, n = None, [], []
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        table = pa.Table.from_batches([batch] if last is None else [last, batch])
-        out, n, before = totals(table, before, False)
-        yield from out
-        end = batch.slice(batch.num_rows - 1).to_pylist()[0] | {"n": n}
-        last = pa.RecordBatch.from_pylist([end], schema=batch.schema)
-    if last is not None:
-        yield from totals(pa.Table.from_batches([last]), before, True)[0]
+        for lang, part, lines, bytes_, packed in zip(*[batch.column(c) for c in ("lang", "part", "lines", "bytes", "packed")]):
+            if key != (lang.as_py(), part.as_py()):
+                if key:
+                    yield from _frequent(key[0], _merged(np.concatenate(data), np.concatenate(n)), least)
+                key, data, n = (lang.as_py(), part.as_py()), [], []
+            count = 4 * lines.as_py()
+            raw = pa.decompress(packed.as_buffer(), count + bytes_.as_py(), "zstd")
+            n.append(np.frombuffer(raw, np.uint32, lines.as_py()).astype(np.int64))
+            data.append(np.frombuffer(raw, np.uint8, offset=count))
+            if len(data) > 1 and sum(map(len, data[1:])) > max(MERGE_BYTES, len(data[0])):
+                merged = _merged(np.concatenate(data), np.concatenate(n))
+                data, n = [merged.data], [merged.n]
+    if key:
+        yield from _frequent(key[0], _merged(np.concatenate(data), np.concatenate(n)), least)
 
 
 def phrase_counts(documents: DataFrame, least: int = LEAST) -> DataFrame:
     """(lang, words, phrase, n) of all phrases of one to three words with at least ``least`` occurrences.
 
-    Words are lower-cased (A-Z) and joined by one blank. The empty phrase holds a language's number of words,
-    however few. Null texts are empty; a null lang is ``und``.
+    Words are lower-cased (A-Z) and joined by one blank. Empty phrases hold numbers of words, which add up to
+    the language's. Null texts are empty; a null lang is ``und``.
     """
     texts = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    followed = texts.mapInArrow(_slice_counts, _FOLLOWED).repartition("head", "lang")
-    return followed.sortWithinPartitions("head", "lang", "next").mapInArrow(lambda batches: _stream_totals(batches, least), _COUNTS)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + size // PART_BYTES
+    lists = texts.mapInArrow(lambda batches: _slice_lines(batches, parts), _PACKED).repartition("lang", "part")
+    return lists.sortWithinPartitions("lang", "part").mapInArrow(lambda batches: _part_counts(batches, least), _COUNTS)
 
 
 def score_phrases(counts: DataFrame, explained: int = EXPLAINED) -> DataFrame:
@@ -191,7 +227,7 @@ def score_phrases(counts: DataFrame, explained: int = EXPLAINED) -> DataFrame:
     around = (inner.groupBy("lang", F.array_join(F.slice("_words", F.col("_from"), F.col("_size")), " ").alias("phrase"))
               .agg(F.max("n").alias("_longer")))
     left = weakest.join(around.hint("merge"), ["lang", "phrase"], "left").where(f"_longer is null or 100 * _longer < {explained} * a")
-    words = counts.where("words = 0").select("lang", "n")
+    words = counts.where("words = 0").groupBy("lang").agg(F.sum("n").alias("n"))
     return left.join(words, "lang").select("lang", "phrase", "a", "_cut.l", "_cut.r", "n", "_cut.score")
 
 

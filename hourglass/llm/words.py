@@ -56,12 +56,12 @@ def utf8(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]: offsets[-1]], offsets - offsets[0]
 
 
-def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges that hold at most ``limit`` bytes, or one row."""
+def slices(offsets: np.ndarray, limit: int = SLICE_BYTES, rows: int = SLICE_ROWS) -> Iterator[tuple[int, int]]:
+    """Row ranges that hold at most ``limit`` bytes and ``rows`` rows, or one row."""
     first, n = 0, len(offsets) - 1
     while first < n:
         last = int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1
-        last = min(max(last, first + 1), n, first + SLICE_ROWS)
+        last = min(max(last, first + 1), n, first + rows)
         yield first, last
         first = last
 
@@ -98,11 +98,11 @@ def mix(values: np.ndarray, salt: int = 0) -> np.ndarray:
 
 
 def split_words(texts: pa.Array | pa.ChunkedArray, letters: np.ndarray = NOT_BLANK, lower: bool = False,
-                limit: int = SLICE_BYTES) -> Iterator[Words]:
+                limit: int = SLICE_BYTES, rows: int = SLICE_ROWS) -> Iterator[Words]:
     """Words of every text: maximal runs of ``letters`` bytes; ``lower`` folds A-Z in the hashes."""
     data, offsets = utf8(texts)
     values = _byte_values(lower)
-    for first, last in slices(offsets, limit):
+    for first, last in slices(offsets, limit, rows):
         part = data[offsets[first]: offsets[last]]
         at = offsets[first: last + 1] - offsets[first]
         inside = letters[part]

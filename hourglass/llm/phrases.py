@@ -37,10 +37,10 @@ BEST = 2000
 NO_LANGUAGE = "und"
 
 #: Bytes of text counted at once.
-SLICE_BYTES = 3_000_000
+SLICE_BYTES = 1_500_000
 #: Bytes of text for each part of the first stream, and bytes of lines after which a part is counted in between.
-PART_BYTES = 8_000_000
-MERGE_BYTES = 48_000_000
+PART_BYTES = 3_000_000
+MERGE_BYTES = 16_000_000
 
 #: Characters that end a piece of text; phrases don't cross them. Blanks and tabs only end words.
 _ENDS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))

@@ -35,7 +35,7 @@ def _plain(rows, longest, best):
             for lang, rows in scored.items() for i, (score, a, text, l, r) in enumerate(sorted(rows)[:best], 1)}
 
 
-@pytest.mark.parametrize("slice_bytes", [6_000_000, 3000])
+@pytest.mark.parametrize("slice_bytes", [1_500_000, 3000])
 def test_phrases_equal_plain_counting(spark, monkeypatch, slice_bytes):
     monkeypatch.setattr(phrases, "SLICE_BYTES", slice_bytes)
     draw = random.Random(5)

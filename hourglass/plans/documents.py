@@ -48,10 +48,10 @@ def write_documents(spark: SparkSession, root: str, target: str | None = None) -
 
 
 def document_readback_counts(spark: SparkSession, root: str, documents_path: str | None = None) -> DataFrame:
-    """Documents and summed page views per customer, read back from the written JSON text."""
+    """Documents, written files that hold them and summed page views per customer, read back from the JSON text."""
     path = documents_path or write_documents(spark, root)
     return (read_document_lines(spark, path).groupBy("customer")
-            .agg(F.count(F.lit(1)).alias("documents"), F.sum("page_views").alias("page_views")))
+            .agg(F.count(F.lit(1)).alias("documents"), F.count_distinct("file").alias("files"), F.sum("page_views").alias("page_views")))
 
 
 def document_files_per_customer(spark: SparkSession, root: str, documents_path: str | None = None) -> DataFrame:
@@ -62,7 +62,8 @@ def document_files_per_customer(spark: SparkSession, root: str, documents_path:
             .agg(F.count(F.lit(1)).alias("documents"), F.count_distinct("file").alias("files")))
 
 
-document_readback_counts_sql = """
+# How the documents are spread over files is open, so the files are not part of this.
+documents_per_customer_sql = """
 WITH b AS (SELECT customer, url, date_trunc('hour', ts) AS h FROM page_views WHERE ts IS NOT NULL)
 SELECT customer, count(DISTINCT (url, h))::BIGINT AS documents, count(*)::BIGINT AS page_views
 FROM b GROUP BY customer

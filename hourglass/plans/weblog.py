@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from hourglass.functions.time import local_wall_clock, ntz_hour_start, ntz_week_start
 from hourglass.session import ensure_utc, new_work_dir
@@ -47,6 +47,25 @@ def requests_per_local_week(spark: SparkSession, root: str) -> DataFrame:
                     "requests"))
 
 
+def requests_per_local_day(spark: SparkSession, root: str) -> DataFrame:
+    """Valid requests of every Los Angeles date from the first to the last, days without any included.
+
+    A day has 23 or 25 hours when the clocks change, so ``requests_per_hour`` compares days fairly. The lines
+    are counted per day first; the gaps are filled between neighbours of that short list.
+    """
+    local = F.to_date(local_wall_clock("event_time", LOCAL_ZONE))
+    counted = access_log_parse(spark, root).groupBy(local.alias("first")).agg(F.count(F.lit(1)).alias("n"))
+    last = F.coalesce(F.date_sub(F.lead("first").over(Window.orderBy("first")), 1), F.col("first"))
+    days = counted.withColumn("last", last).select("first", "n", F.explode(F.sequence("first", "last")).alias("day"))
+
+    def midnight(day: Column) -> Column:
+        return F.unix_seconds(F.to_utc_timestamp(day.cast("timestamp"), LOCAL_ZONE))
+
+    hours = (midnight(F.date_add("day", 1)) - midnight(F.col("day"))) / 3600
+    return (days.select("day", F.when(F.col("day") == F.col("first"), F.col("n")).otherwise(0).alias("requests"), hours.alias("day_hours"))
+            .withColumn("requests_per_hour", F.col("requests") / F.col("day_hours")))
+
+
 # Reference SQL (DuckDB).
 
 access_log_parse_sql = r"""
@@ -74,3 +93,13 @@ w AS (SELECT CAST(date_trunc('week', timezone('America/Los_Angeles', event_time)
 SELECT week_start, week_start + INTERVAL 7 DAYS AS next_week_start, count(*)::BIGINT AS requests
 FROM w GROUP BY week_start
 """
+
+requests_per_local_day_sql = f"""
+WITH a AS ({access_log_parse_sql}),
+d AS (SELECT CAST(timezone('America/Los_Angeles', event_time) AS DATE) AS day, count(*) AS n FROM a GROUP BY 1),
+r AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d),
+h AS (SELECT day, epoch(timezone('America/Los_Angeles', CAST(day + 1 AS TIMESTAMP))
+                        - timezone('America/Los_Angeles', CAST(day AS TIMESTAMP))) / 3600 AS day_hours FROM r)
+SELECT day, coalesce(n, 0)::BIGINT AS requests, day_hours, coalesce(n, 0) / day_hours AS requests_per_hour
+FROM h LEFT JOIN d USING (day)
+"""

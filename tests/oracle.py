@@ -8,6 +8,7 @@ import os
 from collections import Counter
 
 import duckdb
+from pyspark.sql import Row
 
 TABLES = ["page_views", "social_totals", "access_log", "airports", "airport_freq", "runways", "countries",
           "case_reports", "flight_risk", "death_counts", "death_totals", "vaccination_uptake"]
@@ -34,6 +35,8 @@ def norm(v, digits=6):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):

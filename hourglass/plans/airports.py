@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from hourglass.functions.maps import repeated_sorted
 from hourglass.operators import counting, relational as R
 from hourglass.operators.reshape import transpose_row
+from hourglass.operators.selection import exact_median
 from hourglass.session import new_work_dir
 from hourglass.sinks.files import replace_parquet
 from hourglass.sources import read_table
@@ -253,7 +254,7 @@ def runway_length_stats(spark: SparkSession, root: str) -> DataFrame:
     length = F.col("length_ft")
     return open_runways.agg(F.max(length).alias("max_length"), F.min(length).alias("min_length"),
                             F.avg(length).alias("mean_length"),
-                            F.median(length).cast("double").alias("median_length"))
+                            F.lit(exact_median(open_runways, "length_ft")).cast("double").alias("median_length"))
 
 
 def runway_length_stats_long(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
 
@@ -33,6 +34,44 @@ def write_partitioned_parquet(df: DataFrame, path: str, partition_by: Sequence[s
      .parquet(path))
 
 
+def write_in_files(df: DataFrame, path: str, files: int) -> None:
+    """Write ``df`` as exactly ``files`` Parquet files whose row counts differ by one at most.
+
+    Rows are numbered within their tasks, the tasks' sizes give each task's first number, and every number
+    belongs to one file in turn. ``df`` is computed twice and must have at least ``files`` rows.
+    """
+    numbered = df.withColumns({"_task": F.spark_partition_id(), "_row": F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))})
+    sizes = sorted(map(tuple, numbered.groupBy("_task").count().collect()))
+    if sum(n for _, n in sizes) < files:
+        raise ValueError(f"{sum(n for _, n in sizes)} rows don't fill {files} files")
+    starts = [(task, sum(n for _, n in sizes[:i]) % files) for i, (task, n) in enumerate(sizes)]
+    first = df.sparkSession.createDataFrame(starts, "_task int, _first long")
+    filed = numbered.join(F.broadcast(first), "_task").withColumn("file", (F.col("_first") + F.col("_row")) % files)
+    filed.drop("_task", "_row", "_first").repartition("file").write.mode("overwrite").partitionBy("file").parquet(path)
+
+
+def append_new_rows(rows: DataFrame, path: str, day: str) -> int:
+    """Add the rows that the table at ``path`` doesn't hold yet, each once; return how many there were.
+
+    The table is partitioned by the date of the column ``day``, and only the dates of ``rows`` are read. Rows are
+    equal if all columns are, null to null. Adding rows again changes nothing, so a load that failed is repaired
+    by running it again. One writer at a time.
+    """
+    date = "stored_date"
+    dated = rows.distinct().withColumn(date, F.coalesce(F.to_date(day).cast("string"), F.lit("none")))
+    dates = [r[0] for r in dated.select(date).distinct().collect()]
+    try:
+        stored = rows.sparkSession.read.schema(dated.schema).parquet(path).where(F.col(date).isin(dates))
+        dated = dated.join(stored, [dated[c].eqNullSafe(stored[c]) for c in dated.columns], "left_anti")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    added = Observation()
+    (dated.observe(added, F.count(F.lit(1)).alias("rows")).hint("rebalance", date)
+     .write.mode("append").partitionBy(date).parquet(path))
+    return added.get["rows"]
+
+
 def replace_parquet(df: DataFrame, path: str) -> str | None:
     """Write ``df`` in place of the table at ``path``, which ``df`` may read itself.
 

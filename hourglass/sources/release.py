@@ -49,11 +49,13 @@ def typed(text: Column, kind: T.DataType, time_formats: Sequence[str] = ()) -> C
     return F.when(text.rlike(pattern), text.try_cast(kind))
 
 
-def read_release(spark: SparkSession, path: str, schema: T.StructType, time_formats: Sequence[str] = ()) -> DataFrame:
+def read_release(spark: SparkSession, path: str, schema: T.StructType, time_formats: Sequence[str] = (),
+                 required: Sequence[str] = ()) -> DataFrame:
     """All records of a file or a folder of files as rows of ``schema``, plus ``fits``, record and reason.
 
     Columns are found by their names in the header; further columns are ignored. A missing column, or files
-    of one folder with different headers, fail the job. Where ``fits`` is false the row is only the record.
+    of one folder with different headers, fail the job. Empty text is null in columns that don't hold text. A
+    record without a value for a ``required`` column doesn't fit. Where ``fits`` is false the row is only the record.
     """
     names = spark.read.options(**_READING).csv(path).columns
     missing = set(schema.fieldNames()) - set(names)
@@ -63,7 +65,7 @@ def read_release(spark: SparkSession, path: str, schema: T.StructType, time_form
     read = spark.read.schema(texts).options(**_READING).csv(path)
     text = {name: F.when(F.col(f"`{name}`") == _EMPTY, F.lit("")).otherwise(F.col(f"`{name}`")) for name in names}
     value = {f.name: typed(text[f.name], f.dataType, time_formats) for f in schema}
-    wrong = [F.when(text[f.name].isNotNull() & value[f.name].isNull(), F.lit(f.name)) for f in schema]
+    wrong = [F.when(value[f.name].isNull() & ((text[f.name] != "") | F.lit(f.name in required)), F.lit(f.name)) for f in schema]
     reason = F.when(F.col(_MALFORMED).isNotNull(), F.lit("number of fields")).otherwise(F.coalesce(*wrong))
     record = F.coalesce(F.col(_MALFORMED), F.to_csv(F.struct(*[text[n].alias(n) for n in names]), {"escape": '"'}))
     rows = read.select(reason.alias(REASON), record.alias(RECORD), *[value[f.name].alias(f.name) for f in schema])

@@ -6,8 +6,8 @@ the sum, over the groups, of the smaller count. An R-tree over the points keeps
 group in every leaf, so whole leaves are ruled out by the same sum.
 
 Equal sets are one point from the start. Points are dealt to tasks by their first shingles in one
-global order: sets that similar always share one of them. Trees over these small groups give
-candidate links, which split the points into clusters; the few points that have a cluster then meet
+global order: sets that similar always share one of them. Routes that no other point of similar size
+shares are dropped; the others fetch the points' counts. Trees over these small groups give candidate links, which split the points into clusters; the few points that have a cluster then meet
 with their whole sets, and a pair counts only after its exact intersection is known. Pairs that are
 already connected are not looked at again, so a group of copies costs about one check per copy.
 """
@@ -31,12 +31,13 @@ from hourglass.sources.tables import table_path
 SHINGLE = 4
 #: Least similarity of two linked sets, in percent.
 SIMILAR = 85
-#: Groups of the points that travel with each routing shingle.
-GROUPS = 16
+#: A point has a group for every 8 to 16 of its set's shingles, and at least this many: with fewer, the
+#: counts of large unrelated sets look alike.
+LEAST_GROUPS = 16
 #: Points in a leaf.
 LEAF = 32
-#: A cluster of more points is cut into cells by size and by hash, compared cell by cell.
-CELL_POINTS = 6000
+#: A cluster with more shingles is cut into cells by size and by hash, compared cell by cell.
+CELL_SHINGLES = 3_000_000
 #: Points with a cluster are broadcast to the scan of their texts up to this number; more are joined.
 BROADCAST_POINTS = 500_000
 
@@ -74,31 +75,59 @@ class Sets:
         #: Equal sets have equal points.
         self.point = mix(total, 2).view(np.int64)
 
-    def counts(self, groups: int) -> np.ndarray:
-        slot = self.member * groups + (self.shingles % np.uint64(groups)).astype(np.int64)
-        return np.bincount(slot, minlength=len(self.row) * groups).reshape(-1, groups)
+    def counts(self, level: np.ndarray, chosen: np.ndarray) -> pa.Array:
+        """The group counts of each set at its ``level``; null for sets that are not ``chosen``."""
+        packed = np.full(len(self.row), None, object)
+        for one in np.unique(level[chosen]):
+            own = np.flatnonzero(chosen & (level == one))
+            place = np.full(len(self.row), -1)
+            place[own] = np.arange(len(own))
+            inside = place[self.member] >= 0
+            groups = _groups(int(one))
+            slot = place[self.member[inside]] * groups + (self.shingles[inside] % np.uint64(groups)).astype(np.int64)
+            counts = np.minimum(np.bincount(slot, minlength=len(own) * groups), 255).astype(np.uint8).reshape(-1, groups)
+            packed[own] = [row.tobytes() for row in counts]
+        return pa.array(packed, pa.binary())
 
 
-def _scale(size: np.ndarray) -> np.ndarray:
-    """Shingles that one step of a stored count stands for, so that counts fit in a byte."""
-    return 1 + size // 2000
+def _level(size: np.ndarray) -> np.ndarray:
+    """Sets of 2^level and more shingles, up to twice as many, have equally many groups."""
+    return np.frexp(size.astype(np.float64))[1].astype(np.int64) - 1
 
 
-def _count_sets(size: int):
+def _groups(level: int) -> int:
+    return max(LEAST_GROUPS, (1 << level) // 8)
+
+
+def _next_level(size: np.ndarray, similar: int) -> tuple[np.ndarray, np.ndarray]:
+    """The level of the largest set that can be similar, and whether it is another than the set's own."""
+    level = _level(size * 100 // similar)
+    return level, level > _level(size)
+
+
+def _count_sets(size: int, similar: int):
+    """Per document: its number of shingles, its point, and the group counts at its level and the next."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in split_words(batch.column("text"), lower=True):
                 sets = Sets(words, size)
                 n, point = np.zeros(words.n_rows, np.int64), np.zeros(words.n_rows, np.int64)
                 n[sets.row], point[sets.row] = sets.size, sets.point
+                place = np.full(words.n_rows, -1)
+                place[sets.row] = np.arange(len(sets.row))
+                place = pa.array(place, mask=place < 0)
+                own = sets.counts(_level(sets.size), np.ones(len(sets.row), bool))
+                raised = sets.counts(*_next_level(sets.size, similar))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(words.first_row, words.n_rows), pa.array(n),
-                     pa.array(point, mask=n == 0)], ["doc_id", "n_shingles", "point"])
+                     pa.array(point, mask=n == 0), own.take(place), raised.take(place)],
+                    ["doc_id", "n_shingles", "point", "counts", "raised_counts"])
     return count
 
 
 def _routes(frequent: np.ndarray, size: int, similar: int):
-    """One row per point and routing shingle, with the point's group counts."""
+    """One row per point and routing shingle."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,23 +135,42 @@ def _routes(frequent: np.ndarray, size: int, similar: int):
                 sets = Sets(words, size, frequent)
                 if not len(sets.row):
                     continue
-                point = sets.point
-                once = np.zeros(len(point), bool)
-                once[np.unique(point, return_index=True)[1]] = True
+                once = np.zeros(len(sets.point), bool)
+                once[np.unique(sets.point, return_index=True)[1]] = True
                 n = sets.size
                 first = np.where(once, n - (similar * n + 99) // 100 + 1, 0)
                 place = np.arange(len(sets.shingles)) - np.repeat(sets.begin, n)
                 at = np.flatnonzero(place < np.repeat(first, n))
                 member = sets.member[at]
-                step = _scale(n)[:, None]
-                counts = np.minimum(-(-sets.counts(GROUPS) // step), 255).astype(np.uint8)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(sets.shingles[at].view(np.int64)), pa.array(point[member]), pa.array(n[member].astype(np.int32)),
-                     binaries(counts[member].reshape(-1), np.arange(len(at) + 1) * GROUPS)],
-                    ["shingle", "point", "n", "counts"])
+                    [pa.array(sets.shingles[at].view(np.int64)), pa.array(n[member].astype(np.int32)), pa.array(sets.point[member])],
+                    ["shingle", "n", "point"])
     return route
 
 
+def _shared_routes(similar: int):
+    """Keep routes that another point of similar size shares, from rows sorted by shingle, size and point.
+
+    A route belongs to the level of its set, and also to the next if a similar set may lie there.
+    """
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _grouped(batches, ["shingle"]):
+            shingle, n, point = (table[x].to_numpy() for x in ("shingle", "n", "point"))
+            new = np.ones(len(point), bool)
+            new[1:] = (point[1:] != point[:-1]) | (shingle[1:] != shingle[:-1])
+            shingle, n, point = shingle[new], n[new].astype(np.int64), point[new]
+            near = (shingle[1:] == shingle[:-1]) & (100 * n[:-1] >= similar * n[1:])
+            keep = np.append(near, False) | np.append(False, near)
+            shingle, n, point = shingle[keep], n[keep], point[keep]
+            level, raised = _next_level(n, similar)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(x)) for x in (
+                    (_level(n), level[raised]), (shingle, shingle[raised]), (point, point[raised]), (n, n[raised]),
+                    (np.zeros(len(n), bool), np.ones(int(raised.sum()), bool)))], ["level", "shingle", "point", "n", "raised"])
+    return shared
+
+
 class CountTree:
     """A packed R-tree over count vectors: points in order of size, leaves with their largest counts."""
 
@@ -199,41 +247,47 @@ def _grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.
 
 
 def _candidates(similar: int):
-    """Connect the points of each routing shingle that may be similar."""
+    """Connect the points of each level and routing shingle that may be similar."""
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _grouped(batches, ["shingle"]):
-            shingle, point = table["shingle"].to_numpy(), table["point"].to_numpy()
-            new = np.ones(len(point), bool)
-            new[1:] = (point[1:] != point[:-1]) | (shingle[1:] != shingle[:-1])
-            size = np.diff(np.append(runs(shingle[new]), new.sum()))
-            at = np.flatnonzero(new)[np.repeat(size > 1, size)]
-            size = size[size > 1]
-            if not len(at):
-                continue
-            point, n = point[at], table["n"].to_numpy()[at].astype(np.int64)
-            packed = table["counts"].combine_chunks().take(pa.array(at))
-            packed = packed.chunk(0) if isinstance(packed, pa.ChunkedArray) else packed
-            begin = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset]
-            counts = np.frombuffer(packed.buffers()[2], np.uint8)[begin: begin + len(at) * GROUPS].reshape(-1, GROUPS)
-            counts = np.where(counts == 255, 1 << 30, counts * _scale(n)[:, None])
-            group = np.repeat(np.arange(len(size)), size)
-            small = np.repeat(size <= 8, size)
-            a, b = [], []
-            for step in range(1, min(8, len(at))):
-                one = np.flatnonzero((group[step:] == group[:-step]) & small[step:])
-                shared = np.minimum(counts[one], counts[one + step]).sum(1)
-                one = one[shared * (100 + similar) >= similar * (n[one] + n[one + step])]
-                a.append(point[one])
-                b.append(point[one + step])
-            end = np.cumsum(size)
-            for k in np.flatnonzero(size > 8):
-                rows = slice(end[k] - size[k], end[k])
-                one, other = CountTree(n[rows], counts[rows], similar).forest()
-                a.append(point[rows][one])
-                b.append(point[rows][other])
-            a, b = np.concatenate(a), np.concatenate(b)
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+        for table in _grouped(batches, ["level", "shingle"]):
+            level = table["level"].to_numpy()
+            begin = runs(level)
+            for first, last in zip(begin, np.append(begin[1:], len(level))):
+                yield from of_level(table.slice(first, last - first), _groups(int(level[first])))
+
+    def of_level(table: pa.Table, groups: int) -> Iterator[pa.RecordBatch]:
+        shingle, point = table["shingle"].to_numpy(), table["point"].to_numpy()
+        new = np.ones(len(point), bool)
+        new[1:] = (point[1:] != point[:-1]) | (shingle[1:] != shingle[:-1])
+        size = np.diff(np.append(runs(shingle[new]), new.sum()))
+        at = np.flatnonzero(new)[np.repeat(size > 1, size)]
+        size = size[size > 1]
+        if not len(at):
+            return
+        point, n = point[at], table["n"].to_numpy()[at].astype(np.int64)
+        packed = table["counts"].combine_chunks().take(pa.array(at))
+        packed = packed.chunk(0) if isinstance(packed, pa.ChunkedArray) else packed
+        begin = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset]
+        counts = np.frombuffer(packed.buffers()[2], np.uint8)[begin: begin + len(at) * groups].reshape(-1, groups)
+        counts = np.where(counts == 255, 1 << 30, counts.astype(np.int32))
+        group = np.repeat(np.arange(len(size)), size)
+        small = np.repeat(size <= 8, size)
+        a, b = [], []
+        for step in range(1, min(8, len(at))):
+            one = np.flatnonzero((group[step:] == group[:-step]) & small[step:])
+            shared = np.minimum(counts[one], counts[one + step]).sum(1)
+            one = one[shared * (100 + similar) >= similar * (n[one] + n[one + step])]
+            a.append(point[one])
+            b.append(point[one + step])
+        end = np.cumsum(size)
+        for k in np.flatnonzero(size > 8):
+            rows = slice(end[k] - size[k], end[k])
+            one, other = CountTree(n[rows], counts[rows], similar).forest()
+            a.append(point[rows][one])
+            b.append(point[rows][other])
+        a, b = np.concatenate(a), np.concatenate(b)
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
     return candidates
 
 
@@ -293,16 +347,16 @@ def _links(similar: int):
 def _cells(points: DataFrame, similar: int) -> DataFrame:
     """Deal each cluster's points (cluster, point, n) to ``cells`` so that every similar pair meets in one.
 
-    A cluster within CELL_POINTS is one cell. In a larger one, sets of similar size meet in size
+    A cluster within CELL_SHINGLES is one cell. In a larger one, sets of similar size meet in size
     bands (each set is in its own band and the next); a band that is still too large is cut by hash,
     and each pair of its parts is a cell.
     """
     band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / similar) * 1.0000001)).cast("long")
-    sizes = points.groupBy("cluster").agg(F.count("*").alias("points"))
+    sizes = points.groupBy("cluster").agg(F.sum("n").alias("shingles"))
     points = points.join(sizes, "cluster").withColumn(
-        "band", F.explode(F.when(F.col("points") <= CELL_POINTS, F.array(F.lit(0).cast("long"))).otherwise(F.array(band, band + 1))))
-    bands = (points.where(F.col("points") > CELL_POINTS).groupBy("cluster", "band")
-             .agg(F.ceil(F.count("*") / CELL_POINTS).alias("parts")))
+        "band", F.explode(F.when(F.col("shingles") <= CELL_SHINGLES, F.array(F.lit(0).cast("long"))).otherwise(F.array(band, band + 1))))
+    bands = (points.where(F.col("shingles") > CELL_SHINGLES).groupBy("cluster", "band")
+             .agg(F.ceil(F.sum("n") / CELL_SHINGLES).alias("parts")))
     points = points.join(bands, ["cluster", "band"], "left").fillna(1, ["parts"])
     part = F.pmod(F.xxhash64("point"), F.col("parts"))
     cells = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1),
@@ -321,11 +375,18 @@ def similar_documents(documents: DataFrame, similar: int = SIMILAR, shingle: int
     spark = documents.sparkSession
     documents = documents.select("doc_id", "text")
     folder = new_work_dir(spark, "similar-documents")
-    documents.mapInArrow(_count_sets(shingle), "doc_id long, n_shingles long, point long").write.parquet(f"{folder}/points")
+    (documents.mapInArrow(_count_sets(shingle, similar), "doc_id long, n_shingles long, point long, counts binary, raised_counts binary")
+     .write.parquet(f"{folder}/points"))
     counted = spark.read.parquet(f"{folder}/points")
     frequent = frequent_ngrams(documents, shingle, lower=True)
-    routes = documents.mapInArrow(_routes(frequent, shingle, similar), "shingle long, point long, n int, counts binary")
-    candidates = (routes.repartition("shingle").sortWithinPartitions("shingle", "point")
+    routes = (documents.mapInArrow(_routes(frequent, shingle, similar), "shingle long, n int, point long")
+              .repartition("shingle").sortWithinPartitions("shingle", "n", "point")
+              .mapInArrow(_shared_routes(similar), "level long, shingle long, point long, n long, raised boolean"))
+    vectors = counted.where("point is not null").groupBy("point").agg(
+        F.any_value("counts").alias("counts"), F.any_value("raised_counts").alias("raised_counts"))
+    candidates = (routes.join(vectors, "point")
+                  .select("level", "shingle", "point", "n", F.when(F.col("raised"), F.col("raised_counts")).otherwise(F.col("counts")).alias("counts"))
+                  .repartition("level", "shingle").sortWithinPartitions("level", "shingle", "point")
                   .mapInArrow(_candidates(similar), "a long, b long"))
     clusters = connected_components(candidates).select(F.col("node").alias("point"), F.col("component").alias("cluster"))
     # Of equal sets one document stands for all.

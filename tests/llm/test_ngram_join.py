@@ -55,14 +55,34 @@ def made_up(n, seed):
     return rows
 
 
-@pytest.mark.parametrize("cell_points", [ngram_join.CELL_POINTS, 5])
-def test_matches_all_pairs(spark, monkeypatch, cell_points):
-    monkeypatch.setattr(ngram_join, "CELL_POINTS", cell_points)
+@pytest.mark.parametrize("cell_shingles", [ngram_join.CELL_SHINGLES, 500])
+def test_matches_all_pairs(spark, monkeypatch, cell_shingles):
+    monkeypatch.setattr(ngram_join, "CELL_SHINGLES", cell_shingles)
     rows = made_up(500, 1)
     got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected(rows)
 
 
+@pytest.mark.parametrize("cell_shingles", [ngram_join.CELL_SHINGLES, 20_000])
+def test_long_texts_match_all_pairs(spark, monkeypatch, cell_shingles):
+    """Invented texts of 1,700 to 4,300 words from few words, some of them edited copies around the least similarity."""
+    monkeypatch.setattr(ngram_join, "CELL_SHINGLES", cell_shingles)
+    draw, rows = random.Random(2), []
+    for doc in range(90):
+        if rows and draw.random() < 0.6:
+            words = draw.choice(rows)[1].split()
+            for _ in range(draw.randrange(len(words) // 22)):
+                words[draw.randrange(len(words))] = "new"
+            words += words[:50] * draw.randrange(6)
+        else:
+            words = [f"w{draw.randrange(60)}" for _ in range(draw.randrange(1700, 4000))]
+        rows.append((doc, " ".join(words)))
+    want = expected(rows)
+    assert 20 < len({component for _, component in want.values()}) < 80
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     frame = spark.createDataFrame([(4, "a b c d e", 1), (4, "a b c d e", 1), (None, "a b c d e", 2), (None, None, 3)],
                                   "doc_id long, text string, n_shingles int")

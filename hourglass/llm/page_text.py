@@ -49,6 +49,13 @@ _ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
 _BLANK = re.compile(r"[\x20\x09-\x0D]+")
 
 
+def _stays_open(token: re.Match) -> bool:
+    """Whether a comment, script or the like has no end, so that the rest of the page belongs to it."""
+    if token[0].startswith("<!--"):
+        return not token[0].endswith("-->")
+    return token[1] is not None and not re.search(rf"</{token[1]}\s*>\Z", token[0], re.I)
+
+
 def page_blocks(page: str) -> list[tuple[int, str]]:
     """(node, text) of each block of a page's article, in page order; node is a hash of its path.
 
@@ -66,7 +73,11 @@ def page_blocks(page: str) -> list[tuple[int, str]]:
                 found.append((stack[-1][1], stack[-1][3], text))
             parts.clear()
 
-    for token in _TOKEN.finditer(page):
+    # Nothing after the last '>' can be a tag. Looking for one there would start over at every '<'.
+    last, rest = page.rfind(">") + 1, None
+    for token in _TOKEN.finditer(page, 0, last):
+        if token.end() == last and _stays_open(token):
+            rest = ""
         if token.start() > at:
             parts.append(page[at:token.start()])
         at = token.end()
@@ -105,7 +116,7 @@ def page_blocks(page: str) -> list[tuple[int, str]]:
             _, path, aside, inside = stack[-1]
         stack.append((tag, f"{path}>{'.'.join([tag, *sorted(names)])}", aside or off,
                       inside or tag in ("article", "main") or "main" in names))
-    parts.append(page[at:])
+    parts.append(page[at:].partition("<!--")[0] if rest is None else rest)
     flush()
     marked = any(inside for _, inside, _ in found)
     return [(xxhash.xxh64_intdigest(path) >> 1, text) for path, inside, text in found if inside or not marked]

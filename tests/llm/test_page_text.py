@@ -1,7 +1,8 @@
 import html
 import re
+import time
 
-from hourglass.llm.page_text import extract_text, page_texts
+from hourglass.llm.page_text import extract_text, page_blocks, page_texts
 
 
 def text_of(spark, *pages, host="https://site.example/"):
@@ -43,3 +44,13 @@ def test_tables(spark, sf001, odd):
             want = "\n".join(x for x in (" ".join(re.split(r"[ \t-\r]+", html.unescape(re.sub(r"<[^>]*>", " ", b)))).strip() for b in blocks) if x)
             assert row.text == want and row.n_chars == len(want)
     assert extract_text(spark.read.parquet(f"{odd}/pages.parquet").limit(0)).count() == 0
+
+
+def test_broken_markup_takes_linear_time_and_keeps_its_text():
+    for broken in ("a <b " * 200_000, "a <b " * 200_000 + "</p>", "<!x " * 200_000, "<p>text</p>" + "<a href=" * 100_000):
+        start = time.process_time()
+        page_blocks(broken)
+        assert time.process_time() - start < 1
+    open_ends = {"<p>one<p>two <b": ["one", "two <b"], "<p>one<!-- a > b": ["one"], "<p>one</p> two <!-- b": ["one", "two"], "<p>one<!-- > --> two": ["one two"],
+                 "<p>one<script>if (a > b) c": ["one"], "<p>one<SCRIPT>a > b</script >two": ["onetwo"], "1 < 2": ["1 < 2"], "": []}
+    assert {page: [text for _, text in page_blocks(page)] for page in open_ends} == open_ends

@@ -1,9 +1,9 @@
 """Extract the main text of web pages with a style tree per site.
 
-The pages of one host are merged into a tree of presentation nodes: an element's path of tag and class
-names. A node is important when what it shows differs from page to page. Nodes whose text hardly
-changes over a site's pages (low entropy) are removed from each page, with everything below
-them, as are elements that say by name that they hold no article text.
+The pages of one host are merged into a tree: elements at the same path of tag and class names are one node.
+A node's importance is the entropy, over the site's pages, of what it shows and of the children that it
+lays out. Branches of low importance are removed from each page, as are elements that say by name that they
+hold no article text.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,20 +20,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hourglass.session import new_work_dir
 from hourglass.sources.tables import table_path
 
-#: A node is judged once a site has so many different pages with it.
-LEAST_PAGES = 20
-#: Nodes below this share of the largest possible entropy are removed.
+#: Branches below this importance, of at most 1, are removed.
 LEAST_IMPORTANCE = 0.1
-#: So many unimportant nodes are broadcast at most; more are joined by host.
-BROADCAST_NODES = 100_000
+#: Weight of a node's contents against its layouts, to the power of the number of layouts.
+CONTENTS = 0.9
+#: So many unimportant nodes travel with the job at most, 8 bytes each; more are joined to their pages.
+SENT_NODES = 1_000_000
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|object|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+_HREF = re.compile(r"\bhref\s*=", re.I)
 #: Elements that never hold article text.
 _ASIDE_TAGS = {"nav", "footer", "aside", "form", "button", "menu", "dialog"}
 #: Class, id and role names of menus, headers, footers, sidebars, notices, adverts, forms and comments.
@@ -44,9 +47,34 @@ _ASIDE_NAMES = re.compile(
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
            "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br"}
 _VOID = {"area", "base", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr", "br"}
-#: A new one of these ends an open one of the same group.
-_ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+#: A new one of these ends an open one of the same group, unless a container was opened in between.
+_ENDS = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
+_CONTAINERS = {"div", "ul", "ol", "dl", "table", "article", "section", "blockquote"}
+#: Elements that stand for the page or its article; they are never judged as a branch.
+_WHOLE = {"html", "body", "main", "article"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _BLANK = re.compile(r"[\x20\x09-\x0D]+")
+_MASK = (1 << 63) - 1
+
+
+class Block(NamedTuple):
+    node: int      #: a key of ``Page.parents``
+    text: str
+    wording: str   #: the text outside links
+
+
+class Page(NamedTuple):
+    blocks: list[Block]      #: of the article, in page order
+    parents: dict[int, int]  #: every node's parent, parents first
+    whole: set[int]          #: nodes that are never judged
+
+
+class _Open(NamedTuple):
+    tag: str
+    node: int
+    aside: bool
+    inside: bool            #: within a marked article or main part
+    first: dict[str, int]   #: per tag: place in the stack of the first one opened in the same container
 
 
 def _stays_open(token: re.Match) -> bool:
@@ -56,22 +84,53 @@ def _stays_open(token: re.Match) -> bool:
     return token[1] is not None and not re.search(rf"</{token[1]}\s*>\Z", token[0], re.I)
 
 
-def page_blocks(page: str) -> list[tuple[int, str]]:
-    """(node, text) of each block of a page's article, in page order; node is a hash of its path.
+def _node(parent: int, label: str) -> int:
+    return xxhash.xxh64_intdigest(label, parent) >> 1
 
-    Where the page marks an article or main part, only that part counts.
+
+def _squeezed(parts: list[str]) -> str:
+    return _BLANK.sub(" ", html.unescape("".join(parts))).strip(" ")
+
+
+def read_page(page: str, site: str = "") -> Page:
+    """The blocks of a page's article and the nodes that hold them, hashes of ``site`` and their path.
+
+    Where the page marks an article or main part, only that part counts. A heading in it has no node of its
+    own but belongs to the one around it. Text beside other elements is a node below theirs.
     """
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, aside, within the article
-    found: list[tuple[str, bool, str]] = []
+    root = _node(0, site)
+    stack = [_Open("", root, False, False, {})]
+    parents, whole = {root: root}, {root}
+    found: list[tuple[bool, Block]] = []
     parts: list[str] = []
+    linked: set[int] = set()
+    link: int | None = None
+    open_tags: dict[str, int] = {}
+    labels: dict[tuple[str, str], tuple[str, bool, bool]] = {}
     at = 0
 
     def flush() -> None:
+        nonlocal link
         if parts:
-            text = _BLANK.sub(" ", html.unescape("".join(parts))).strip(" ")
-            if text and not stack[-1][2]:
-                found.append((stack[-1][1], stack[-1][3], text))
+            top = stack[-1]
+            if not top.aside and (text := _squeezed(parts)):
+                node = top.node
+                if top.tag != "p" and not (top.inside and top.tag in _HEADINGS):
+                    node = _node(top.node, "text")
+                    parents.setdefault(node, top.node)
+                found.append((top.inside, Block(node, text, _squeezed([x for k, x in enumerate(parts) if k not in linked]) if linked else text)))
             parts.clear()
+            linked.clear()
+        link = None
+
+    def close(level: int) -> None:
+        for gone in stack[level:]:
+            open_tags[gone.tag] -= 1
+        del stack[level:]
+
+    def push(entry: _Open) -> None:
+        open_tags[entry.tag] = open_tags.get(entry.tag, 0) + 1
+        stack.append(entry)
 
     # Nothing after the last '>' can be a tag. Looking for one there would start over at every '<'.
     last, rest = page.rfind(">") + 1, None
@@ -86,82 +145,124 @@ def page_blocks(page: str) -> list[tuple[int, str]]:
             continue
         tag = tag.lower()
         if token[2]:
-            level = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-            if tag not in _INLINE or level:
+            if tag == "a" and link is not None:
+                linked.update(range(link, len(parts)))
+                link = None
+            is_open = open_tags.get(tag)
+            if tag not in _INLINE or is_open:
                 flush()
-                if level:
-                    del stack[level:]
+                if is_open:
+                    level = len(stack) - 1
+                    while stack[level].tag != tag:
+                        level -= 1
+                    close(level)
             continue
-        names = [x for m in _NAMES.findall(token[4]) for x in "".join(m).split()] if token[4] else []
-        _, path, aside, inside = stack[-1]
-        off = tag in _ASIDE_TAGS or any(map(_ASIDE_NAMES.match, names)) or bool(token[4] and _HIDDEN.search(token[4])) \
-            or (tag == "header" and not inside)
+        if (known := labels.get((tag, token[4]))) is None:
+            names = [x for m in _NAMES.findall(token[4]) for x in "".join(m).split()] if token[4] else []
+            off = tag in _ASIDE_TAGS or any(map(_ASIDE_NAMES.match, names)) or bool(token[4] and _HIDDEN.search(token[4]))
+            known = labels[tag, token[4]] = ".".join([tag, *sorted(names)]), off, tag in ("article", "main") or "main" in names
+        label, off, marks = known
         if tag in _INLINE:
             if tag == "br":
                 parts.append(" ")
             elif off and tag not in _VOID:
                 flush()
-                stack.append((tag, path, True, inside))
+                push(stack[-1]._replace(tag=tag, aside=True))
+            elif tag == "a" and _HREF.search(token[4]):
+                link = len(parts)
             continue
         flush()
         if tag in _VOID:
             continue
-        if ends := _ENDS.get(tag):
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k][0] in ends:
-                    del stack[k:]
-                    break
-                if stack[k][0] in ("div", "ul", "ol", "dl", "table", "article", "section", "blockquote"):
-                    break
-            _, path, aside, inside = stack[-1]
-        stack.append((tag, f"{path}>{'.'.join([tag, *sorted(names)])}", aside or off,
-                      inside or tag in ("article", "main") or "main" in names))
+        ended = [k for x in _ENDS.get(tag, ()) if (k := stack[-1].first.get(x, len(stack))) < len(stack) and stack[k].tag == x]
+        if ended:
+            close(min(ended))
+        top = stack[-1]
+        off = top.aside or off or (tag == "header" and not top.inside)
+        node = top.node
+        if not off and not (top.inside and tag in _HEADINGS):
+            node = _node(top.node, label)
+            parents.setdefault(node, top.node)
+            if tag in _WHOLE:
+                whole.add(node)
+        first = top.first
+        k = first.get(tag, len(stack))
+        if k >= len(stack) or stack[k].tag != tag:
+            first[tag] = len(stack)
+        push(_Open(tag, node, off, top.inside or marks, {} if tag in _CONTAINERS else first))
     parts.append(page[at:].partition("<!--")[0] if rest is None else rest)
     flush()
-    marked = any(inside for _, inside, _ in found)
-    return [(xxhash.xxh64_intdigest(path) >> 1, text) for path, inside, text in found if inside or not marked]
+    marked = any(inside for inside, _ in found)
+    return Page([block for inside, block in found if inside or not marked], parents, whole)
+
+
+def branches(page: Page) -> dict[int, tuple[int, int]]:
+    """(contents, layout) of each judged node that shows something, as hashes.
+
+    Contents are the texts of the whole branch outside links, or in them if there are no others: a heading over
+    changing links shows the same on every page. The layout is the set of children.
+    """
+    words, texts, layout = {}, {}, {}
+    for block in page.blocks:
+        texts[block.node] = texts.get(block.node, 0) + _node(1, block.text)
+        if block.wording:
+            words[block.node] = words.get(block.node, 0) + _node(1, block.wording)
+    for node, parent in reversed(page.parents.items()):
+        if node in texts and node != parent:
+            texts[parent] = texts.get(parent, 0) + texts[node]
+            layout[parent] = layout.get(parent, 0) + node
+            if node in words:
+                words[parent] = words.get(parent, 0) + words[node]
+    return {node: (words.get(node, text) & _MASK, layout.get(node, 0) & _MASK) for node, text in texts.items() if node not in page.whole}
 
 
-def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What every node of every page shows; ``page`` is a hash of all that the page shows."""
     for batch in batches:
         seen = set()
         for host, page in zip(batch.column("_host").to_pylist(), batch.column("html").to_pylist()):
-            shown: dict[int, list[str]] = {}
-            for node, text in page_blocks(page or ""):
-                shown.setdefault(node, []).append(text)
-            texts = [(node, xxhash.xxh64_intdigest("\n".join(x)) >> 1) for node, x in shown.items()]
-            whole = xxhash.xxh64_intdigest(np.array(texts, np.int64).tobytes()) >> 1
-            seen.update((host, whole, node, text) for node, text in texts)
+            read = read_page(page or "", host)
+            whole = _node(2, "\n".join(x.text for x in read.blocks))
+            for node, (contents, layout) in branches(read).items():
+                seen.add((whole, node, False, contents))
+                if layout:
+                    seen.add((whole, node, True, layout))
         if seen:
-            host, whole, node, text = zip(*seen)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(host, pa.string()), pa.array(whole), pa.array(node), pa.array(text)], ["host", "page", "node", "text"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*seen)], ["page", "node", "is_layout", "value"])
 
 
 def unimportant_nodes(pages: DataFrame) -> DataFrame:
-    """(host, nodes): the nodes of each site whose text hardly differs between its pages.
+    """(node): the nodes of all sites that are much the same on all their pages.
 
-    Pages that show the same count once, so a page with many copies keeps its text.
+    Importance is the entropy of the contents over its largest value, weighed against that of the layouts. A node
+    of a single page has importance 1. Pages that show the same count once, so a page with many copies keeps its text.
     """
-    texts = (pages.select("_host", "html").mapInArrow(_contents, "host string, page long, node long, text long")
-             .groupBy("host", "node", "text").agg(F.count_distinct("page").alias("n")))
-    nodes = texts.groupBy("host", "node").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("spread"))
+    values = (pages.select("_host", "html").mapInArrow(_shown, "page long, node long, is_layout boolean, value long")
+              .groupBy("node", "is_layout", "value").agg(F.count_distinct("page").alias("n")))
+    only = lambda layout, x: F.coalesce(F.sum(F.when(F.col("is_layout") == layout, x)), F.lit(0))
+    nodes = values.groupBy("node").agg(*[only(layout, x).alias(name) for layout, x, name in (
+        (False, F.col("n"), "pages"), (False, F.col("n") * F.log("n"), "same"),
+        (True, F.col("n"), "laid_out"), (True, F.col("n") * F.log("n"), "same_layout"), (True, F.lit(1), "layouts"))])
     # Entropy over its largest value: (log N - sum(n log n) / N) / log N.
-    importance = 1 - F.col("spread") / F.col("pages") / F.log("pages")
-    return nodes.where((F.col("pages") >= LEAST_PAGES) & (importance < LEAST_IMPORTANCE)).select("host", "node")
+    entropy = lambda total, same: F.when(F.col(total) > 1, 1 - F.col(same) / F.col(total) / F.log(total)).otherwise(0.0)
+    contents = F.pow(F.lit(CONTENTS), F.col("layouts"))
+    importance = contents * entropy("pages", "same") + (1 - contents) * entropy("laid_out", "same_layout")
+    return nodes.where((F.col("pages") > 1) & (importance < LEAST_IMPORTANCE)).select("node")
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _text_without(page: Page, off: set[int]) -> str:
+    gone = {}
+    for node, parent in page.parents.items():
+        gone[node] = node in off or gone.get(parent, False)
+    return "\n".join(block.text for block in page.blocks if not gone[block.node])
+
+
+def _nodes_of_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = []
-        for page, off in zip(batch.column("html").to_pylist(), batch.column("_off").to_pylist()):
-            off = set(off or ())
-            texts.append("\n".join(text for node, text in page_blocks(page or "") if node not in off))
-        kept = [x for x in batch.schema.names if x not in ("_host", "_off")]
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(x) for x in kept), pa.array(texts, pa.string()), pa.array(np.array([len(x) for x in texts], np.int64))],
-            [*kept, "text", "n_chars"])
+        rows = [(key, node) for key, host, page in zip(*(batch.column(x).to_pylist() for x in ("_key", "_host", "html")))
+                for node in read_page(page or "", host).parents]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["_of", "node"])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -171,14 +272,37 @@ def extract_text(pages: DataFrame) -> DataFrame:
     an empty text; pages without a url form one site. Columns of the input named text or n_chars are
     replaced.
     """
+    spark = pages.sparkSession
     pages = pages.drop("text", "n_chars", "_host", "_off")
     hosted = pages.withColumn("_host", F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit("")))
-    off = unimportant_nodes(hosted).groupBy("host").agg(F.collect_list("node").alias("_off"))
-    many = off.select(F.coalesce(F.sum(F.size("_off")), F.lit(0))).first()[0]
-    if many <= BROADCAST_NODES:
-        off = F.broadcast(off)
-    joined = hosted.join(off, hosted["_host"] == off["host"], "left").drop("host")
-    return joined.mapInArrow(_extract, T.StructType([*pages.schema.fields, T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())]))
+    folder = new_work_dir(spark, "page-nodes")
+    unimportant_nodes(hosted).write.parquet(f"{folder}/nodes")
+    nodes = spark.read.parquet(f"{folder}/nodes")
+    if nodes.count() <= SENT_NODES:
+        sent = np.sort(nodes.toArrow()["node"].to_numpy())
+        hosted = hosted.withColumn("_off", F.lit(None).cast("array<long>"))
+    else:
+        sent = np.empty(0, np.int64)
+        hosted = hosted.withColumn("_key", F.xxhash64("_host", "html"))
+        off = (hosted.select("_key", "_host", "html").mapInArrow(_nodes_of_pages, "_of long, node long").distinct()
+               .join(nodes, "node").groupBy("_of").agg(F.collect_list("node").alias("_off")))
+        hosted = hosted.join(off, hosted["_key"] == off["_of"], "left").drop("_key", "_of")
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for host, page, off in zip(*(batch.column(x).to_pylist() for x in ("_host", "html", "_off"))):
+                read = read_page(page or "", host)
+                if len(sent):
+                    own = np.fromiter(read.parents, np.int64, len(read.parents))
+                    off = own[sent[np.minimum(np.searchsorted(sent, own), len(sent) - 1)] == own].tolist()
+                texts.append(_text_without(read, set(off or ())))
+            kept = [x for x in batch.schema.names if x not in ("_host", "_off")]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(x) for x in kept), pa.array(texts, pa.string()), pa.array(np.array([len(x) for x in texts], np.int64))],
+                [*kept, "text", "n_chars"])
+
+    return hosted.mapInArrow(extract, T.StructType([*pages.schema.fields, T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())]))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

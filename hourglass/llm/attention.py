@@ -20,6 +20,8 @@ WIDTH, HIDDEN = 16, 32
 CLASSES, MEMBERS = 32, 64
 #: Groups that the less frequent ids share; every other group is one frequent id.
 SHARED = 64
+#: Training steps of a task before its steps grow.
+FINE_STEPS = 50
 
 
 class Attention(NamedTuple):
@@ -179,7 +181,10 @@ def fit(ids: np.ndarray, offsets: np.ndarray, size: int, start: int, steps: int
 
 def fit_further(model: Attention, texts: Iterable[tuple[np.ndarray, np.ndarray]], start: int, rate: float, batch: int = 64,
                 seed: int = 7) -> tuple[dict[str, np.ndarray], int]:
-    """(weights, ids learned from) after one pass over ``texts``, slices of (ids, offsets); every id is a target once."""
+    """(weights, ids learned from) after one pass over ``texts``, slices of (ids, offsets); every id is a target once.
+
+    After FINE_STEPS steps of ``batch`` windows, which short passes need to learn at all, steps take four times as many.
+    """
     draw = np.random.default_rng(seed)
     w = {k: v.copy() for k, v in model.weights.items()}
     adam, learned = _Steps(w), 0
@@ -187,8 +192,10 @@ def fit_further(model: Attention, texts: Iterable[tuple[np.ndarray, np.ndarray]]
         inputs, targets, begins, _, ends = context_windows(ids, offsets, start, WINDOW)
         seen, following = model.group[inputs], model.group[targets]
         order = draw.permutation(len(begins))
-        for k in range(0, len(order), batch):
-            part = order[k:k + batch]
+        k = 0
+        while k < len(order):
+            part = order[k:k + (batch if adam.done < FINE_STEPS else 4 * batch)]
+            k += len(part)
             at = begins[part, None] + np.arange(WINDOW)
             used = at < ends[part, None]
             at = np.minimum(at, len(ids) - 1)

@@ -122,7 +122,10 @@ def _first_model(documents: DataFrame, subwords: bytes, counts: np.ndarray) -> A
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fitted(batches))])], ["model"])
 
-    sample = documents.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIRST_DOCUMENTS).select("text")
+    # The hashes alone tell which documents come first, so only the texts of these are sorted.
+    place = F.xxhash64("doc_id")
+    last = documents.select(place.alias("place")).orderBy("place").limit(FIRST_DOCUMENTS).agg(F.max("place")).first()[0]
+    sample = documents.where(place <= F.lit(last)).orderBy(place, "doc_id").limit(FIRST_DOCUMENTS).select("text")
     found = sample.coalesce(1).mapInArrow(train, "model binary").first()
     return pickle.loads(found["model"]) if found else fitted([])  # Without documents Spark may start no task.
 

@@ -113,3 +113,19 @@ def join_with_suffixes(left: DataFrame, right: DataFrame, keys: Sequence[str], s
     l = left.select(*[F.col(c).alias(c + suffixes[0]) if c in clash else F.col(c) for c in left.columns])
     r = right.select(*[F.col(c).alias(c + suffixes[1]) if c in clash else F.col(c) for c in right.columns])
     return l.join(r, list(keys), how)
+
+
+def changes_between(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` that ``new`` adds, changes or lacks: (key, change, changed_columns, stored, new).
+
+    ``change`` is added, changed or removed, ``changed_columns`` the differing columns in the order of the
+    table, ``stored`` and ``new`` the whole rows. Null equals null. No key may occur twice on a side.
+    """
+    row = lambda side: F.struct(*[F.col(f"`{c}`") for c in stored.columns]).alias(side)
+    both = stored.select(row("stored")).join(new.select(row("new")), F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")), "full")
+    differs = F.filter(F.array(*[F.when(~F.col(f"stored.`{c}`").eqNullSafe(F.col(f"new.`{c}`")), F.lit(c)) for c in stored.columns]),
+                       lambda name: name.isNotNull())
+    change = F.when(F.col("stored").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    columns = F.when(change == "changed", differs).otherwise(F.array().cast("array<string>"))
+    return (both.select(F.coalesce(f"new.{key}", f"stored.{key}").alias(key), change.alias("change"), columns.alias("changed_columns"), "stored", "new")
+            .where("change <> 'changed' or size(changed_columns) > 0"))

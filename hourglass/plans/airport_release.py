@@ -6,8 +6,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from hourglass.operators.relational import changes_between
 from hourglass.session import ensure_utc, new_work_dir
-from hourglass.sinks.files import write_json_lines
+from hourglass.sinks.files import replace_parquet, write_json_lines
 from hourglass.sources import read_table
 from hourglass.sources.release import load_release
 from hourglass.sources.schemas import TABLES
@@ -28,6 +29,23 @@ def load_airport_release(spark: SparkSession, source: str, target: str | None =
     return read_table(spark, target, "airports")
 
 
+def update_airport_catalogue(spark: SparkSession, stored: str, release: DataFrame, report: str | None = None) -> DataFrame:
+    """Make the airports table at ``stored`` equal to ``release``; return what changed, one row per airport.
+
+    Airports are matched by id. The changes are written to ``report`` (a new folder by default) before the
+    table is replaced, so a run that fails in between can be repeated. A release without changes leaves the table untouched.
+    """
+    report = report or new_work_dir(spark, "airport-changes")
+    found = changes_between(spark.read.schema(TABLES["airports"]).parquet(stored), release, "id")
+    (found.select("id", F.coalesce("new.ident", "stored.ident").alias("ident"), "change", "changed_columns")
+     .write.mode("overwrite").parquet(report))
+    changes = spark.read.parquet(report)
+    counts = {r["change"]: r["count"] for r in changes.groupBy("change").count().collect()}
+    if counts:
+        log.warning("airports: %s; earlier table kept in %s", counts, replace_parquet(release, stored))
+    return changes
+
+
 def nest(parents: DataFrame, key: str, children: DataFrame, reference: str, columns: list[str], out: str) -> DataFrame:
     """``parents`` with the list of each one's ``children``, ordered by their first column; empty if it has none.
 

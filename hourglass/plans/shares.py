@@ -6,7 +6,7 @@ A series is one (url, service) ordered by ts; exact repeated snapshots count onc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from hourglass.operators import windows as W
 from hourglass.operators.series import series_measures
@@ -76,6 +76,24 @@ def social_share_series_report(spark: SparkSession, root: str) -> DataFrame:
                      "mavg_3rows")
 
 
+def hourly_share_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per url and hour, its shares over all services when the hour ended, and how many the hour brought.
+
+    Hours run from the url's first snapshot to its last, those without snapshots included. Snapshots shrink to
+    one per series and hour before any ordering, so a window never holds more rows than hours.
+    """
+    hour = F.date_trunc("hour", "ts")
+    latest = (snapshots(spark, root).where("total is not null").groupBy("url", "service", hour.alias("hour"))
+              .agg(F.max(F.struct("ts", F.col("total").cast("long").alias("total")))["total"].alias("total")))
+    before = F.lag("total", 1, 0).over(Window.partitionBy("url", "service").orderBy("hour"))
+    gained = latest.withColumn("gained", F.col("total") - before).groupBy("url", "hour").agg(F.sum("gained").alias("gained"))
+    hours = Window.partitionBy("url").orderBy("hour")
+    last = F.coalesce(F.lead("hour").over(hours) - F.expr("interval 1 hour"), F.col("hour"))
+    return (gained.select("url", F.col("hour").alias("_from"), "gained", F.sum("gained").over(hours).alias("total"), last.alias("_to"))
+            .select("url", F.explode(F.sequence("_from", "_to", F.expr("interval 1 hour"))).alias("hour"), "total", "gained", "_from")
+            .select("url", "hour", "total", F.when(F.col("hour") == F.col("_from"), F.col("gained")).otherwise(0).alias("gained")))
+
+
 def final_totals(spark: SparkSession, root: str) -> DataFrame:
     """Largest non-null total per (url, service); all-null series left out."""
     ensure_utc(spark)
@@ -188,3 +206,13 @@ SELECT service, url, final_total,
        coalesce(percent_rank() OVER w, 0.0) AS percent_rank
 FROM f WINDOW w AS (PARTITION BY service ORDER BY final_total DESC)
 """
+
+hourly_share_totals_sql = """
+WITH t AS (SELECT DISTINCT url, service, ts, total FROM social_totals WHERE total IS NOT NULL),
+h AS (SELECT url, unnest(generate_series(date_trunc('hour', min(ts)), date_trunc('hour', max(ts)), INTERVAL 1 HOUR)) AS hour
+      FROM t GROUP BY url),
+s AS (SELECT h.url, h.hour, x.service FROM h JOIN (SELECT DISTINCT url, service FROM t) x ON h.url = x.url),
+n AS (SELECT s.url, s.hour, sum(coalesce(t.total, 0))::BIGINT AS total
+      FROM s ASOF LEFT JOIN t ON s.url = t.url AND s.service = t.service AND s.hour + INTERVAL 1 HOUR > t.ts GROUP BY 1, 2)
+SELECT url, hour, total, total - lag(total, 1, 0) OVER (PARTITION BY url ORDER BY hour) AS gained FROM n
+"""

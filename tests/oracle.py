@@ -40,7 +40,7 @@ def norm(v, digits=6):
     if isinstance(v, dict):
         return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
-        if v and isinstance(v[0], tuple) and len(v[0]) == 2 and not isinstance(v, tuple):
+        if v and isinstance(v[0], tuple) and not isinstance(v[0], Row) and len(v[0]) == 2 and not isinstance(v, tuple):
             return tuple(sorted((norm(k), norm(x)) for k, x in v))
         return tuple(norm(x) for x in v)
     return v

@@ -9,7 +9,7 @@ import pytest
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
-MODULES = ["pageviews", "shares", "weblog", "airports", "cases", "mortality", "documents", "airport_release"]
+MODULES = ["pageviews", "shares", "weblog", "airports", "cases", "mortality", "documents", "airport_release", "site_reports"]
 # Queries that write folders; checked once on the small set in test_stateful_jobs.py.
 WRITERS = {"page_view_partitioned_ingest"}
 

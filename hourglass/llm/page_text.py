@@ -95,8 +95,8 @@ def _squeezed(parts: list[str]) -> str:
 def read_page(page: str, site: str = "") -> Page:
     """The blocks of a page's article and the nodes that hold them, hashes of ``site`` and their path.
 
-    Where the page marks an article or main part, only that part counts. A heading in it has no node of its
-    own but belongs to the one around it. Text beside other elements is a node below theirs.
+    Where the page marks an article or main part, only that part counts. Headings and plain paragraphs in it have
+    no node of their own but belong to the one around them, so articles that share paragraphs keep them. Text beside other elements is a node below theirs.
     """
     root = _node(0, site)
     stack = [_Open("", root, False, False, {})]
@@ -180,7 +180,7 @@ def read_page(page: str, site: str = "") -> Page:
         top = stack[-1]
         off = top.aside or off or (tag == "header" and not top.inside)
         node = top.node
-        if not off and not (top.inside and tag in _HEADINGS):
+        if not off and not (top.inside and (tag in _HEADINGS or label == "p")):
             node = _node(top.node, label)
             parents.setdefault(node, top.node)
             if tag in _WHOLE:

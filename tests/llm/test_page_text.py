@@ -43,6 +43,8 @@ def test_whole_branches_go(spark, number):
     # Within a marked article, headings and lists of links that differ stay.
     marked = [f"<article><h1>News</h1><p>Number {k}<ul><li><a href=/>Source {k}</a></ul></article>" for k in range(number)]
     assert text_of(spark, *marked) == [f"News\nNumber {k}\nSource {k}" for k in range(number)]
+    shared = [f"<article><h1>Title {k}</h1><p>The same report<p>on every page</article>" for k in range(number)]
+    assert text_of(spark, *shared) == [f"Title {k}\nThe same report\non every page" for k in range(number)]
 
 
 def test_importance_is_the_entropy_over_the_pages(spark):
@@ -84,7 +86,7 @@ def test_broken_markup_takes_linear_time_and_keeps_its_text():
                    "<div>a" * 20_000, "<div>" * 20_000 + "</p>" * 20_000, "<p><h1>" * 10_000 + "<td>" * 10_000):
         start = time.process_time()
         branches(read_page(broken))
-        assert time.process_time() - start < 1
+        assert time.process_time() - start < 1, broken[:20]
     open_ends = {"<p>one<p>two <b": ["one", "two <b"], "<p>one<!-- a > b": ["one"], "<p>one</p> two <!-- b": ["one", "two"], "<p>one<!-- > --> two": ["one two"],
                  "<p>one<script>if (a > b) c": ["one"], "<p>one<SCRIPT>a > b</script >two": ["onetwo"], "1 < 2": ["1 < 2"], "": []}
     assert {page: [x.text for x in read_page(page).blocks] for page in open_ends} == open_ends

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
 
@@ -57,19 +57,20 @@ def append_new_rows(rows: DataFrame, path: str, day: str) -> int:
     equal if all columns are, null to null. Adding rows again changes nothing, so a load that failed is repaired
     by running it again. One writer at a time.
     """
-    date = "stored_date"
+    spark, date = rows.sparkSession, "stored_date"
     dated = rows.distinct().withColumn(date, F.coalesce(F.to_date(day).cast("string"), F.lit("none")))
-    dates = [r[0] for r in dated.select(date).distinct().collect()]
+    schema, dates = dated.schema, [r[0] for r in dated.select(date).distinct().collect()]
+    held = 0
     try:
-        stored = rows.sparkSession.read.schema(dated.schema).parquet(path).where(F.col(date).isin(dates))
+        stored = spark.read.schema(schema).parquet(path).where(F.col(date).isin(dates))
+        held = stored.count()
         dated = dated.join(stored, [dated[c].eqNullSafe(stored[c]) for c in dated.columns], "left_anti")
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-    added = Observation()
-    (dated.observe(added, F.count(F.lit(1)).alias("rows")).hint("rebalance", date)
-     .write.mode("append").partitionBy(date).parquet(path))
-    return added.get["rows"]
+    dated.hint("rebalance", date).write.mode("append").partitionBy(date).parquet(path)
+    # Counted in the files, because Spark drops an observed step from the plan once it finds that no row reaches it.
+    return spark.read.schema(schema).parquet(path).where(F.col(date).isin(dates)).count() - held
 
 
 def replace_parquet(df: DataFrame, path: str) -> str | None:

@@ -46,6 +46,18 @@ def test_appending_twice_changes_nothing(spark, scratch):
     assert append_new_rows(rows.withColumn("n", F.col("n") + 1), f"{scratch}/t", "at") == 2
 
 
+def test_rows_too_many_to_broadcast_are_counted_too(spark, scratch):
+    rows = spark.range(1000).withColumn("at", F.timestamp_seconds(F.col("id") * 600))
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")
+    try:
+        assert [append_new_rows(rows, f"{scratch}/t", "at") for _ in range(2)] == [1000, 0]
+    finally:
+        spark.conf.set(broadcast, before)
+    assert spark.read.parquet(f"{scratch}/t").count() == 1000
+
+
 @pytest.mark.parametrize("files", [1, 7, 40])
 def test_files_are_filled_evenly(spark, scratch, files):
     write_in_files(spark.range(0, 300, 1, 9).withColumn("n", F.explode(F.sequence(F.lit(1), F.col("id") % 3 + 1))), f"{scratch}/{files}", files)

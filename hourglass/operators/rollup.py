@@ -21,6 +21,8 @@ from hourglass.functions.text import document_id
 from hourglass.functions.time import hour_start, utc_day
 
 ROLLUP_KEYS = ["customer", "url", "ts"]
+#: A full sketch of visitors has 2^12 registers: 1.6% relative standard deviation.
+SKETCH_BITS = 12
 
 
 def hourly_base(page_views: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -93,20 +95,18 @@ def daily_lists_from_hourly(hourly: DataFrame) -> DataFrame:
                  F.array_sort(F.flatten(F.collect_list("referrer_list"))).alias("referrer_list")))
 
 
-def hourly_approx_visitors(page_views: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Exact page views with a HyperLogLog++ distinct-session estimate (relative sd ``rsd``).
+def hourly_approx_visitors(page_views: DataFrame) -> DataFrame:
+    """Exact page views with a HyperLogLog distinct-session estimate (relative sd 2% at most).
 
-    Fixed-size sketches per group, merged map-side: no per-session shuffle as in the exact
-    rollup. rsd 0.02 keeps a group within 5% of the true count at 2.5 standard deviations
-    while its sketch stays at 4096 registers; 0.01 would quadruple every group's buffer.
-    A group never has more distinct sessions than rows, so the estimate is capped at the
-    exact row count.
+    Sketches are merged map-side: no per-session shuffle as in the exact rollup. A sketch grows with its
+    group, from a short list of sessions to 4096 registers at most, so the many groups with a few views
+    take little memory. A group never has more distinct sessions than rows, so the estimate is capped at
+    the exact row count.
     """
-    estimate = F.approx_count_distinct("session_id", rsd)
     return (hourly_base(page_views).groupBy(*ROLLUP_KEYS)
-            .agg(F.count(F.lit(1)).alias("page_views"), estimate.alias("_estimate"))
+            .agg(F.count(F.lit(1)).alias("page_views"), F.hll_sketch_agg("session_id", F.lit(SKETCH_BITS)).alias("_sketch"))
             .select(*ROLLUP_KEYS, "page_views",
-                    F.least(F.col("_estimate"), F.col("page_views")).alias("visitors_approx")))
+                    F.least(F.hll_sketch_estimate("_sketch"), F.col("page_views")).alias("visitors_approx")))
 
 
 def to_documents(rollup: DataFrame) -> DataFrame:

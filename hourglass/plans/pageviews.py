@@ -31,7 +31,7 @@ def hourly_page_view_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_hourly_visitors(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly page views with an approximate distinct visitor count (HyperLogLog++, 2% rsd)."""
+    """Hourly page views with an approximate distinct visitor count (HyperLogLog, 2% rsd at most)."""
     return rollup.hourly_approx_visitors(page_views(spark, root))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from hourglass.functions.maps import merge_count_maps
 from hourglass.operators.counting import count_values
-from hourglass.operators.rollup import daily_lists_from_hourly, hourly_group_apply, hourly_rollup, to_documents
+from hourglass.operators.rollup import daily_lists_from_hourly, hourly_approx_visitors, hourly_group_apply, hourly_rollup, to_documents
 from hourglass.sources.schemas import PAGE_VIEWS
 
 UTC = dt.timezone.utc
@@ -100,3 +100,10 @@ def test_daily_lists_equal_lists_gathered_per_day(spark):
     assert got == {(r.customer, r.url, r.day.day): (r.n, r.s, r.refs) for r in direct.collect()}
     assert got[("a.com", "u/1", 17)] == (4, 3, ["bing", "bing", "google"])
     assert got[("b.com", None, 17)] == (2, 2, ["x", "x"])
+
+
+def test_visitors_of_small_groups_are_counted_exactly(spark):
+    views = spark.range(60_000).selectExpr("'c' AS customer", "concat('u', id % 200) AS url", "timestamp'2024-01-01' AS ts",
+                                           "'r' AS referrer", "concat('visitor ', id) AS session_id")
+    assert {r.visitors_approx for r in hourly_approx_visitors(views.where("id < 20000")).collect()} == {100}
+    assert all(abs(r.visitors_approx - 60_000) < 3_000 for r in hourly_approx_visitors(views.withColumn("url", F.lit("u"))).collect())

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from hourglass.functions.maps import entries_to_map, merge_count_maps
 from hourglass.functions.time import utc_day
 from hourglass.operators import counting, rollup
-from hourglass.session import ensure_utc
+from hourglass.session import ensure_utc, read_small_parts
 from hourglass.sources import read_table
 
 
 def page_views(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
+    read_small_parts(spark)
     return read_table(spark, root, "page_views")
 
 

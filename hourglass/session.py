@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
+SCAN_SIZE = "spark.sql.files.maxPartitionBytes"
 
 
 def build_session(master: str | None = None, app_name: str = "hourglass",
@@ -51,6 +52,16 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+def read_small_parts(spark: SparkSession) -> None:
+    """Let a scan task read 32 MB of files instead of Spark's default of 128 MB.
+
+    Page views are stored at about 25 bytes a row, so 128 MB hold 5 million rows, and a task that counts them by
+    page and visitor keeps nearly all in memory. A size that the session chose itself stays.
+    """
+    if spark.conf.get(SCAN_SIZE) == "134217728b":
+        spark.conf.set(SCAN_SIZE, "32m")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables and checkpoints.
 

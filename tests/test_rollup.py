@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from hourglass.functions.maps import merge_count_maps
 from hourglass.operators.counting import count_values
 from hourglass.operators.rollup import daily_lists_from_hourly, hourly_approx_visitors, hourly_group_apply, hourly_rollup, to_documents
+from hourglass.session import SCAN_SIZE, read_small_parts
 from hourglass.sources.schemas import PAGE_VIEWS
 
 UTC = dt.timezone.utc
@@ -107,3 +108,13 @@ def test_visitors_of_small_groups_are_counted_exactly(spark):
                                            "'r' AS referrer", "concat('visitor ', id) AS session_id")
     assert {r.visitors_approx for r in hourly_approx_visitors(views.where("id < 20000")).collect()} == {100}
     assert all(abs(r.visitors_approx - 60_000) < 3_000 for r in hourly_approx_visitors(views.withColumn("url", F.lit("u"))).collect())
+
+
+def test_scan_tasks_of_page_views_are_small_unless_the_session_chose(spark):
+    for chosen, kept in [("134217728b", "32m"), ("64m", "64m")]:
+        spark.conf.set(SCAN_SIZE, chosen)
+        try:
+            read_small_parts(spark)
+            assert spark.conf.get(SCAN_SIZE) == kept
+        finally:
+            spark.conf.unset(SCAN_SIZE)

@@ -41,9 +41,11 @@ def run_documents_job(spark: SparkSession, input_root: str, output_root: str, co
 
 
 def write_documents(spark: SparkSession, root: str, target: str | None = None) -> str:
-    """Write the documents of the page views under ``root`` as JSON lines; return the folder."""
+    """Write the documents of the page views under ``root`` as JSON lines; return the folder.
+    Without a ``target`` they go to a new working folder, compressed."""
+    compression = "none" if target else "gzip"
     target = target or new_work_dir(spark, "hourly-documents")
-    write_json_lines(hourly_page_view_documents(spark, root), target)
+    write_json_lines(hourly_page_view_documents(spark, root), target, compression=compression)
     return target
 
 

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
 
 
-def write_json_lines(df: DataFrame, path: str, timestamp_format: str = ISO_SECONDS) -> None:
+def write_json_lines(df: DataFrame, path: str, timestamp_format: str = ISO_SECONDS, compression: str = "none") -> None:
     """One JSON object per line; a rerun replaces the earlier output. Null fields are written
     explicitly so every document has the same keys."""
     (df.write.mode("overwrite").option("timestampFormat", timestamp_format)
-     .option("ignoreNullFields", "false").json(path))
+     .option("ignoreNullFields", "false").option("compression", compression).json(path))
 
 
 def write_partitioned_parquet(df: DataFrame, path: str, partition_by: Sequence[str], *,

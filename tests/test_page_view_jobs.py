@@ -76,3 +76,10 @@ def test_days_without_requests_and_days_of_23_hours(spark, scratch):
     assert got == [(day[0], 1, 24, 1 / 24), (day[1], 0, 24, 0), (day[2], 2, 23, 2 / 23), (day[3], 0, 24, 0), (day[4], 1, 24, 1 / 24)]
     spark.createDataFrame([("cut off",)], "line string").where(F.lit(False)).write.parquet(f"{scratch}/none/access_log.parquet")
     assert requests_per_local_day(spark, f"{scratch}/none").count() == 0
+
+
+def test_documents_in_a_working_folder_are_compressed(spark, sf0001, scratch):
+    plain, working = write_documents(spark, sf0001, f"{scratch}/plain"), write_documents(spark, sf0001)
+    assert all(name.endswith(".json") for name in spark.read.text(plain).inputFiles())
+    assert all(name.endswith(".json.gz") for name in spark.read.text(working).inputFiles())
+    assert spark.read.text(plain).exceptAll(spark.read.text(working)).isEmpty()

@@ -8,12 +8,15 @@ parts and once in the order of their last parts. The same merge in the order of
 finds those that a longer one mostly explains.
 
 The first stream is about four times the text, most of it phrases that occur once. So it is counted per slice
-of text, dealt into parts by pairs, and each slice sends a part as one compressed list of lines. A part is
-sorted in memory by 64-bit hashes of its words; phrases below the least count go no further.
+of text and dealt into parts by pairs. A task gathers what many slices have for a part and sends it as one
+compressed list of lines: the parts grow in number with the text, and a list for each slice and part would
+grow with its square. A part is sorted in memory by 64-bit hashes of its words; phrases below the least count
+go no further.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -41,6 +44,8 @@ SLICE_BYTES = 1_500_000
 #: Bytes of text for each part of the first stream, and bytes of lines after which a part is counted in between.
 PART_BYTES = 3_000_000
 MERGE_BYTES = 16_000_000
+#: Bytes of lines that a task gathers before it sends them.
+HELD_BYTES = 32_000_000
 
 #: Characters that end a piece of text; phrases don't cross them. Blanks and tabs only end words.
 _ENDS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -89,14 +94,28 @@ def _sorted_runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(new)
 
 
-def _slice_lines(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+def _packed_lists(held: dict[tuple[str, int], list[tuple[bytes, bytes]]]) -> pa.RecordBatch:
+    """One compressed list per language and part: the counts of its lines, then the lines."""
+    rows = []
+    for (lang, part), slices in held.items():
+        counts, data = (b"".join(x) for x in zip(*slices))
+        rows.append((lang, part, len(counts) // 4, len(data), pa.compress(counts + data, "zstd", asbytes=True)))
+    types = [pa.string(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), types)], ["lang", "part", "lines", "bytes", "packed"])
+
+
+def _slice_lines(batches: Iterator[pa.RecordBatch], parts: dict[str, int]) -> Iterator[pa.RecordBatch]:
     """The distinct phrases of each slice of texts with their counts, packed per language and part.
 
-    Every word is a line, and so is every pair with the word after it, or alone where a piece ends.
+    Every word is a line, and so is every pair with the word after it, or alone where a piece ends. ``parts``
+    has each language's number of parts.
     """
+    held, held_bytes, most = defaultdict(list), 0, max(parts.values(), default=1)
     for batch in batches:
         named = batch.column("lang").dictionary_encode()
         codes = named.indices.to_numpy(zero_copy_only=False)
+        names = named.dictionary.to_pylist()
+        own_parts = np.array([parts[name] for name in names], np.uint64)
         for words in split_words(batch.column("text"), _LETTERS, lower=True, limit=SLICE_BYTES):
             total = len(words.row)
             if not total:
@@ -116,11 +135,11 @@ def _slice_lines(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.R
             after = np.concatenate([np.zeros(total, np.uint64), np.where(more, words.hash[third], np.uint64(0))])
             lang = codes[words.first_row + words.row][at]
             pair = _pair_hash(words.hash, at, size)
-            group = (lang.astype(np.int64) * parts + (pair % np.uint64(parts)).astype(np.int64)) * 2 + (size == 1)
+            group = (lang.astype(np.int64) * most + (pair % own_parts[lang]).astype(np.int64)) * 2 + (size == 1)
             order, first = _sorted_runs(after, pair, group)
             count = np.diff(np.append(first, len(order))).astype(np.uint32)
             chosen = order[first]
-            at, lang, part = at[chosen], lang[chosen], group[chosen] // 2 % parts
+            at, lang, part = at[chosen], lang[chosen], group[chosen] // 2 % most
             last = at + size[chosen] - 1
             bytes_ = place[last] + length[last] + 1 - place[at]
             data, end = joined[_ranges(place[at], bytes_)], np.cumsum(bytes_)
@@ -129,11 +148,14 @@ def _slice_lines(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.R
             groups = np.flatnonzero(np.append(True, (lang[1:] != lang[:-1]) | (part[1:] != part[:-1])))
             stop = np.append(groups[1:], len(at))
             from_, to = end[groups] - bytes_[groups], end[stop - 1]
-            packed = [pa.compress(count[a:b].tobytes() + data[c:d].tobytes(), "zstd", asbytes=True)
-                      for a, b, c, d in zip(groups, stop, from_, to)]
-            yield pa.RecordBatch.from_arrays(
-                [named.dictionary.take(pa.array(lang[groups])), pa.array(part[groups]), pa.array((stop - groups).astype(np.int32)),
-                 pa.array((to - from_).astype(np.int32)), pa.array(packed, pa.binary())], ["lang", "part", "lines", "bytes", "packed"])
+            for name, own, a, b, c, d in zip(lang[groups].tolist(), part[groups].tolist(), groups, stop, from_, to):
+                held[names[name], own].append((count[a:b].tobytes(), data[c:d].tobytes()))
+            held_bytes += count.nbytes + data.nbytes
+            if held_bytes >= HELD_BYTES:
+                yield _packed_lists(held)
+                held, held_bytes = defaultdict(list), 0
+    if held:
+        yield _packed_lists(held)
 
 
 def _merged(data: np.ndarray, n: np.ndarray) -> _Lines:
@@ -172,20 +194,21 @@ def _frequent(lang: str, lines: _Lines, least: int) -> Iterator[pa.RecordBatch]:
 
 def _part_counts(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """The frequent phrases of each part, from lists sorted by language and part."""
-    key, data, n = None, [], []
+    key, data, n, waiting = None, [], [], 0
     for batch in batches:
         for lang, part, lines, bytes_, packed in zip(*[batch.column(c) for c in ("lang", "part", "lines", "bytes", "packed")]):
             if key != (lang.as_py(), part.as_py()):
                 if key:
                     yield from _frequent(key[0], _merged(np.concatenate(data), np.concatenate(n)), least)
-                key, data, n = (lang.as_py(), part.as_py()), [], []
+                key, data, n, waiting = (lang.as_py(), part.as_py()), [], [], 0
             count = 4 * lines.as_py()
             raw = pa.decompress(packed.as_buffer(), count + bytes_.as_py(), "zstd")
             n.append(np.frombuffer(raw, np.uint32, lines.as_py()).astype(np.int64))
             data.append(np.frombuffer(raw, np.uint8, offset=count))
-            if len(data) > 1 and sum(map(len, data[1:])) > max(MERGE_BYTES, len(data[0])):
+            waiting += len(data[-1]) if len(data) > 1 else 0
+            if waiting > max(MERGE_BYTES, len(data[0])):
                 merged = _merged(np.concatenate(data), np.concatenate(n))
-                data, n = [merged.data], [merged.n]
+                data, n, waiting = [merged.data], [merged.n], 0
     if key:
         yield from _frequent(key[0], _merged(np.concatenate(data), np.concatenate(n)), least)
 
@@ -197,8 +220,8 @@ def phrase_counts(documents: DataFrame, least: int = LEAST) -> DataFrame:
     the language's. Null texts are empty; a null lang is ``und``.
     """
     texts = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + size // PART_BYTES
+    sizes = texts.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect()
+    parts = {lang: 1 + (size or 0) // PART_BYTES for lang, size in sizes}
     lists = texts.mapInArrow(lambda batches: _slice_lines(batches, parts), _PACKED).repartition("lang", "part")
     return lists.sortWithinPartitions("lang", "part").mapInArrow(lambda batches: _part_counts(batches, least), _COUNTS)
 

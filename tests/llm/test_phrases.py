@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from hourglass.llm import phrases
@@ -49,6 +50,14 @@ def test_phrases_equal_plain_counting(spark, monkeypatch, slice_bytes):
     assert got == _plain(rows, 3, 30)
 
 
+def test_a_task_sends_one_list_per_part_however_many_slices_it_reads(monkeypatch):
+    monkeypatch.setattr(phrases, "SLICE_BYTES", 1000)
+    texts = [" ".join(f"word{i * k % 997}" for i in range(100)) for k in range(1, 101)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 99 + ["de"], "text": texts})
+    lists = pa.Table.from_batches(phrases._slice_lines(iter([batch]), {"en": 40, "de": 1}))
+    assert lists.num_rows == len(set(zip(lists["lang"].to_pylist(), lists["part"].to_pylist()))) == 41
+
+
 def test_longer_phrases_explain_all_within(spark):
     rows = [("en", "a b c d. x b c y. b c. c d. d a")] * 12 + [("en", "a b c. c d")] * 15
     found = Counter()

@@ -10,7 +10,7 @@ from hourglass.operators.rollup import hourly_rollup
 from hourglass.operators.selection import exact_median
 from hourglass.plans.share_deliveries import delivered_totals, load_delivery
 from hourglass.plans.throughput import timed_documents_run
-from hourglass.sinks.files import append_new_rows, write_in_files
+from hourglass.sinks.files import append_new_rows, write_in_files, write_partitioned_parquet
 from hourglass.sources import read_table
 from hourglass.sources.release import Counts
 
@@ -87,3 +87,14 @@ def test_median_equals_the_built_in_one(spark):
     for values in cases:
         df = spark.createDataFrame([(v,) for v in values], "v double")
         assert exact_median(df, "v") == df.agg(F.median("v")).first()[0]
+
+
+def test_small_folders_are_written_by_many_tasks_and_large_ones_in_parts(spark, tmp_path):
+    rows = [(str(i % 40) if i < 400 else None, "x", i) for i in range(1000)]
+    write_partitioned_parquet(spark.createDataFrame(rows, "a string, b string, n int"), f"{tmp_path}/t", ["a", "b"], max_records_per_file=300)
+    files = [(x.parent.parent.name, x.name.split("-")[1]) for x in (tmp_path / "t").glob("a=*/b=x/*.parquet")]
+    small = [task for folder, task in files if "HIVE_DEFAULT" not in folder]
+    assert len(small) == 40 and len(set(small)) > 3
+    assert len(files) - 40 >= 2
+    assert sorted(map(str, spark.read.parquet(f"{tmp_path}/t").select("a", "b", "n").collect())) == sorted(
+        map(str, spark.createDataFrame(rows, "a string, b string, n int").collect()))

@@ -1,7 +1,8 @@
 """The hourly page-view rollup and the document form built from it.
 
 Per (customer, url, UTC hour): page views (rows), visitors (distinct non-null sessions) and a
-referrer -> count map. The plan has two aggregation levels and no join:
+referrer -> count map. A group of ordinary size is counted in one task, which gets its rows in one shuffle.
+A group of more than LARGE_GROUP rows is spread over tasks, in two aggregation levels:
 
 1. one pass over the rows with two grouping sets, (keys, hour, referrer) and
    (keys, hour, session_id), counting rows with map-side partial aggregation;
@@ -23,6 +24,8 @@ from hourglass.functions.time import hour_start, utc_day
 ROLLUP_KEYS = ["customer", "url", "ts"]
 #: A full sketch of visitors has 2^12 registers: 1.6% relative standard deviation.
 SKETCH_BITS = 12
+#: Rows that a group may have to be counted in one task.
+LARGE_GROUP = 100_000
 
 
 def hourly_base(page_views: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -43,6 +46,15 @@ def partial_counts(base: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFra
             .agg(F.count(F.lit(1)).alias("n"), (F.grouping("session_id") == 1).alias("per_referrer")))
 
 
+def uncombined_partials(base: DataFrame) -> DataFrame:
+    """Level-1 rows without a shuffle: two for each row, to be added up by ``rollup_of_partials``."""
+    none = F.lit(None).cast("string")
+    sides = F.array(F.struct("referrer", none.alias("session_id"), F.lit(True).alias("per_referrer")),
+                    F.struct(none.alias("referrer"), "session_id", F.lit(False).alias("per_referrer")))
+    others = [c for c in base.columns if c not in ("referrer", "session_id")]
+    return base.select(*others, F.inline(sides)).withColumn("n", F.lit(1).cast("bigint"))
+
+
 def combine_partials(partials: DataFrame) -> DataFrame:
     """Re-add level-1 rows that describe the same (keys, referrer/session) -- used when partials
     of several batches are stored side by side."""
@@ -61,9 +73,38 @@ def finish_rollup(partials: DataFrame) -> DataFrame:
                  entries_to_map(F.collect_list(entry)).alias("referrers")))
 
 
+def _by_group_size(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of groups with more than LARGE_GROUP rows, and all others.
+
+    Groups are counted by a hash of their keys. Groups that share a hash go the same way, which changes no result.
+    """
+    rows = rows.withColumn("_group", F.xxhash64(*ROLLUP_KEYS))
+    large = F.broadcast(rows.groupBy("_group").count().where(F.col("count") > LARGE_GROUP).select("_group"))
+    return tuple(rows.join(large, "_group", how).drop("_group") for how in ("left_semi", "left_anti"))
+
+
+def _whole_groups(base: DataFrame) -> DataFrame:
+    """The rollup of groups that each fit in a task: every row is sent once, to the task of its group."""
+    entry = F.when(F.col("referrer").isNotNull(), F.struct(F.col("referrer").alias("key"), F.col("n").alias("value")))
+    return (base.repartition(*ROLLUP_KEYS).groupBy(*ROLLUP_KEYS, "referrer")
+            .agg(F.count(F.lit(1)).alias("n"), F.collect_set("session_id").alias("sessions"))
+            .groupBy(*ROLLUP_KEYS)
+            .agg(F.sum("n").alias("page_views"),
+                 F.size(F.array_distinct(F.flatten(F.collect_list("sessions")))).cast("bigint").alias("visitors"),
+                 entries_to_map(F.collect_list(entry)).alias("referrers")))
+
+
 def hourly_rollup(page_views: DataFrame) -> DataFrame:
     """customer, url, ts (hour start), page_views, visitors, referrers."""
-    return finish_rollup(partial_counts(hourly_base(page_views)))
+    large, others = _by_group_size(hourly_base(page_views))
+    return _whole_groups(others).unionByName(finish_rollup(partial_counts(large)))
+
+
+def rollup_of_partials(partials: DataFrame) -> DataFrame:
+    """The rollup from level-1 rows of which several may describe the same (keys, referrer/session)."""
+    large, others = _by_group_size(partials)
+    return (finish_rollup(combine_partials(others.repartition(*ROLLUP_KEYS)))
+            .unionByName(finish_rollup(combine_partials(large))))
 
 
 def hourly_group_apply(page_views: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from hourglass.functions.maps import merge_count_maps
+from hourglass.operators import rollup
 from hourglass.operators.counting import count_values
 from hourglass.operators.rollup import daily_lists_from_hourly, hourly_approx_visitors, hourly_group_apply, hourly_rollup, to_documents
 from hourglass.session import SCAN_SIZE, read_small_parts
@@ -118,3 +119,20 @@ def test_scan_tasks_of_page_views_are_small_unless_the_session_chose(spark):
             assert spark.conf.get(SCAN_SIZE) == kept
         finally:
             spark.conf.unset(SCAN_SIZE)
+
+
+def test_large_groups_are_counted_like_all_others(spark, monkeypatch):
+    rows = [("a.com", f"u/{i % 3}", ["google", "mail", None][i % 5 % 3], f"s{i % 7}" if i % 4 else None, _ts(0, i % 60)) for i in range(90)]
+    rows += [(None, None, None, None, _ts(1, 0)), ("a.com", None, "mail", "s1", _ts(1, 0))]
+    usual = sorted(map(str, hourly_rollup(_views(spark, rows)).collect()))
+    monkeypatch.setattr(rollup, "LARGE_GROUP", 10)
+    assert sorted(map(str, hourly_rollup(_views(spark, rows)).collect())) == usual and len(usual) == 5
+
+
+def test_rollup_sends_each_row_once(spark):
+    rows = [("a.com", f"u/{i}", "google", f"s{i}", _ts(0, 5)) for i in range(50)]
+    found = hourly_rollup(_views(spark, rows))
+    found.collect()
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    ordinary = plan[plan.index("Union"):].split("Expand")[0]
+    assert "RepartitionByExpression [customer" in ordinary and "LeftAnti" in ordinary

@@ -2,7 +2,7 @@
 
 Layout under the store folder:
 
-* ``partials/`` -- level-1 counts of every merged batch (see ``operators.rollup``), partitioned
+* ``partials/`` -- level-1 rows of every merged batch (see ``operators.rollup``), partitioned
   by event hour and batch id;
 * ``rollup/``   -- the rollup table, partitioned by event hour.
 
@@ -27,7 +27,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from hourglass.operators.rollup import ROLLUP_KEYS, combine_partials, finish_rollup, hourly_base, partial_counts
+from hourglass.operators.rollup import ROLLUP_KEYS, hourly_base, rollup_of_partials, uncombined_partials
 from hourglass.session import ensure_utc, new_work_dir
 from hourglass.sources import read_table
 from hourglass.sources.schemas import HOURLY_ROLLUP
@@ -72,8 +72,8 @@ class HourlyRollupStore:
         hours = sorted(r[0] for r in base.select(_event_hour().alias("h")).distinct().collect())
         if not hours:
             return []
-        partials = partial_counts(base, extra_keys=(BATCH,)).withColumn(EVENT_HOUR, _event_hour())
-        (partials.select(*PARTIALS_SCHEMA.fieldNames()).hint("rebalance", EVENT_HOUR, BATCH)
+        dealt = base.withColumn(EVENT_HOUR, _event_hour()).hint("rebalance", EVENT_HOUR, BATCH)
+        (uncombined_partials(dealt).select(*PARTIALS_SCHEMA.fieldNames())
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(EVENT_HOUR, BATCH).parquet(self.partials_path))
         self.refresh(hours)
@@ -83,7 +83,7 @@ class HourlyRollupStore:
         """Recompute the rollup of these event hours from their stored partials; other hours' folders stay unread."""
         stored = (self.spark.read.schema(PARTIALS_SCHEMA).option("basePath", self.partials_path)
                   .parquet(*(f"{self.partials_path}/{EVENT_HOUR}={hour}" for hour in hours)))
-        refreshed = finish_rollup(combine_partials(stored)).withColumn(EVENT_HOUR, _event_hour())
+        refreshed = rollup_of_partials(stored).withColumn(EVENT_HOUR, _event_hour())
         (refreshed.hint("rebalance", EVENT_HOUR).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(EVENT_HOUR).parquet(self.rollup_path))
 

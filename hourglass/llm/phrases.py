@@ -161,11 +161,14 @@ def _slice_lines(batches: Iterator[pa.RecordBatch], parts: dict[str, int]) -> It
 def _merged(data: np.ndarray, n: np.ndarray) -> _Lines:
     """Lines with their counts added up."""
     end = np.flatnonzero(data == 0x0A) + 1
-    words = next(split_words(strings(data, np.concatenate([[0], end])), _LETTERS, limit=len(data), rows=len(end)))
-    at = np.searchsorted(words.row, np.arange(len(end)))
-    size = np.diff(np.append(at, len(words.row)))
-    pair = _pair_hash(words.hash, at, size)
-    third = np.where(size > 2, words.hash[np.minimum(at + 2, len(words.hash) - 1)], np.uint64(0))
+    hashed = []
+    # Hashing takes many times the memory of its text, so it goes slice by slice.
+    for words in split_words(strings(data, np.concatenate([[0], end])), _LETTERS, rows=len(end)):
+        at = np.searchsorted(words.row, np.arange(words.n_rows))
+        size = np.diff(np.append(at, len(words.row)))
+        third = np.where(size > 2, words.hash[np.minimum(at + 2, len(words.hash) - 1)], np.uint64(0))
+        hashed.append((size.astype(np.int8), _pair_hash(words.hash, at, size), third))
+    size, pair, third = (np.concatenate(x) for x in zip(*hashed))
     order, first = _sorted_runs(third, pair, size == 1)
     whole = _Lines(data, end, size, pair, third, n)
     chosen = order[first]

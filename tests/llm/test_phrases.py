@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -80,3 +82,15 @@ def test_products_beyond_64_bits_are_exact(spark):
 def test_no_documents_no_phrases(spark, scratch):
     spark.createDataFrame([], "lang string, text string").write.parquet(f"{scratch}/documents.parquet")
     assert phrases.document_phrases(spark, scratch).count() == 0
+
+
+def test_merging_lines_takes_a_small_multiple_of_their_memory():
+    data = np.frombuffer("".join(f"{'long' * 20}{i % 50_000} word\n" for i in range(100_000)).encode(), np.uint8)
+    tracemalloc.start()
+    try:
+        merged = phrases._merged(data, np.ones(100_000, np.int64))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(merged.n) == 50_000 and set(merged.n.tolist()) == {2}
+    assert peak < 20 * len(data)

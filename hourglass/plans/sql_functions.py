@@ -8,13 +8,14 @@
 * ``merge_counts(maps)`` - such maps of parts of a group added up.
 
 All but ``count_values`` are SQL expressions. Spark lets no SQL function contain an aggregate, so that one
-gets each group's values as one Arrow array: a group must fit in a task. Count large groups in parts and merge
-the parts, as ``HOURLY_DOCUMENTS`` does, or use ``operators.counting.count_values`` on a DataFrame.
+gets each group's values as one Arrow array: a group must fit in a task, and many small groups take long. Count large
+groups in parts and small ones together, as ``HOURLY_DOCUMENTS`` does, or use ``operators.counting.count_values`` on a DataFrame.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hourglass.plans.pageviews import hourly_page_view_documents_sql, page_views
@@ -30,12 +31,16 @@ SQL_FUNCTIONS = [
                         (total, part) -> map_zip_with(total, part, (k, a, b) -> coalesce(a, 0L) + coalesce(b, 0L)))""",
 ]
 
-# A group's rows are counted in up to 64 parts, so a page that most people view in one hour is spread over tasks.
+# Most pages have few views in an hour, and count_values calls Python once for every group. So one call counts the
+# referrers of all pages in a part of an hour. A page that most people view in one hour is spread over all parts.
 HOURLY_DOCUMENTS = """
 WITH views AS (SELECT customer, url, date_trunc('HOUR', ts) AS hour, referrer, session_id, pmod(xxhash64(session_id, ts), 64) AS part
                FROM {page_views} WHERE ts IS NOT NULL),
 counts AS (SELECT customer, url, hour, count(*) AS page_views, count(DISTINCT session_id) AS visitors FROM views GROUP BY ALL),
-parts AS (SELECT customer, url, hour, part, count_values(referrer) AS referrers FROM views GROUP BY customer, url, hour, part),
+counted AS (SELECT hour, part, explode(count_values(to_json(struct(customer, url, referrer)))) AS (view, n) FROM views GROUP BY hour, part),
+named AS (SELECT hour, part, n, from_json(view, 'customer STRING, url STRING, referrer STRING') AS view FROM counted),
+parts AS (SELECT view.customer, view.url, hour, map_from_entries(collect_list(CASE WHEN view.referrer IS NOT NULL THEN struct(view.referrer, n) END)) AS referrers
+          FROM named GROUP BY view.customer, view.url, hour, part),
 maps AS (SELECT customer, url, hour, merge_counts(collect_list(referrers)) AS referrers FROM parts GROUP BY customer, url, hour)
 SELECT format_id(c.customer, c.url, c.hour) AS _id, c.customer, c.url, c.hour AS ts,
        format_metrics(c.page_views, c.visitors) AS metrics, m.referrers
@@ -43,9 +48,10 @@ FROM counts c JOIN maps m ON c.customer <=> m.customer AND c.url <=> m.url AND c
 """
 
 
-def _count_values(values: pa.Array) -> dict:
+def _count_values(values: pa.Array) -> pa.MapScalar:
     counts = values.drop_null().value_counts()
-    return pa.scalar(sorted((x["values"], x["counts"]) for x in counts.to_pylist()), pa.map_(pa.string(), pa.int64()))
+    counts = counts.take(pc.array_sort_indices(counts.field("values")))
+    return pa.MapArray.from_arrays(pa.array([0, len(counts)], pa.int32()), counts.field("values"), counts.field("counts"))[0]
 
 
 def register_functions(spark: SparkSession) -> None:

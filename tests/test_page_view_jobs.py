@@ -4,9 +4,11 @@ import datetime as dt
 import json
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from hourglass.plans import sql_functions
 from hourglass.plans.cleaning import Cleaned, clean_page_views, page_view_cleaning, page_view_cleaning_sql, url_host
 from hourglass.plans.documents import document_readback_counts, documents_per_customer_sql, write_documents
 from hourglass.plans.sql_functions import page_view_sql_functions, page_view_sql_functions_sql, register_functions
@@ -54,6 +56,22 @@ def test_functions_work_on_any_table(spark):
     assert (row.id, row.none, row.m, row.both) == ("u|c|2024-01-02T03:04:05", None, {"page_views": 3, "visitors": 2}, {"a": 3, "b": 1})
 
 
+def test_many_pages_are_counted_in_one_call(spark):
+    register_functions(spark)
+    rows = [("c", f"u{i}", T, 'r"\\\n' if i % 2 else None, "s") for i in range(500)] + [(None, None, T, "", None)]
+    views = spark.createDataFrame(rows, "customer string, url string, ts timestamp, referrer string, session_id string")
+    calls = spark.sparkContext.accumulator(0)
+
+    def count(values: pa.Array) -> pa.MapScalar:
+        calls.add(1)
+        return sql_functions._count_values(values)
+
+    spark.udf.register("count_values", F.arrow_udf(count, "map<string, bigint>"))
+    got = {r.url: r.referrers for r in spark.sql(sql_functions.HOURLY_DOCUMENTS, page_views=views).collect()}
+    assert got == {f"u{i}": {'r"\\\n': 1} if i % 2 else {} for i in range(500)} | {None: {"": 1}}
+    assert calls.value <= 64
+
+
 def test_files_are_those_written(spark, sf0001, scratch):
     path = write_documents(spark, sf0001, f"{scratch}/documents")
     spark.read.text(path).repartition(5).write.text(f"{scratch}/spread")

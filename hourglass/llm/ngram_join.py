@@ -89,6 +89,14 @@ class Sets:
             packed[own] = [row.tobytes() for row in counts]
         return pa.array(packed, pa.binary())
 
+    def routes(self, similar: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first shingles of each set, of which similar sets share one, and their number; none for repeated sets."""
+        once = np.zeros(len(self.point), bool)
+        once[np.unique(self.point, return_index=True)[1]] = True
+        number = np.where(once, self.size - (similar * self.size + 99) // 100 + 1, 0)
+        place = np.arange(len(self.shingles)) - np.repeat(self.begin, self.size)
+        return self.shingles[place < np.repeat(number, self.size)], number
+
 
 def _level(size: np.ndarray) -> np.ndarray:
     """Sets of 2^level and more shingles, up to twice as many, have equally many groups."""
@@ -105,13 +113,16 @@ def _next_level(size: np.ndarray, similar: int) -> tuple[np.ndarray, np.ndarray]
     return level, level > _level(size)
 
 
-def _count_sets(size: int, similar: int):
-    """Per document: its number of shingles, its point, and the group counts at its level and the next."""
+def _count_sets(frequent: np.ndarray, size: int, similar: int):
+    """Per document: its number of shingles, its point, the group counts at its level and the next, and its routing shingles.
+
+    Of equal points in a slice only one has routes.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in split_words(batch.column("text"), lower=True):
-                sets = Sets(words, size)
+                sets = Sets(words, size, frequent)
                 n, point = np.zeros(words.n_rows, np.int64), np.zeros(words.n_rows, np.int64)
                 n[sets.row], point[sets.row] = sets.size, sets.point
                 place = np.full(words.n_rows, -1)
@@ -119,35 +130,16 @@ def _count_sets(size: int, similar: int):
                 place = pa.array(place, mask=place < 0)
                 own = sets.counts(_level(sets.size), np.ones(len(sets.row), bool))
                 raised = sets.counts(*_next_level(sets.size, similar))
+                routes, number = sets.routes(similar), np.zeros(words.n_rows + 1, np.int32)
+                number[sets.row + 1] = routes[1]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(words.first_row, words.n_rows), pa.array(n),
-                     pa.array(point, mask=n == 0), own.take(place), raised.take(place)],
-                    ["doc_id", "n_shingles", "point", "counts", "raised_counts"])
+                     pa.array(point, mask=n == 0), own.take(place), raised.take(place),
+                     pa.ListArray.from_arrays(pa.array(np.cumsum(number, dtype=np.int32)), pa.array(routes[0].view(np.int64)))],
+                    ["doc_id", "n_shingles", "point", "counts", "raised_counts", "routes"])
     return count
 
 
-def _routes(frequent: np.ndarray, size: int, similar: int):
-    """One row per point and routing shingle."""
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words in split_words(batch.column("text"), lower=True):
-                sets = Sets(words, size, frequent)
-                if not len(sets.row):
-                    continue
-                once = np.zeros(len(sets.point), bool)
-                once[np.unique(sets.point, return_index=True)[1]] = True
-                n = sets.size
-                first = np.where(once, n - (similar * n + 99) // 100 + 1, 0)
-                place = np.arange(len(sets.shingles)) - np.repeat(sets.begin, n)
-                at = np.flatnonzero(place < np.repeat(first, n))
-                member = sets.member[at]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(sets.shingles[at].view(np.int64)), pa.array(n[member].astype(np.int32)), pa.array(sets.point[member])],
-                    ["shingle", "n", "point"])
-    return route
-
-
 def _shared_routes(similar: int):
     """Keep routes that another point of similar size shares, from rows sorted by shingle, size and point.
 
@@ -375,11 +367,12 @@ def similar_documents(documents: DataFrame, similar: int = SIMILAR, shingle: int
     spark = documents.sparkSession
     documents = documents.select("doc_id", "text")
     folder = new_work_dir(spark, "similar-documents")
-    (documents.mapInArrow(_count_sets(shingle, similar), "doc_id long, n_shingles long, point long, counts binary, raised_counts binary")
+    frequent = frequent_ngrams(documents, shingle, lower=True)
+    (documents.mapInArrow(_count_sets(frequent, shingle, similar), "doc_id long, n_shingles long, point long, counts binary, "
+                                                                   "raised_counts binary, routes array<long>")
      .write.parquet(f"{folder}/points"))
     counted = spark.read.parquet(f"{folder}/points")
-    frequent = frequent_ngrams(documents, shingle, lower=True)
-    routes = (documents.mapInArrow(_routes(frequent, shingle, similar), "shingle long, n int, point long")
+    routes = (counted.select(F.explode("routes").alias("shingle"), F.col("n_shingles").cast("int").alias("n"), "point")
               .repartition("shingle").sortWithinPartitions("shingle", "n", "point")
               .mapInArrow(_shared_routes(similar), "level long, shingle long, point long, n long, raised boolean"))
     vectors = counted.where("point is not null").groupBy("point").agg(

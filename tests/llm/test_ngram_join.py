@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from hourglass.llm import ngram_join
@@ -96,3 +98,15 @@ def test_table(spark, sf0001, odd):
         rows = [tuple(r) for r in spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").collect()]
         got = document_components(spark, root).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected(rows)
+
+
+def test_one_pass_over_texts_gives_points_and_routes():
+    words = [f"word{i}" for i in range(200)]
+    near = " ".join(words[:190])
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3, 4, 5], "text": [" ".join(words), near, None, near, "some other words of a text"]})
+    rows = [row for out in ngram_join._count_sets(np.zeros(1 << 20, bool), 5, 80)(iter([batch])) for row in out.to_pylist()]
+    routes = [set(row["routes"]) for row in rows]
+    assert [row["n_shingles"] for row in rows] == [196, 186, 0, 186, 2]
+    assert [len(x) for x in routes] == [40, 38, 0, 0, 1]
+    assert routes[0] & routes[1] and not routes[4] & (routes[0] | routes[1])
+    assert rows[1]["point"] == rows[3]["point"]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourglass.llm.fm_index import FMIndex
-from hourglass.llm.words import ALPHANUMERIC, Words, runs, split_words, strings, utf8, window_starts, windows
+from hourglass.llm.words import ALPHANUMERIC, SMALL_SLICE_BYTES, Words, runs, split_words, strings, utf8, window_starts, windows
 from hourglass.sources.tables import table_path
 
 #: Words in a phrase.
@@ -119,7 +119,7 @@ def _search(phrases: Phrases):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, texts, rows, places, before, size, weight = [], [], [], [], 0, 0, 0
         for batch in batches:
-            for words in split_words(batch.column("text"), ALPHANUMERIC, lower=True):
+            for words in split_words(batch.column("text"), ALPHANUMERIC, lower=True, limit=SMALL_SLICE_BYTES):
                 part.append(batch.slice(words.first_row, words.n_rows))
                 if len(words.row):
                     text, place = _known_runs(words, phrases)
@@ -170,7 +170,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         names = [x for x in batch.schema.names if x != "_hits"]
         hits = batch.column("_hits")
-        for words in split_words(batch.column("text"), ALPHANUMERIC, lower=True):
+        for words in split_words(batch.column("text"), ALPHANUMERIC, lower=True, limit=SMALL_SLICE_BYTES):
             part = hits.slice(words.first_row, words.n_rows)
             flat = part.flatten()
             row = np.repeat(np.arange(words.n_rows), part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from hourglass.llm.labels import labelled_sample
-from hourglass.llm.words import Words, mix, runs, split_words, window_starts, windows
+from hourglass.llm.words import SMALL_SLICE_BYTES, Words, mix, runs, split_words, window_starts, windows
 from hourglass.sources.tables import table_path
 
 #: Labelled documents that the model is trained on, at most.
@@ -141,7 +141,8 @@ def rate_documents(documents: DataFrame, model: Model, keep_at: float = KEEP_AT)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words, lines in zip(split_words(batch.column("text")), split_words(batch.column("text"), _LINE)):
+            texts = batch.column("text")
+            for words, lines in zip(split_words(texts, limit=SMALL_SLICE_BYTES), split_words(texts, _LINE, limit=SMALL_SLICE_BYTES)):
                 found = _statistics(words, lines)
                 quality = _sigmoid(model.slope * _raw_scores(words, model.weights) + model.offset)
                 failed = (found[0] < LEAST_WORDS) | (found[4] > MOST_REPEATED * found[0])

@@ -17,6 +17,8 @@ import pyarrow as pa
 #: Bytes and texts handled at once.
 SLICE_BYTES = 2_000_000
 SLICE_ROWS = 1 << 15
+#: Bytes for work that gains nothing from seeing many texts together. Idle Python workers keep the memory that they once took.
+SMALL_SLICE_BYTES = 500_000
 
 #: The byte classes of the two kinds of word. Bytes from 0x80 on belong to letters in UTF-8.
 NOT_BLANK = np.array([not (b == 0x20 or 0x09 <= b <= 0x0D) for b in range(256)])

@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -59,3 +60,20 @@ def test_learns_from_three_thousand_labels(spark, monkeypatch):
     monkeypatch.setattr("hourglass.llm.quality_rules.train", lambda texts, good: len(good))
     documents = spark.range(3500).selectExpr("id as doc_id", "'some text' as text")
     assert train_on(documents, documents.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality")) == 3000
+
+
+def test_rating_takes_memory_for_few_texts_at_once(spark, monkeypatch):
+    model = train(pa.array(["good words here"] * 8 + ["### ***"] * 8), np.repeat([1, 0], 8))
+    frame = spark.createDataFrame([("",)], "text string")
+    monkeypatch.setattr(type(frame), "mapInArrow", lambda self, function, schema: function)
+    rate = rate_documents(frame, model)
+    texts = pa.array(["some made up words of a text " * 100] * 2000)
+    list(rate(iter([pa.RecordBatch.from_arrays([texts[:1]], ["text"])])))  # fills the tables that a worker makes once
+    tracemalloc.start()
+    try:
+        rows = sum(batch.num_rows for batch in rate(iter([pa.RecordBatch.from_arrays([texts], ["text"])])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 2000
+    assert peak < 60_000_000
